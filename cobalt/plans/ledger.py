@@ -8,7 +8,6 @@ their totals exceed 64 bits, and reported as doubles at the end.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from cobalt.functions.numeric import value_magnitude
 from cobalt.functions.time import epoch_day_text, epoch_month_text, epoch_range
 from cobalt.operators.merge import keyed_rows, merge_into
 from cobalt.operators.relational import count_by, top_k
-from cobalt.session import bounded_broadcast, run_dir, use_utc
+from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
 from cobalt.sources.csv import read_single_csv, schema_listing, write_single_csv
 from cobalt.sources.schemas import ETH_BLOCKS, ETH_TRANSACTIONS
 from cobalt.sources.tables import read_as_stored, read_table
@@ -164,13 +163,13 @@ def daily_activity(spark: SparkSession, base: str, out: str | None = None) -> Da
 
     Writing fails when ``out`` exists; by default a new folder under the shared work folder is used.
     """
-    target = out or os.path.join(run_dir(spark, "ledger-daily-activity"), "report")
+    target = out or join_path(run_dir(spark, "ledger-daily-activity"), "report")
     return _report(spark, daily_activity_frame(spark, base), target, ACTIVITY_SCHEMA)
 
 
 def daily_fees(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """October 2015 daily fees of first-in-block transactions, saved as one CSV file and read back."""
-    target = out or os.path.join(run_dir(spark, "ledger-daily-fees"), "report")
+    target = out or join_path(run_dir(spark, "ledger-daily-fees"), "report")
     return _report(spark, daily_fees_frame(spark, base), target, FEES_SCHEMA)
 
 
@@ -315,13 +314,13 @@ def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
 
 def blocks_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge the exported blocks into a blocks table keyed by hash and return the table's rows."""
-    path = table or os.path.join(run_dir(spark, "ledger-blocks"), "blocks")
+    path = table or join_path(run_dir(spark, "ledger-blocks"), "blocks")
     merge_into(spark, _blocks(spark, base), path, "hash")
     return keyed_rows(spark, path, ETH_BLOCKS)
 
 
 def transactions_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge the exported transactions into a table keyed by transaction hash and return its rows."""
-    path = table or os.path.join(run_dir(spark, "ledger-transactions"), "transactions")
+    path = table or join_path(run_dir(spark, "ledger-transactions"), "transactions")
     merge_into(spark, _transactions(spark, base), path, "hash")
     return keyed_rows(spark, path, ETH_TRANSACTIONS)

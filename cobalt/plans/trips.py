@@ -6,7 +6,6 @@ except where a job must write files (``clean_load``), which it does before retur
 
 from __future__ import annotations
 
-import os
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +17,7 @@ from cobalt.functions.time import ts_literal, utc_day_text, utc_month_text
 from cobalt.operators.enrich import zone_roles
 from cobalt.operators.relational import between_times, count_by, ratio_of_sums, top_k, top_k_per_group
 from cobalt.operators.validate import failed_rules, rule_report
-from cobalt.session import bounded_broadcast, run_dir, use_utc
+from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
 from cobalt.sources.schemas import YELLOW_TRIPS
 from cobalt.sources.tables import read_table
 
@@ -201,7 +200,7 @@ def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
         .partitionBy("load_status", "pickup_year", "pickup_month")
         .parquet(out)
     )
-    return os.path.join(out, "load_status=valid")
+    return join_path(out, "load_status=valid")
 
 
 def clean_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,25 +32,35 @@ def shared_dir(spark: SparkSession) -> str:
     an error, since a machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    local = tempfile.mkdtemp(prefix="cobalt-work-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="cobalt-work-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def join_path(base: str, *parts: str) -> str:
+    """Join path parts with '/', for local paths and URIs (``hdfs://``, ``s3a://``) alike."""
+    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared work folder for one run of the named job."""
-    base = shared_dir(spark)
-    return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return join_path(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
