@@ -136,7 +136,14 @@ def pagerank(
     """
     spark = ids.sparkSession
     shared_dir(spark)
-    links = pair_counts.select("src", "dst", F.col(weight).cast("double").alias("w")).checkpoint()
+    parts = _partitions(spark)
+    # Edges are hash-partitioned by source and the state by vertex id with the same partition
+    # count; checkpoints keep that partitioning, so each round shuffles only the messages.
+    links = (
+        pair_counts.select("src", "dst", F.col(weight).cast("double").alias("w"))
+        .repartition(parts, "src")
+        .checkpoint()
+    )
     out_deg = links.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("out_w"))
     state = (
         ids.join(out_deg, "id", "left")
@@ -146,9 +153,10 @@ def pagerank(
             F.lit(reset).alias("rank"),
             F.lit(reset).alias("delta"),
         )
+        .repartition(parts, "id")
         .checkpoint()
     )
-    for k in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         senders = state.where((F.col("delta") > tol) & (F.col("out_w") > 0))
         if senders.isEmpty():
             break
@@ -159,12 +167,17 @@ def pagerank(
             .agg(F.sum(F.col("share") * F.col("w")).alias("received"))
         )
         new_delta = F.coalesce((1.0 - reset) * F.col("received"), F.lit(0.0))
-        state = state.join(received, "id", "left").select(
-            "id", "out_w", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
+        state = (
+            state.join(received, "id", "left")
+            .select("id", "out_w", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+            .checkpoint()
         )
-        state = state.checkpoint()
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
     scale = totals["n"] / totals["s"] if totals["s"] else 0.0
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+
+
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

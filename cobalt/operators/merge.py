@@ -39,12 +39,20 @@ def merge_into(
 ) -> None:
     """Insert unseen keys and replace rows of known keys in the table at ``path``.
 
+    ``buckets`` fixes the table's layout when it is first written; choose it so that a bucket holds
+    a few hundred megabytes at the table's expected size, and keep it for later merges.
+
     Incoming rows are reduced to one row per key first (rows sharing a key are copies). The merged
     buckets are checkpointed to the shared work folder before the overwrite, because the write
     replaces the very files the merge reads.
     """
     shared_dir(spark)
-    rows = incoming.dropDuplicates([key]).withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    # Copies collapse map-side first (a key with a huge number of copies never reaches one task
+    # whole); the survivors are then grouped by bucket so each bucket is written by one task.
+    rows = (
+        incoming.dropDuplicates([key])
+        .withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    )
     current = read_keyed_table(spark, path, T.StructType(incoming.schema.fields))
     if current is None:
         merged = rows
@@ -56,7 +64,8 @@ def merge_into(
         )
         merged = kept.unionByName(rows).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(buckets, BUCKET_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
