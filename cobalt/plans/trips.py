@@ -130,8 +130,9 @@ def _route_tip_groups(spark: SparkSession, base: str, grain: str = "month") -> D
         key = "pickup_month"
     else:
         key = "Month"
+    # A trip without a pickup time has no month and joins no group.
     return ratio_of_sums(
-        labelled,
+        labelled.where(F.col(key).isNotNull()),
         [key, "route"],
         "tip_amount",
         "passenger_count",

@@ -57,7 +57,7 @@ WITH labelled AS (
 ), sums AS (
   SELECT {key_name}, route, sum(tip) AS tips, sum(pax) AS pax,
          CAST(sum(tip) * 100 AS BIGINT) AS tc, CAST(sum(pax) * 100 AS BIGINT) AS pc
-  FROM labelled GROUP BY 1, 2
+  FROM labelled WHERE {key_name} IS NOT NULL GROUP BY 1, 2
 )
 SELECT {key_name}, route, CAST(tips AS DOUBLE) AS total_tip_amount, CAST(pax AS DOUBLE) AS total_passenger_count,
        CASE WHEN pc IS NULL OR pc = 0 THEN NULL
