@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cobalt.functions.numeric import ratio_half_up, sum_exact
 from cobalt.functions.time import ts_literal
@@ -87,3 +88,21 @@ def top_k_per_group(
         df = salted.withColumn("_r", F.row_number().over(w_slice)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct combination of all columns, floating values compared exactly.
+
+    Spark's grouping treats ``-0.0`` and ``0.0`` as one value and returns ``0.0``; here the sign of
+    a zero is an extra grouping key and each floating column is returned as stored, so rows that
+    differ only in the sign of a zero stay apart and keep their values. NULL equals NULL. One
+    aggregation with partial (map-side) de-duplication, so heavily repeated rows are collapsed
+    before the shuffle.
+    """
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    if not floats:
+        return df.dropDuplicates()
+    keys = [F.col(c).alias(f"_key_{c}") if c in floats else F.col(c) for c in df.columns]
+    zero_signs = [F.when(F.col(c) == 0, F.col(c).cast("string")).alias(f"_zero_{c}") for c in sorted(floats)]
+    grouped = df.groupBy(*keys, *zero_signs).agg(*[F.any_value(c).alias(c) for c in sorted(floats)])
+    return grouped.select(*df.columns)

@@ -15,7 +15,14 @@ from cobalt.functions.numeric import sum_exact
 from cobalt.functions.text import join_present
 from cobalt.functions.time import ts_literal, utc_day_text, utc_month_text
 from cobalt.operators.enrich import zone_roles
-from cobalt.operators.relational import between_times, count_by, ratio_of_sums, top_k, top_k_per_group
+from cobalt.operators.relational import (
+    between_times,
+    count_by,
+    distinct_rows,
+    ratio_of_sums,
+    top_k,
+    top_k_per_group,
+)
 from cobalt.operators.validate import failed_rules, rule_report
 from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
 from cobalt.sources.schemas import YELLOW_TRIPS
@@ -217,7 +224,7 @@ def clean_load(spark: SparkSession, base: str, out: str | None = None) -> DataFr
 
 def dedup(spark: SparkSession, base: str) -> DataFrame:
     """Trips with exact repeated records removed: one row per distinct combination of all columns."""
-    return _trips(spark, base).dropDuplicates()
+    return distinct_rows(_trips(spark, base))
 
 
 def unknown_zones(spark: SparkSession, base: str) -> DataFrame:

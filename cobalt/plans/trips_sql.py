@@ -107,7 +107,8 @@ UNION ALL SELECT 'pickup_outside_2023', CAST(count(*) FILTER (WHERE tpep_pickup_
 UNION ALL SELECT 'valid', CAST(count(*) FILTER (WHERE {_VALID}) AS BIGINT) FROM yellow_trips
 """
 
-DEDUP = "SELECT DISTINCT * FROM yellow_trips"
+# GROUP BY ALL keeps -0.0 and 0.0 apart and returns each as stored.
+DEDUP = "SELECT * FROM yellow_trips GROUP BY ALL"
 
 UNKNOWN_ZONES = """
 WITH sides AS (

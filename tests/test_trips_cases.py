@@ -107,3 +107,18 @@ def test_clean_load_replaces_its_output(spark, base, scratch):
     quarantine = spark.read.parquet(scratch + "/load_status=quarantine")
     rules = sorted(tuple(r.failed_rules) for r in quarantine.collect())
     assert rules == [("pickup_outside_2023",), ("pickup_outside_2023",)]
+
+
+def test_dedup_keeps_sign_of_zero(spark, scratch):
+    import math
+
+    rows = [
+        {"VendorID": 1, "tpep_pickup_datetime": utc("2023-01-01 00:00:00"), "airport_fee": -0.0, "fare_amount": 1.0},
+        {"VendorID": 1, "tpep_pickup_datetime": utc("2023-01-01 00:00:00"), "airport_fee": -0.0, "fare_amount": 1.0},
+        {"VendorID": 1, "tpep_pickup_datetime": utc("2023-01-01 00:00:00"), "airport_fee": 0.0, "fare_amount": 1.0},
+        {"VendorID": 2, "tpep_pickup_datetime": None, "airport_fee": None, "fare_amount": None},
+        {"VendorID": 2, "tpep_pickup_datetime": None, "airport_fee": None, "fare_amount": None},
+    ]
+    write_table(spark, scratch, "yellow_trips", rows)
+    got = sorted((r.VendorID, None if r.airport_fee is None else math.copysign(1, r.airport_fee)) for r in trips.dedup(spark, scratch).collect())
+    assert got == [(1, -1.0), (1, 1.0), (2, None)]
