@@ -36,21 +36,25 @@ def merge_into(
     path: str,
     key: str,
     buckets: int = 64,
+    rows_are_copies: bool = False,
 ) -> None:
     """Insert unseen keys and replace rows of known keys in the table at ``path``.
 
     ``buckets`` fixes the table's layout when it is first written; choose it so that a bucket holds
     a few hundred megabytes at the table's expected size, and keep it for later merges.
 
-    Incoming rows are reduced to one row per key first (rows sharing a key are copies). The merged
+    Incoming rows are reduced to one row per key first; any one row represents its key. When rows
+    sharing a key are known to be whole copies (``rows_are_copies``), a whole-row distinct does
+    this with a hash aggregate instead of a sort-based one. The merged
     buckets are checkpointed to the shared work folder before the overwrite, because the write
     replaces the very files the merge reads.
     """
     shared_dir(spark)
     # Copies collapse map-side first (a key with a huge number of copies never reaches one task
     # whole); the survivors are then grouped by bucket so each bucket is written by one task.
+    unique = incoming.distinct() if rows_are_copies else incoming.dropDuplicates([key])
     rows = (
-        incoming.dropDuplicates([key])
+        unique
         .withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     )
     current = read_keyed_table(spark, path, T.StructType(incoming.schema.fields))

@@ -240,13 +240,14 @@ def orphan_transactions(spark: SparkSession, base: str) -> DataFrame:
     tx = _transactions(spark, base).select("hash", "block_hash", "block_number", "block_timestamp")
     known = _blocks(spark, base).select(F.col("hash").alias("block_hash")).distinct()
     orphans = tx.join(bounded_broadcast(known, BLOCK_BROADCAST_ROWS), "block_hash", "left_anti")
-    return orphans.dropDuplicates(["hash"]).select("hash", "block_hash", "block_number", "block_timestamp")
+    # Rows sharing a transaction hash are copies, so a whole-row distinct keeps one per hash.
+    return orphans.select("hash", "block_hash", "block_number", "block_timestamp").distinct()
 
 
 def block_tx_count_check(spark: SparkSession, base: str) -> DataFrame:
     """Blocks whose declared transaction count differs from the distinct transactions exported for them."""
     found = _transactions(spark, base).groupBy("block_hash").agg(F.count_distinct("hash").alias("found"))
-    blocks = _blocks(spark, base).select("number", "hash", F.col("transaction_count").alias("declared")).dropDuplicates(["hash"])
+    blocks = _blocks(spark, base).select("number", "hash", F.col("transaction_count").alias("declared")).distinct()
     checked = blocks.join(found, blocks["hash"] == found["block_hash"], "left").select(
         "number", "hash", "declared", F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("found")
     )
@@ -285,12 +286,13 @@ def top_senders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def miner_fees(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` miners collecting the largest exact fees from distinct transactions in their blocks."""
-    blocks = _blocks(spark, base).select("hash", "miner").dropDuplicates(["hash"])
+    # Rows sharing a hash are copies, so whole-row distincts keep one block and one transaction per hash.
+    blocks = _blocks(spark, base).select("hash", "miner").distinct()
     tx = (
         _transactions(spark, base)
         .where(valid_gas())
         .select("hash", "block_hash", "gas", "gas_price")
-        .dropDuplicates(["hash"])
+        .distinct()
         .drop("hash")
     )
     pairs = pair_with_blocks(tx, blocks, ["miner"])
@@ -301,7 +303,7 @@ def miner_fees(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
     """Each miner's share of the distinct blocks of each UTC day."""
-    blocks = _blocks(spark, base).select("hash", "miner", "timestamp").dropDuplicates(["hash"])
+    blocks = _blocks(spark, base).select("hash", "miner", "timestamp").distinct()
     per_miner = count_by(blocks, [epoch_day_text(F.col("timestamp")).alias("formatted_date"), "miner"], "blocks")
     # The day window sees one row per miner of that day.
     day_total = F.sum("blocks").over(Window.partitionBy("formatted_date"))
@@ -315,12 +317,12 @@ def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
 def blocks_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge the exported blocks into a blocks table keyed by hash and return the table's rows."""
     path = table or join_path(run_dir(spark, "ledger-blocks"), "blocks")
-    merge_into(spark, _blocks(spark, base), path, "hash")
+    merge_into(spark, _blocks(spark, base), path, "hash", rows_are_copies=True)
     return keyed_rows(spark, path, ETH_BLOCKS)
 
 
 def transactions_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge the exported transactions into a table keyed by transaction hash and return its rows."""
     path = table or join_path(run_dir(spark, "ledger-transactions"), "transactions")
-    merge_into(spark, _transactions(spark, base), path, "hash")
+    merge_into(spark, _transactions(spark, base), path, "hash", rows_are_copies=True)
     return keyed_rows(spark, path, ETH_TRANSACTIONS)
