@@ -23,17 +23,18 @@ def enrich_roles(
     roles: Mapping[str, str],
     attributes: Sequence[str],
     drop_keys: bool = True,
-    broadcast_limit: int | None = None,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``lookup`` to ``facts`` once per role, adding ``<Role>_<attribute>`` columns.
 
     ``roles`` maps a role prefix to the fact column holding the lookup key. Facts whose key matches no
     lookup row keep NULL attributes; a key listed k times in the lookup yields k rows for that role,
     as a relational left join does. The lookup is projected to the key and the needed attributes and
-    broadcast once its size is checked, so the large fact side is never shuffled for the join.
+    broadcast once its size is checked, so the large fact side is joined where it is read; a lookup
+    too large to broadcast is joined by shuffling both sides on the key.
     """
     side = lookup.select(lookup_key, *attributes)
-    side = bounded_broadcast(side) if broadcast_limit is None else bounded_broadcast(side, broadcast_limit)
+    side = bounded_broadcast(side, broadcast_rows)
     out = facts
     for role, fact_key in roles.items():
         key_alias = f"_{role}_key"

@@ -23,6 +23,12 @@ SELECT concat_ws(', ', CAST(s.LocationID AS VARCHAR), s.Borough, s.Zone, s.servi
 FROM green_trips t JOIN taxi_zones s ON t.PULocationID = s.LocationID JOIN taxi_zones d ON t.DOLocationID = d.LocationID
 """
 
+SAME_AREA_EDGES = """
+SELECT s.LocationID AS "id(src)", d.LocationID AS "id(dst)", s.Borough AS Borough, s.service_zone AS service_zone
+FROM green_trips t JOIN taxi_zones s ON t.PULocationID = s.LocationID JOIN taxi_zones d ON t.DOLocationID = d.LocationID
+WHERE s.Borough = d.Borough AND s.service_zone = d.service_zone
+"""
+
 SAME_AREA_COUNT = """
 SELECT CAST(count(*) AS BIGINT) AS same_area_count
 FROM green_trips t JOIN taxi_zones s ON t.PULocationID = s.LocationID JOIN taxi_zones d ON t.DOLocationID = d.LocationID

@@ -22,8 +22,6 @@ from cobalt.sources.csv import read_single_csv, schema_listing, write_single_csv
 from cobalt.sources.schemas import ETH_BLOCKS, ETH_TRANSACTIONS
 from cobalt.sources.tables import read_as_stored, read_table
 
-# A block side with at most this many rows is broadcast to the transaction scan.
-BLOCK_BROADCAST_ROWS = 1_000_000
 
 # Reporting periods of the two daily reports (UTC days, both ends included).
 ACTIVITY_PERIOD = ("2015-09-01", "2015-09-30")
@@ -77,7 +75,7 @@ def pair_with_blocks(transactions: DataFrame, blocks: DataFrame, block_columns:
     checked size allows, so the transaction side is joined where it is read.
     """
     side = blocks.select(F.col("hash").alias("_block_hash"), *block_columns)
-    side = bounded_broadcast(side, BLOCK_BROADCAST_ROWS)
+    side = bounded_broadcast(side)
     return transactions.join(side, transactions["block_hash"] == side["_block_hash"], "inner").drop("_block_hash")
 
 
@@ -239,7 +237,7 @@ def orphan_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct transactions whose block hash matches no exported block."""
     tx = _transactions(spark, base).select("hash", "block_hash", "block_number", "block_timestamp")
     known = _blocks(spark, base).select(F.col("hash").alias("block_hash")).distinct()
-    orphans = tx.join(bounded_broadcast(known, BLOCK_BROADCAST_ROWS), "block_hash", "left_anti")
+    orphans = tx.join(bounded_broadcast(known), "block_hash", "left_anti")
     # Rows sharing a transaction hash are copies, so a whole-row distinct keeps one per hash.
     return orphans.select("hash", "block_hash", "block_number", "block_timestamp").distinct()
 

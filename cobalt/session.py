@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 # Every calendar field (day, month, hour) in this library is a UTC field.
 SESSION_TIME_ZONE = "UTC"
 
-# A lookup side is broadcast only when it has at most this many rows. Larger sides fall back to a
-# shuffle join chosen by the planner (sort-merge, or a runtime broadcast picked by AQE).
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
+# A lookup side is broadcast only when its estimated size is at most this many bytes. Larger sides
+# fall back to a shuffle join chosen by the planner (sort-merge, with AQE splitting skewed keys).
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Estimated in-memory bytes of one value, by type name; strings and other variable-width values use
+# the fallback.
+_VALUE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4, "long": 8, "double": 8,
+                "timestamp": 8, "timestamp_ntz": 8}
+_VARIABLE_VALUE_BYTES = 48
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC so day and month boundaries do not depend on the machine."""
@@ -63,11 +68,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough in-memory width of one row of ``df``, from its column types (16 bytes of overhead)."""
+    return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large input. Beyond the
-    bound the DataFrame is returned unmarked and the planner shuffles both sides on the join keys.
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small enough to copy to every executor.
+
+    The bound is ``max_rows`` rows, or by default as many rows as fit ``max_bytes`` at the estimated
+    row width. The check reads at most one row more than the bound, so it stays cheap on a large
+    input. Beyond the bound the DataFrame is returned unmarked and the planner shuffles both sides on
+    the join keys.
     """
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if size <= max_rows else df
+    limit = max_rows if max_rows is not None else max(1, max_bytes // estimated_row_bytes(df))
+    size = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return F.broadcast(df) if size <= limit else df
