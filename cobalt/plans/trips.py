@@ -24,7 +24,7 @@ from cobalt.operators.relational import (
     top_k_per_group,
 )
 from cobalt.operators.validate import failed_rules, rule_report
-from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
+from cobalt.session import bounded_broadcast, child_names, join_path, run_dir, use_utc
 from cobalt.sources.schemas import YELLOW_TRIPS
 from cobalt.sources.tables import read_table
 
@@ -188,6 +188,9 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
 def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
     """Validate trips and write them in one pass under ``out``, replacing an earlier run's output.
 
+    ``out`` must be new or hold only an earlier output of this load; any other content makes the
+    load fail rather than delete it.
+
     Valid rows go to ``out/load_status=valid``, partitioned by ``pickup_year`` and ``pickup_month``;
     rows breaking a rule go to ``out/load_status=quarantine`` with the rule names in ``failed_rules``.
     One scan of the input feeds both folders. With ``rebalance`` the rows are shuffled by the
@@ -203,6 +206,10 @@ def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
     )
     if rebalance:
         checked = checked.hint("rebalance", "load_status", "pickup_year", "pickup_month")
+    existing = child_names(trips.sparkSession, out)
+    foreign = [n for n in existing if not (n.startswith("load_status=") or n.startswith("_") or n.startswith("."))]
+    if foreign:
+        raise FileExistsError(f"{out} holds files this load did not write ({foreign[:3]}); refusing to replace them")
     (
         checked.write.mode("overwrite")
         .partitionBy("load_status", "pickup_year", "pickup_month")

@@ -73,6 +73,16 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small enough to copy to every executor.
 

@@ -40,18 +40,27 @@ def schema_listing(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     return spark.createDataFrame(rows, SCHEMA_LISTING)
 
 
-def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None, overwrite: bool = False) -> None:
-    """Write a small result as one CSV file with a header, rows in ``order_by`` order.
+def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True) -> None:
+    """Write a result as CSV with a header; the write fails when ``path`` already exists.
 
-    The rows are gathered into one partition first and sorted inside it, so the file keeps the
-    order (sorting before the gather would not survive the shuffle). By default the write fails when
-    ``path`` already exists. Use it for reports of bounded size, such as one row per day.
+    With ``single_file`` (for reports of bounded size, such as one row per day) the rows are gathered
+    into one partition and sorted inside it, so the one file keeps ``order_by`` order; sorting before
+    the gather would not survive the shuffle. Without it, each partition writes its own file and the
+    rows keep a global ``order_by`` order across the numbered files.
     """
-    # repartition, not coalesce: coalesce(1) would also run the upstream aggregation in one task.
-    out = df.repartition(1)
-    if order_by:
-        out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite" if overwrite else "errorifexists").option("header", "true").csv(path)
+    if single_file:
+        # repartition, not coalesce: coalesce(1) would also run the upstream aggregation in one task.
+        out = df.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    else:
+        out = df.orderBy(*order_by) if order_by else df
+    out.write.mode("errorifexists").option("header", "true").csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """One CSV file with a header, rows in ``order_by`` order; fails when ``path`` exists."""
+    write_csv(df, path, order_by, single_file=True)
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

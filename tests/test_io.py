@@ -66,7 +66,23 @@ def test_value_magnitude(spark):
 
 
 def test_object_store_settings():
+    # Endpoint and credentials are made up for the test.
     opts = s3a_options("http://store:9000", "key", "secret", tls=False)
     assert opts["fs.s3a.connection.ssl.enabled"] == "false" and opts["fs.s3a.path.style.access"] == "true"
     assert session_settings(opts)["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert bucket_path("data", "trips/", "2023") == "s3a://data/trips/2023"
+
+
+def test_multi_file_csv_keeps_global_order(spark, scratch):
+    from cobalt.sources.csv import write_csv
+
+    df = spark.range(0, 1000, numPartitions=4).selectExpr("CAST(999 - id AS INT) AS n")
+    write_csv(df, scratch + "/many", order_by=["n"], single_file=False)
+    back = spark.read.schema("n int").option("header", "true").csv(scratch + "/many")
+    assert back.count() == 1000
+    files = sorted(f for f in os.listdir(scratch + "/many") if f.endswith(".csv"))
+    values = []
+    for name in files:
+        with open(os.path.join(scratch, "many", name)) as handle:
+            values += [int(line) for line in handle.read().splitlines()[1:]]
+    assert values == sorted(values)

@@ -168,3 +168,11 @@ def test_stream_equals_batch_on_real_lines(spark, sf_small):
     lines = read_table(spark, sf_small, "log_lines")
     batch = window_bounds(records(lines).where(F.col("log_entry").contains("gif")).groupBy(sliding()).count())
     assert streamed == {(r.window_start, r.window_end): r["count"] for r in batch.collect()}
+
+
+def test_console_sink_prints_untruncated(spark, base):
+    from cobalt.streaming.runner import to_console
+
+    query = to_console(streams.records_query(streams.lines(spark, base)), num_rows=100, trigger=AVAILABLE_NOW)
+    query.awaitTermination(120)
+    assert not query.isActive and query.exception() is None

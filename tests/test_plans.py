@@ -58,3 +58,17 @@ def test_join_count_shuffles_only_per_hash_counts(spark, sf_small):
     text = plan_text(ledger.join_count(spark, sf_small))
     # Both sides are aggregated per hash before they meet.
     assert text.count("HashAggregate") >= 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trips.dedup, trips.unknown_zones, trips.route_tips, ledger.top_senders, ledger.daily_activity_frame,
+     ledger.monthly_compare, graph.weighted_edges, graph.degree_table],
+)
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf_small, query):
+    """Every shuffle that feeds an aggregation carries partial aggregates, not raw rows."""
+    lines = plan_text(query(spark, sf_small)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and i > 0 and "HashAggregate" in lines[i - 1]:
+            below = next((x for x in lines[i + 1:] if "Aggregate" in x or "Scan" in x or "Join" in x), "")
+            assert "Aggregate" in below, (line, below)

@@ -122,3 +122,13 @@ def test_dedup_keeps_sign_of_zero(spark, scratch):
     write_table(spark, scratch, "yellow_trips", rows)
     got = sorted((r.VendorID, None if r.airport_fee is None else math.copysign(1, r.airport_fee)) for r in trips.dedup(spark, scratch).collect())
     assert got == [(1, -1.0), (1, 1.0), (2, None)]
+
+
+def test_clean_load_refuses_foreign_folder(spark, base, scratch):
+    import os
+
+    with open(os.path.join(scratch, "notes.txt"), "w") as handle:
+        handle.write("not written by the load\n")
+    with pytest.raises(FileExistsError):
+        trips.clean_load(spark, base, out=scratch)
+    assert os.path.exists(os.path.join(scratch, "notes.txt"))
