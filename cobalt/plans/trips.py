@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.functions.numeric import sum_exact
@@ -270,16 +270,16 @@ def invalid_durations(spark: SparkSession, base: str) -> DataFrame:
 def top_pickup_zones(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` pickup zone ids with the most trips, ranked, with their share of all trips.
 
-    Counts are aggregated per id first; the share's denominator sums those per-id counts (the NULL
-    id included), so the total costs no second scan.
+    The share's denominator is the table's row count, one number computed first (from Parquet
+    metadata when the scan allows it); the ranking is a per-partition top-k merged once.
     """
-    per_id = count_by(_trips(spark, base), ["PULocationID"], "trip_count")
-    with_total = per_id.withColumn("_total", F.sum("trip_count").over(Window.partitionBy()))
+    trips = _trips(spark, base)
+    total = trips.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    per_id = count_by(trips.where(F.col("PULocationID").isNotNull()), ["PULocationID"], "trip_count")
     order = [F.col("trip_count").desc(), F.col("PULocationID").asc()]
-    head = top_k(with_total.where(F.col("PULocationID").isNotNull()), order, k, rank_name="rank")
-    return head.select(
-        "rank", "PULocationID", "trip_count", (F.col("trip_count") / F.col("_total")).alias("share")
-    )
+    head = top_k(per_id, order, k, rank_name="rank")
+    share = F.col("trip_count") / F.lit(total) if total else F.lit(None).cast("double")
+    return head.select("rank", "PULocationID", "trip_count", share.alias("share"))
 
 
 def fare_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:

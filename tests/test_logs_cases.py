@@ -176,3 +176,32 @@ def test_console_sink_prints_untruncated(spark, base):
     query = to_console(streams.records_query(streams.lines(spark, base)), num_rows=100, trigger=AVAILABLE_NOW)
     query.awaitTermination(120)
     assert not query.isActive and query.exception() is None
+
+
+def test_split_keeps_empty_records_and_breaks_urls_at_spaces(spark, scratch):
+    write_log_file(os.path.join(scratch, "log_lines.parquet"), [(5, "1,a,5,GET,/my page.html,200,3  2,b,5,GET,/x,200,4 ")])
+    got = [r.log_entry for r in streams.stream_records(spark, scratch).collect()]
+    assert sorted(got) == sorted(["1,a,5,GET,/my", "page.html,200,3", "", "2,b,5,GET,/x,200,4", ""])
+
+
+def test_each_record_lands_in_two_windows(spark, sf_small):
+    from cobalt.operators.logs import parsed_records
+    from cobalt.sources.tables import read_table
+
+    windows = streams.stream_requests_per_host_window(spark, sf_small)
+    total = windows.agg(F.sum("request_count")).first()[0]
+    records = parsed_records(read_table(spark, sf_small, "log_lines")).where(F.col("hostname").isNotNull()).count()
+    assert total == 2 * records
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_does_not_depend_on_ansi_mode(spark, base, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = streams.stream_host_bytes(spark, base).collect()
+        assert {(int(r.window_start.timestamp()), r.hostname): r.total_bytes for r in rows}[(0, "a")] == 107
+        texts = spark.createDataFrame([("12.7",), ("-",), ("3000000000",)], "t string")
+        assert [r.v for r in texts.select(int32_lenient(F.col("t")).alias("v")).collect()] == [12, None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)

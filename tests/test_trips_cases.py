@@ -132,3 +132,14 @@ def test_clean_load_refuses_foreign_folder(spark, base, scratch):
     with pytest.raises(FileExistsError):
         trips.clean_load(spark, base, out=scratch)
     assert os.path.exists(os.path.join(scratch, "notes.txt"))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_ratio_does_not_depend_on_ansi_mode(spark, base, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {(r.Month, r.route): r.average_tip_per_passenger for r in trips.route_tips(spark, base).collect()}
+        assert got[(2, "South to South")] is None and got[(2, "North to South")] == 1.01
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
