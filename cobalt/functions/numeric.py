@@ -43,7 +43,7 @@ def int32_lenient(text: Column) -> Column:
     outside the 32-bit range (``'3000000000'``) give NULL. The result is a ``bigint`` column holding
     32-bit values, ready to be summed without overflow.
     """
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.[0-9]*)?\z", 1)
     value = F.when(whole != "", whole.try_cast("bigint"))
     in_range = value.between(-(2**31), 2**31 - 1)
     return F.when(in_range, value)
@@ -51,7 +51,7 @@ def int32_lenient(text: Column) -> Column:
 
 def digits_to_long(text: Column) -> Column:
     """Text made only of ASCII digits, as a ``bigint``; NULL otherwise or when it does not fit."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def value_magnitude(value: Column) -> Column:

@@ -23,7 +23,7 @@ MAX_EPOCH_SECOND = 9_223_372_036_854
 
 # A well-formed record: idx digits, non-empty host, time digits, method letters, url from '/',
 # three-digit status, bytes digits or '-'.
-WELL_FORMED = r"^([0-9]+),([^,]+),([0-9]+),([A-Za-z]+),(/[^,]*),([0-9]{3}),([0-9]+|-)$"
+WELL_FORMED = r"^([0-9]+),([^,]+),([0-9]+),([A-Za-z]+),(/[^,]*),([0-9]{3}),([0-9]+|-)\z"
 
 
 def records(lines: DataFrame, separator: str = " ") -> DataFrame:

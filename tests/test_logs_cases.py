@@ -205,3 +205,10 @@ def test_parsing_does_not_depend_on_ansi_mode(spark, base, ansi):
         assert [r.v for r in texts.select(int32_lenient(F.col("t")).alias("v")).collect()] == [12, None, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_trailing_newline_is_not_a_number(spark):
+    texts = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    assert [r.v for r in texts.select(int32_lenient(F.col("t")).alias("v")).collect()] == [None, 12]
+    rows = typed_records(spark.createDataFrame([("1,h,1,GET,/a,200,10\n", at(0))], "log_entry string, timestamp timestamp")).collect()
+    assert rows[0].malformed
