@@ -70,10 +70,10 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def lines(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``log_lines`` files under ``base`` as a stream of ``(value, timestamp)``."""
+def lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``log_lines`` files arriving in ``folder`` as a stream of ``(value, timestamp)``."""
     use_utc(spark)
-    return file_lines(spark, base, "log_lines*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return file_lines(spark, folder, "log_lines*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def _read_appended(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:
