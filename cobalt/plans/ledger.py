@@ -202,16 +202,27 @@ def daily_series(spark: SparkSession, base: str) -> DataFrame:
     return september.unionByName(october)
 
 
-def daily_senders_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def daily_senders_approx(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
     """Per UTC day over the whole ledger: exact joined transactions and approximate distinct senders.
 
-    The distinct count is a HyperLogLog++ sketch merged across partitions, so its memory per day is
-    fixed however many senders there are; ``rsd`` is its relative standard deviation.
+    Transactions are first reduced to one row per block hash: their count and a HyperLogLog sketch of
+    their senders (merged map-side, so a busy block or sender costs no more). Only those rows meet
+    the blocks, a join thirty to a hundred times smaller than one row per transaction; each day
+    then sums the counts over its block rows (a repeated block row repeats its transactions, as in
+    the pairing) and unions the sketches. ``lg_config_k`` = 14 gives a relative error near 0.8%.
     """
-    pairs = pair_with_blocks(_transactions(spark, base).select("block_hash", "from_address"), _blocks(spark, base), ["timestamp"])
-    return pairs.groupBy(epoch_day_text(F.col("timestamp")).alias("formatted_date")).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("from_address", rsd).alias("approx_senders"),
+    per_block = (
+        _transactions(spark, base)
+        .groupBy("block_hash")
+        .agg(F.count(F.lit(1)).alias("_tx"), F.hll_sketch_agg("from_address", lg_config_k).alias("_senders"))
+    )
+    pairs = pair_with_blocks(per_block, _blocks(spark, base), ["timestamp"])
+    daily = pairs.groupBy(epoch_day_text(F.col("timestamp")).alias("formatted_date")).agg(
+        F.sum("_tx").alias("transaction_count"),
+        F.hll_union_agg("_senders").alias("_senders"),
+    )
+    return daily.select(
+        "formatted_date", "transaction_count", F.hll_sketch_estimate("_senders").alias("approx_senders")
     )
 
 
