@@ -59,6 +59,10 @@ TOP_PER_WINDOW = 3
 # Relative standard deviation of the approximate distinct counts.
 APPROX_RSD = 0.01
 
+# Files read per micro-batch, so a backlog is worked off in bounded batches (each one a unit of
+# recovery) rather than in one batch the size of the backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
 RECORD_SCHEMA = T.StructType([T.StructField("log_entry", T.StringType()), T.StructField("timestamp", T.TimestampType())])
 
 PARSED_SCHEMA = T.StructType(
@@ -70,7 +74,7 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The ``log_lines`` files arriving in ``folder`` as a stream of ``(value, timestamp)``."""
     use_utc(spark)
     return file_lines(spark, folder, "log_lines*.parquet", max_files_per_trigger=max_files_per_trigger)

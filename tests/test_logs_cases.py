@@ -212,3 +212,16 @@ def test_trailing_newline_is_not_a_number(spark):
     assert [r.v for r in texts.select(int32_lenient(F.col("t")).alias("v")).collect()] == [None, 12]
     rows = typed_records(spark.createDataFrame([("1,h,1,GET,/a,200,10\n", at(0))], "log_entry string, timestamp timestamp")).collect()
     assert rows[0].malformed
+
+
+def test_live_trigger_runs_for_a_bounded_time(spark, base, scratch):
+    from cobalt.streaming.runner import run_for
+
+    query = (
+        streams.records_query(streams.lines(spark, base)).writeStream.format("parquet")
+        .option("path", os.path.join(scratch, "live")).option("checkpointLocation", os.path.join(scratch, "live-cp"))
+        .trigger(processingTime="1 second").start()
+    )
+    run_for(query, 5)
+    assert not query.isActive
+    assert spark.read.parquet(os.path.join(scratch, "live")).count() == 5
