@@ -86,8 +86,8 @@ def triplets(spark: SparkSession, base: str) -> DataFrame:
 def same_area_edges(spark: SparkSession, base: str) -> DataFrame:
     """Every edge whose two end vertices share borough and service zone (NULL never matches).
 
-    One row per edge and pair of matching vertex rows, self-loops included, with the output names of
-    the original report: ``id(src)``, ``id(dst)``, ``Borough``, ``service_zone``.
+    One row per edge and pair of matching vertex rows, self-loops included, as ``id(src)``,
+    ``id(dst)``, ``Borough``, ``service_zone``.
     """
     t = G.triplets(vertices(spark, base), edges(spark, base))
     same = t.where((F.col("src.Borough") == F.col("dst.Borough")) & (F.col("src.service_zone") == F.col("dst.service_zone")))
