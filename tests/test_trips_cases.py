@@ -143,3 +143,17 @@ def test_ratio_does_not_depend_on_ansi_mode(spark, base, ansi):
         assert got[(2, "South to South")] is None and got[(2, "North to South")] == 1.01
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_salted_top_k_per_group_matches_direct(spark):
+    from pyspark.sql import functions as F
+
+    from cobalt.operators.relational import top_k_per_group
+
+    # One hot group holding most rows, plus small ones; ties broken by the second key.
+    rows = [("hot", i % 50, i) for i in range(3000)] + [(f"g{j}", j, j) for j in range(20)]
+    df = spark.createDataFrame(rows, "g string, score int, id int")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    direct = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5).collect())
+    salted = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5, salt_buckets=16).collect())
+    assert direct == salted and len([r for r in direct if r[0] == "hot"]) == 5
