@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobalt.session import bounded_broadcast, shared_dir
@@ -118,6 +118,24 @@ def hops_to_landmarks(
     raise RuntimeError(f"search did not finish within {max_rounds} rounds")
 
 
+def distance_maps(ids: DataFrame, hops: DataFrame) -> DataFrame:
+    """Hop counts as one map per vertex, ``(id, distances)`` with ``{landmark: distance}``.
+
+    A vertex that reaches no landmark gets an empty map. Each map holds at most one entry per
+    landmark, so the per-vertex collection stays small however large the graph is.
+    """
+    entries = hops.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("landmark", "distance"))).alias("distances")
+    )
+    empty = F.create_map().cast("map<int,int>")
+    return ids.join(entries, "id", "left").select("id", F.coalesce("distances", empty).alias("distances"))
+
+
+def distance_to(landmark: int, distances: str = "distances") -> Column:
+    """The hop count to ``landmark`` from a distance map; NULL when the landmark is unreachable."""
+    return F.try_element_at(F.col(distances), F.lit(landmark))
+
+
 def pagerank(
     ids: DataFrame,
     pair_counts: DataFrame,

@@ -81,3 +81,13 @@ def test_round_limit_raises(spark, base):
     ids, pairs = graph._clean_pairs(spark, base)
     with pytest.raises(RuntimeError):
         G.pagerank(ids, pairs, max_rounds=2)
+
+
+def test_distance_maps_and_lookup(spark, base):
+    ids, pairs = graph._clean_pairs(spark, base)
+    hops = G.hops_to_landmarks(ids, pairs, [1, 5])
+    maps = G.distance_maps(ids, hops)
+    got = {r.id: (dict(r.distances), r.to_1) for r in maps.select("id", "distances", G.distance_to(1).alias("to_1")).collect()}
+    assert got[6] == ({5: 1}, None)
+    assert got[4] == ({1: 3, 5: 4}, 3)
+    assert got[5] == ({5: 0}, None)
