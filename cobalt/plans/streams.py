@@ -37,6 +37,7 @@ from cobalt.streaming.runner import (
     complete_table,
     complete_to_table,
     latest_per_key,
+    state_partitions,
     update_to_table,
 )
 from cobalt.streaming.sources import file_lines
@@ -185,13 +186,14 @@ def stream_regex_parse(spark: SparkSession, base: str) -> DataFrame:
         finally:
             tagged.unpersist()
 
-    query = (
-        regex_parse_query(lines(spark, base)).writeStream.outputMode("append")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(store)
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            regex_parse_query(lines(spark, base)).writeStream.outputMode("append")
+            .option("checkpointLocation", run.checkpoint)
+            .foreachBatch(store)
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -10,12 +10,14 @@ Three sink styles match the three output modes:
 
 Every query keeps its progress in a checkpoint folder, so it can be stopped and restarted without
 losing or repeating input. Runs on finite input use the ``availableNow`` trigger and end when the
-input is drained; live runs use a processing-time trigger and a bounded run time.
+input is drained; live runs use a processing-time trigger and a bounded run time. Stateful
+queries start with one state partition per available core unless told otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,24 @@ class StreamRun:
         return StreamRun(join_path(base, "out"), join_path(base, "checkpoint"))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start streaming queries with ``partitions`` shuffle (and state-store) partitions.
+
+    A stateful query fixes its partition count when it first starts and keeps it for the life of
+    its checkpoint; the query copies the session's settings at start, so the caller's setting is
+    restored right after. The default is one partition per core available to the application.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, old)
+
+
 def _finish(query: StreamingQuery, trigger: dict, timeout_s: float | None) -> None:
     """Wait for a finite run to drain its input, or process what is available on a live trigger."""
     if trigger.get("availableNow") or trigger.get("once"):
@@ -69,6 +89,7 @@ def append_to_files(
     trigger: dict = AVAILABLE_NOW,
     timeout_s: float | None = None,
     partition_by: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> None:
     """Append every new row of ``stream`` to files under ``run.out`` (append output mode)."""
     writer = (
@@ -80,7 +101,9 @@ def append_to_files(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _finish(writer.start(), trigger, timeout_s)
+    with state_partitions(stream.sparkSession, partitions):
+        query = writer.start()
+    _finish(query, trigger, timeout_s)
 
 
 def update_to_table(
@@ -88,6 +111,7 @@ def update_to_table(
     run: StreamRun,
     trigger: dict = AVAILABLE_NOW,
     timeout_s: float | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Store the rows each micro-batch changes (update output mode), tagged with the batch id."""
     updates = join_path(run.out, "updates")
@@ -101,13 +125,14 @@ def update_to_table(
             .parquet(updates)
         )
 
-    query = (
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(store)
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(aggregate.sparkSession, partitions):
+        query = (
+            aggregate.writeStream.outputMode("update")
+            .option("checkpointLocation", run.checkpoint)
+            .foreachBatch(store)
+            .trigger(**trigger)
+            .start()
+        )
     _finish(query, trigger, timeout_s)
 
 
@@ -133,6 +158,7 @@ def complete_to_table(
     run: StreamRun,
     trigger: dict = AVAILABLE_NOW,
     timeout_s: float | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Replace the table at ``run.out`` with the whole result after every micro-batch (complete mode)."""
     current = join_path(run.out, "current")
@@ -140,13 +166,14 @@ def complete_to_table(
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(current)
 
-    query = (
-        aggregate.writeStream.outputMode("complete")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(replace)
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(aggregate.sparkSession, partitions):
+        query = (
+            aggregate.writeStream.outputMode("complete")
+            .option("checkpointLocation", run.checkpoint)
+            .foreachBatch(replace)
+            .trigger(**trigger)
+            .start()
+        )
     _finish(query, trigger, timeout_s)
 
 
