@@ -150,6 +150,12 @@ def line_dedup_query(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["value", "timestamp"])
 
 
+def line_dedup_within_query(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Repeated deliveries removed with bounded state: a line is remembered for ``delay`` past the
+    watermark on its arrival time, so a repeat arriving later than that is no longer recognised."""
+    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["value", "timestamp"])
+
+
 def stream_line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct (line, arrival time) once, appended to files and read back."""
     run = StreamRun.new(spark, "stream-line-dedup")

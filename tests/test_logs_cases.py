@@ -222,6 +222,19 @@ def test_live_trigger_runs_for_a_bounded_time(spark, base, scratch):
         .option("path", os.path.join(scratch, "live")).option("checkpointLocation", os.path.join(scratch, "live-cp"))
         .trigger(processingTime="1 second").start()
     )
-    run_for(query, 5)
+    deadline = time.time() + 120
+    while sum(p["numInputRows"] for p in query.recentProgress) < 2 and time.time() < deadline:
+        time.sleep(0.2)
+    run_for(query, 1)
     assert not query.isActive
     assert spark.read.parquet(os.path.join(scratch, "live")).count() == 5
+
+
+def test_bounded_state_dedup_drops_repeats(spark, scratch):
+    folder = os.path.join(scratch, "dups")
+    os.makedirs(folder)
+    write_log_file(os.path.join(folder, "log_lines_0.parquet"), [(10, "a"), (10, "a"), (11, "a"), (12, "b")])
+    run = StreamRun.new(spark, "test-dedup-within")
+    append_to_files(streams.line_dedup_within_query(file_lines(spark, folder)), run)
+    got = sorted((r.value, int(r.timestamp.timestamp())) for r in spark.read.parquet(run.out).collect())
+    assert got == [("a", 10), ("a", 11), ("b", 12)]
