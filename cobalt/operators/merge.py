@@ -1,28 +1,43 @@
-"""Keyed merge (upsert) into a Parquet table partitioned by a hash bucket of the key.
+"""Keyed merge (upsert) into a partitioned Parquet table.
 
-A merge rewrites only the buckets that the incoming rows touch: the existing rows of those buckets
-whose key is not incoming are kept, incoming rows are added, and the buckets are replaced with a
-dynamic partition overwrite. Merging the same rows again leaves the table unchanged.
+Each row's partition is computed from the row itself: by default a hash bucket of the key, or any
+expression that never changes for a given key, such as a range of block heights. A merge rewrites
+only the partitions the incoming rows touch: existing rows of those partitions whose key is not
+incoming are kept, incoming rows are added, and the partitions are replaced with a dynamic partition
+overwrite. Merging the same rows again leaves the table unchanged.
+
+A partition expression that follows arrival order (a height or date range) means a new export
+touches only its recent partitions; a hash bucket spreads every export over all of them.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobalt.session import shared_dir
 
-BUCKET_COLUMN = "key_bucket"
+PARTITION_COLUMN = "merge_partition"
+
+
+def hash_bucket(key: str, buckets: int = 64) -> Column:
+    """Partition by ``buckets`` hash buckets of the key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def range_bucket(column: str, width: int) -> Column:
+    """Partition by ranges of ``width`` values of a column that never changes for a key."""
+    return F.floor(F.col(column) / F.lit(width))
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The rows of a keyed table without its bucket column, or None when no table exists at ``path``."""
+    """The rows of a keyed table with its partition column, or None when no table exists at ``path``."""
     try:
         reader = spark.read
         if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())]))
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.LongType())]))
         df = reader.parquet(path)
         df.schema  # resolves the files now, so a missing table is reported here
     except AnalysisException:
@@ -35,49 +50,48 @@ def merge_into(
     incoming: DataFrame,
     path: str,
     key: str,
-    buckets: int = 64,
+    partition: Column | None = None,
     rows_are_copies: bool = False,
 ) -> None:
     """Insert unseen keys and replace rows of known keys in the table at ``path``.
 
-    ``buckets`` fixes the table's layout when it is first written; choose it so that a bucket holds
-    a few hundred megabytes at the table's expected size, and keep it for later merges.
+    ``partition`` (default: 64 hash buckets of the key) fixes the table's layout when it is first
+    written and must be kept for later merges; size it so a partition holds a few hundred megabytes
+    at the table's expected size.
 
     Incoming rows are reduced to one row per key first; any one row represents its key. When rows
-    sharing a key are known to be whole copies (``rows_are_copies``), a whole-row distinct does
-    this with a hash aggregate instead of a sort-based one. The merged
-    buckets are checkpointed to the shared work folder before the overwrite, because the write
-    replaces the very files the merge reads.
+    sharing a key are known to be whole copies (``rows_are_copies``), a whole-row distinct does this
+    with a hash aggregate instead of a sort-based one; either way copies collapse map-side, so a key
+    with a huge number of copies never reaches one task whole. The merged partitions are
+    checkpointed to the shared work folder before the overwrite, because the write replaces the very
+    files the merge reads. Rows are then rebalanced by partition, so each partition is written by
+    few tasks and AQE splits a partition that holds much more than the others.
     """
     shared_dir(spark)
-    # Copies collapse map-side first (a key with a huge number of copies never reaches one task
-    # whole); the survivors are then grouped by bucket so each bucket is written by one task.
+    part = hash_bucket(key) if partition is None else partition
     unique = incoming.distinct() if rows_are_copies else incoming.dropDuplicates([key])
-    rows = (
-        unique
-        .withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    )
+    rows = unique.withColumn(PARTITION_COLUMN, part.cast("bigint"))
     current = read_keyed_table(spark, path, T.StructType(incoming.schema.fields))
     if current is None:
         merged = rows
     else:
-        touched = rows.select(BUCKET_COLUMN).distinct()
+        touched = rows.select(PARTITION_COLUMN).distinct()
         kept = (
-            current.join(touched, BUCKET_COLUMN, "left_semi")
+            current.join(touched, PARTITION_COLUMN, "left_semi")
             .join(rows.select(key), key, "left_anti")
         )
         merged = kept.unionByName(rows).checkpoint(eager=True)
     (
-        merged.repartition(buckets, BUCKET_COLUMN)
+        merged.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
+        .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
 
 
 def keyed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table's rows with the declared columns, bucket column dropped."""
+    """The table's rows with the declared columns, partition column dropped."""
     df = read_keyed_table(spark, path, schema)
     if df is None:
         return spark.createDataFrame([], schema)

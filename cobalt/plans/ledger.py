@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cobalt.functions.numeric import value_magnitude
 from cobalt.functions.time import epoch_day_text, epoch_month_text, epoch_range
-from cobalt.operators.merge import keyed_rows, merge_into
+from cobalt.operators.merge import keyed_rows, merge_into, range_bucket
 from cobalt.operators.relational import count_by, top_k
 from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
 from cobalt.sources.csv import read_single_csv, schema_listing, write_single_csv
@@ -27,6 +27,10 @@ from cobalt.sources.tables import read_as_stored, read_table
 ACTIVITY_PERIOD = ("2015-09-01", "2015-09-30")
 FEE_PERIOD = ("2015-10-01", "2015-10-31")
 
+# Keyed ledger tables are partitioned by ranges of this many block heights: a block's height never
+# changes, and new exports land in the newest ranges, so a merge rewrites only those.
+HEIGHT_RANGE = 10_000
+
 # Gas-price bands are this many wei wide (10 gwei).
 GAS_BAND_WEI = 10_000_000_000
 
@@ -324,14 +328,20 @@ def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def blocks_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    """Merge the exported blocks into a blocks table keyed by hash and return the table's rows."""
+    """Merge the exported blocks into a blocks table keyed by hash and return the table's rows.
+
+    The table is partitioned by block-height range, so merging a new export rewrites only the
+    ranges it covers.
+    """
     path = table or join_path(run_dir(spark, "ledger-blocks"), "blocks")
-    merge_into(spark, _blocks(spark, base), path, "hash", rows_are_copies=True)
+    merge_into(spark, _blocks(spark, base), path, "hash", range_bucket("number", HEIGHT_RANGE), rows_are_copies=True)
     return keyed_rows(spark, path, ETH_BLOCKS)
 
 
 def transactions_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge the exported transactions into a table keyed by transaction hash and return its rows."""
     path = table or join_path(run_dir(spark, "ledger-transactions"), "transactions")
-    merge_into(spark, _transactions(spark, base), path, "hash", rows_are_copies=True)
+    merge_into(
+        spark, _transactions(spark, base), path, "hash", range_bucket("block_number", HEIGHT_RANGE), rows_are_copies=True
+    )
     return keyed_rows(spark, path, ETH_TRANSACTIONS)

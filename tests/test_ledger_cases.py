@@ -95,16 +95,16 @@ def test_orphans_and_count_check(spark, base):
 
 
 def test_merge_is_idempotent(spark, base, scratch):
-    from cobalt.operators.merge import keyed_rows, merge_into
+    from cobalt.operators.merge import hash_bucket, keyed_rows, merge_into, range_bucket
     from cobalt.sources.schemas import ETH_BLOCKS
     from cobalt.sources.tables import read_table
 
     path = scratch + "/blocks"
     blocks = read_table(spark, base, "eth_blocks")
-    merge_into(spark, blocks, path, "hash", buckets=4)
+    merge_into(spark, blocks, path, "hash", hash_bucket("hash", 4))
     first = sorted(tuple(r) for r in keyed_rows(spark, path, ETH_BLOCKS).collect())
-    merge_into(spark, blocks.unionByName(blocks), path, "hash", buckets=4)
-    merge_into(spark, blocks.where("hash = 'b2'"), path, "hash", buckets=4)
+    merge_into(spark, blocks.unionByName(blocks), path, "hash", hash_bucket("hash", 4))
+    merge_into(spark, blocks.where("hash = 'b2'"), path, "hash", hash_bucket("hash", 4))
     again = sorted(tuple(r) for r in keyed_rows(spark, path, ETH_BLOCKS).collect())
     assert first == again and len(first) == 4
 
@@ -112,13 +112,31 @@ def test_merge_is_idempotent(spark, base, scratch):
 def test_merge_replaces_known_keys(spark, base, scratch):
     from pyspark.sql import functions as F
 
-    from cobalt.operators.merge import keyed_rows, merge_into
+    from cobalt.operators.merge import hash_bucket, keyed_rows, merge_into, range_bucket
     from cobalt.sources.schemas import ETH_BLOCKS
     from cobalt.sources.tables import read_table
 
     path = scratch + "/blocks2"
     blocks = read_table(spark, base, "eth_blocks")
-    merge_into(spark, blocks, path, "hash", buckets=4)
-    merge_into(spark, blocks.where("hash = 'b3'").withColumn("size", F.lit(999).cast("bigint")), path, "hash", buckets=4)
+    merge_into(spark, blocks, path, "hash", hash_bucket("hash", 4))
+    merge_into(spark, blocks.where("hash = 'b3'").withColumn("size", F.lit(999).cast("bigint")), path, "hash", range_bucket("number", 2))
     sizes = {r.hash: r.size for r in keyed_rows(spark, path, ETH_BLOCKS).collect()}
     assert sizes == {"b1": 500, "b2": 700, "b3": 999, "b4": 100}
+
+
+def test_range_partitioned_merge_rewrites_only_touched_ranges(spark, base, scratch):
+    import os
+
+    from cobalt.operators.merge import PARTITION_COLUMN, merge_into, range_bucket
+    from cobalt.sources.tables import read_table
+
+    path = scratch + "/ranged"
+    blocks = read_table(spark, base, "eth_blocks")
+    merge_into(spark, blocks, path, "hash", range_bucket("number", 2), rows_are_copies=True)
+    first = os.path.join(path, f"{PARTITION_COLUMN}=0")
+    before = {f: os.path.getmtime(os.path.join(first, f)) for f in os.listdir(first)}
+    merge_into(spark, blocks.where("number >= 2"), path, "hash", range_bucket("number", 2), rows_are_copies=True)
+    after = {f: os.path.getmtime(os.path.join(first, f)) for f in os.listdir(first)}
+    assert before == after
+    parts = sorted(n for n in os.listdir(path) if n.startswith(PARTITION_COLUMN))
+    assert parts == [f"{PARTITION_COLUMN}=0", f"{PARTITION_COLUMN}=1"]
