@@ -29,15 +29,16 @@ from cobalt.operators.logs import (
     window_bounds,
 )
 from cobalt.operators.relational import top_k_per_group
-from cobalt.session import join_path, path_exists, use_utc
+from cobalt.session import use_utc
 from cobalt.streaming.runner import (
     AVAILABLE_NOW,
     StreamRun,
+    append_split,
     append_to_files,
     complete_table,
     complete_to_table,
     latest_per_key,
-    state_partitions,
+    split_table,
     update_to_table,
 )
 from cobalt.streaming.sources import file_lines
@@ -168,56 +169,35 @@ def regex_parse_query(stream: DataFrame) -> DataFrame:
     return typed_records(records(stream))
 
 
-TYPED_COLUMNS = ["idx", "hostname", "request_time", "method", "url", "responsecode", "bytes", "arrival"]
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("idx", T.LongType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("request_time", T.TimestampType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("responsecode", T.IntegerType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("arrival", T.TimestampType()),
+    ]
+)
+
+QUARANTINE_SCHEMA = T.StructType([T.StructField("log_entry", T.StringType()), T.StructField("arrival", T.TimestampType())])
 
 
 def stream_regex_parse(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of well-formed records; malformed records go to a quarantine table.
 
-    One ``foreachBatch`` writes both tables under the micro-batch id, so a replayed batch replaces
-    its own output instead of adding to it.
+    Both tables are written from the same micro-batch (``run.out/records`` and
+    ``run.out/quarantine``); the typed table is returned.
     """
     run = StreamRun.new(spark, "stream-regex-parse")
-    good_path = join_path(run.out, "records")
-    bad_path = join_path(run.out, "quarantine")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            for path, rows in (
-                (good_path, tagged.where(~F.col("malformed")).select(*TYPED_COLUMNS, "batch_id")),
-                (bad_path, tagged.where(F.col("malformed")).select("log_entry", "arrival", "batch_id")),
-            ):
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-        finally:
-            tagged.unpersist()
-
-    with state_partitions(spark):
-        query = (
-            regex_parse_query(lines(spark, base)).writeStream.outputMode("append")
-            .option("checkpointLocation", run.checkpoint)
-            .foreachBatch(store)
-            .trigger(**AVAILABLE_NOW)
-            .start()
-        )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    schema = T.StructType(
-        [
-            T.StructField("idx", T.LongType()),
-            T.StructField("hostname", T.StringType()),
-            T.StructField("request_time", T.TimestampType()),
-            T.StructField("method", T.StringType()),
-            T.StructField("url", T.StringType()),
-            T.StructField("responsecode", T.IntegerType()),
-            T.StructField("bytes", T.LongType()),
-            T.StructField("arrival", T.TimestampType()),
-        ]
-    )
-    if not path_exists(spark, good_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(good_path).select(*TYPED_COLUMNS)
+    outputs = {
+        "records": lambda b: b.where(~F.col("malformed")).select(*TYPED_SCHEMA.fieldNames()),
+        "quarantine": lambda b: b.where(F.col("malformed")).select(*QUARANTINE_SCHEMA.fieldNames()),
+    }
+    append_split(regex_parse_query(lines(spark, base)), run, outputs)
+    return split_table(spark, run, "records", TYPED_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------

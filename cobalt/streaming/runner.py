@@ -16,14 +16,14 @@ queries start with one state partition per available core unless told otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cobalt.session import join_path, path_exists, run_dir
 
@@ -136,6 +136,53 @@ def update_to_table(
     _finish(query, trigger, timeout_s)
 
 
+def append_split(
+    stream: DataFrame,
+    run: StreamRun,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    trigger: dict = AVAILABLE_NOW,
+    timeout_s: float | None = None,
+) -> None:
+    """Append each micro-batch to several tables at once, ``run.out/<name>`` for each output.
+
+    Every output is a function of the micro-batch (a filter and a projection, say). The batch is
+    cached while its outputs are written, and each table is written under the batch id, so a
+    replayed batch replaces its own rows instead of adding them again.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        try:
+            for name, select in outputs.items():
+                (
+                    select(cached).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id")
+                    .parquet(join_path(run.out, name))
+                )
+        finally:
+            cached.unpersist()
+
+    query = (
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", run.checkpoint)
+        .foreachBatch(store)
+        .trigger(**trigger)
+        .start()
+    )
+    _finish(query, trigger, timeout_s)
+
+
+def split_table(spark: SparkSession, run: StreamRun, name: str, schema: StructType) -> DataFrame:
+    """One table written by ``append_split``, with the declared columns."""
+    path = join_path(run.out, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(stored).parquet(path).select(*schema.fieldNames())
+
+
 def latest_per_key(spark: SparkSession, run: StreamRun, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The current result of an update-mode run: for each key, its row from the latest batch.
 
@@ -143,12 +190,11 @@ def latest_per_key(spark: SparkSession, run: StreamRun, keys: Sequence[str], sch
     many updates costs no more than one with few.
     """
     updates = join_path(run.out, "updates")
-    schema = StructType(list(schema.fields))
     columns = schema.fieldNames()
     values = [c for c in columns if c not in keys]
     if not path_exists(spark, updates):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema.add("batch_id", LongType())).parquet(updates)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(updates)
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
 

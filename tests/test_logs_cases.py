@@ -238,3 +238,20 @@ def test_bounded_state_dedup_drops_repeats(spark, scratch):
     append_to_files(streams.line_dedup_within_query(file_lines(spark, folder)), run)
     got = sorted((r.value, int(r.timestamp.timestamp())) for r in spark.read.parquet(run.out).collect())
     assert got == [("a", 10), ("a", 11), ("b", 12)]
+
+
+def test_regex_parse_quarantines_malformed_records(spark, base):
+    from cobalt.streaming.runner import split_table
+
+    run = StreamRun.new(spark, "test-regex")
+    from cobalt.streaming.runner import append_split
+
+    outputs = {
+        "records": lambda b: b.where(~F.col("malformed")).select(*streams.TYPED_SCHEMA.fieldNames()),
+        "quarantine": lambda b: b.where(F.col("malformed")).select("log_entry", "arrival"),
+    }
+    append_split(streams.regex_parse_query(streams.lines(spark, base)), run, outputs)
+    good = split_table(spark, run, "records", streams.TYPED_SCHEMA).collect()
+    bad = split_table(spark, run, "quarantine", streams.QUARANTINE_SCHEMA).collect()
+    assert sorted(r.idx for r in good) == [0, 1, 2, 3]
+    assert [r.log_entry for r in bad] == ["4,c"]
