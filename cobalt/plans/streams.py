@@ -29,7 +29,7 @@ from cobalt.operators.logs import (
     window_bounds,
 )
 from cobalt.operators.relational import top_k_per_group
-from cobalt.session import use_utc
+from cobalt.session import join_path, use_utc
 from cobalt.streaming.runner import (
     AVAILABLE_NOW,
     StreamRun,
@@ -157,11 +157,28 @@ def line_dedup_within_query(stream: DataFrame, delay: str = "10 minutes") -> Dat
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["value", "timestamp"])
 
 
+def dedup_lines(stream: DataFrame, stage: StreamRun, final: StreamRun, trigger: dict = AVAILABLE_NOW) -> None:
+    """Exact de-duplication of deliveries in two streaming steps.
+
+    First each micro-batch is de-duplicated on its own, a hash aggregate that collapses copies
+    map-side, so a line delivered extremely often never reaches one task whole; the survivors are
+    appended under ``stage``. Then a stateful de-duplication across batches reads those files as a
+    stream and appends each line once under ``final``; it sees at most one copy of a line per
+    earlier micro-batch, and it also absorbs copies a replayed first step may write again.
+    """
+    spark = stream.sparkSession
+    append_split(stream, stage, {"lines": lambda batch: batch.distinct()}, trigger=trigger)
+    first_pass = spark.readStream.schema(stream.schema).parquet(join_path(stage.out, "lines"))
+    append_to_files(line_dedup_query(first_pass), final, trigger=trigger)
+
+
 def stream_line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct (line, arrival time) once, appended to files and read back."""
     run = StreamRun.new(spark, "stream-line-dedup")
-    append_to_files(line_dedup_query(lines(spark, base)), run)
-    return _read_appended(spark, run, T.StructType([T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampType())]))
+    stage = StreamRun(join_path(run.out, "per-batch"), join_path(run.checkpoint, "per-batch"))
+    final = StreamRun(join_path(run.out, "distinct"), join_path(run.checkpoint, "distinct"))
+    dedup_lines(lines(spark, base), stage, final)
+    return _read_appended(spark, final, T.StructType([T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampType())]))
 
 
 def regex_parse_query(stream: DataFrame) -> DataFrame:
