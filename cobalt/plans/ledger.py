@@ -18,9 +18,9 @@ from cobalt.functions.time import epoch_day_text, epoch_month_text, epoch_range
 from cobalt.operators.merge import keyed_rows, merge_into, range_bucket
 from cobalt.operators.relational import count_by, top_k
 from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
-from cobalt.sources.csv import read_single_csv, schema_listing, write_single_csv
+from cobalt.sources.csv import read_csv_inferred, read_single_csv, schema_listing, write_single_csv
 from cobalt.sources.schemas import ETH_BLOCKS, ETH_TRANSACTIONS
-from cobalt.sources.tables import read_as_stored, read_table
+from cobalt.sources.tables import read_as_stored, read_table, table_path
 
 
 # Reporting periods of the two daily reports (UTC days, both ends included).
@@ -92,17 +92,21 @@ def _blocks_in(blocks: DataFrame, period: tuple[str, str]) -> DataFrame:
 # Schemas, blocks and simple reports
 
 
-def schema(spark: SparkSession, base: str) -> DataFrame:
-    """Column names, positions and types of the blocks and transactions tables as stored."""
+def schema(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """Column names, positions and types of the blocks and transactions tables as read.
+
+    Self-describing files (Parquet) report their stored types; CSV text with a header
+    (``fmt="csv"``, files ``eth_blocks.csv`` and ``eth_transactions.csv``) has its types inferred.
+    """
     use_utc(spark)
-    tables = {name: read_as_stored(spark, base, name) for name in ("eth_blocks", "eth_transactions")}
-    return schema_listing(spark, tables)
+    names = ("eth_blocks", "eth_transactions")
+    if fmt == "csv":
+        return schema_of_csv(spark, {name: table_path(base, name, "csv") for name in names})
+    return schema_listing(spark, {name: read_as_stored(spark, base, name, fmt) for name in names})
 
 
 def schema_of_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The same listing for tables that arrive as CSV text with a header, with inferred types."""
-    from cobalt.sources.csv import read_csv_inferred
-
     return schema_listing(spark, {name: read_csv_inferred(spark, path) for name, path in paths.items()})
 
 

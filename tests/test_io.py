@@ -92,11 +92,9 @@ def test_ledger_schema_from_csv_text(spark, scratch, sf_small):
     """The ledger tables written as CSV text come back with inferred types."""
     from cobalt.sources.tables import read_table
 
-    paths = {}
     for name in ("eth_blocks", "eth_transactions"):
-        out = os.path.join(scratch, name)
+        out = os.path.join(scratch, f"{name}.csv")
         read_table(spark, sf_small, name).drop("difficulty", "value").write.option("header", "true").csv(out)
-        paths[name] = out
-    rows = {(r.table_name, r.column_name): r.data_type for r in ledger.schema_of_csv(spark, paths).collect()}
+    rows = {(r.table_name, r.column_name): r.data_type for r in ledger.schema(spark, scratch, fmt="csv").collect()}
     assert rows[("eth_blocks", "hash")] == "string" and rows[("eth_blocks", "timestamp")] in ("int", "bigint")
     assert rows[("eth_transactions", "gas_price")] in ("int", "bigint")
