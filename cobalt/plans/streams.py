@@ -29,7 +29,7 @@ from cobalt.operators.logs import (
     window_bounds,
 )
 from cobalt.operators.relational import top_k_per_group
-from cobalt.session import join_path, use_utc
+from cobalt.session import join_path, make_dirs, use_utc
 from cobalt.streaming.runner import (
     AVAILABLE_NOW,
     StreamRun,
@@ -167,8 +167,11 @@ def dedup_lines(stream: DataFrame, stage: StreamRun, final: StreamRun, trigger:
     earlier micro-batch, and it also absorbs copies a replayed first step may write again.
     """
     spark = stream.sparkSession
+    staged = join_path(stage.out, "lines")
+    # The second step watches the first step's folder, which must exist before any batch lands.
+    make_dirs(spark, staged)
     append_split(stream, stage, {"lines": lambda batch: batch.distinct()}, trigger=trigger)
-    first_pass = spark.readStream.schema(stream.schema).parquet(join_path(stage.out, "lines"))
+    first_pass = spark.readStream.schema(stream.schema).parquet(staged)
     append_to_files(line_dedup_query(first_pass), final, trigger=trigger)
 
 

@@ -24,7 +24,7 @@ from cobalt.operators.relational import (
     top_k_per_group,
 )
 from cobalt.operators.validate import failed_rules, rule_report
-from cobalt.session import bounded_broadcast, child_names, join_path, run_dir, use_utc
+from cobalt.session import bounded_broadcast, child_names, join_path, path_exists, run_dir, use_utc
 from cobalt.sources.schemas import YELLOW_TRIPS
 from cobalt.sources.tables import read_table
 
@@ -226,6 +226,8 @@ def clean_load(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     trips = _trips(spark, base)
     target = out or run_dir(spark, "trips-clean-load")
     valid_dir = clean_load_to(trips, target)
+    if not path_exists(spark, valid_dir):
+        return spark.createDataFrame([], YELLOW_TRIPS)
     return spark.read.schema(YELLOW_TRIPS).parquet(valid_dir).select(*TRIP_COLUMNS)
 
 

@@ -73,6 +73,13 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents) on the file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
