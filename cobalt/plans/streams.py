@@ -41,6 +41,7 @@ from cobalt.streaming.runner import (
     split_table,
     update_to_table,
 )
+from cobalt.sources.tables import read_table
 from cobalt.streaming.sources import file_lines
 
 # Watermark delay on arrival time.
@@ -294,7 +295,10 @@ def stream_host_successes(spark: SparkSession, base: str, trigger: dict = SUCCES
     """Successful GETs per host, complete output every 10-second micro-batch, read after the last."""
     run = StreamRun.new(spark, "stream-host-successes")
     query = host_successes_query(lines(spark, base))
-    complete_to_table(query, run, trigger=trigger)
+    # The input is finite: once the stream has read every line present at its start, it stops
+    # instead of waiting another trigger interval to find nothing new.
+    present = read_table(spark, base, "log_lines").count()
+    complete_to_table(query, run, trigger=trigger, expected_rows=present)
     return complete_table(spark, run, query.schema)
 
 
