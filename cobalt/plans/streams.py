@@ -29,7 +29,7 @@ from cobalt.operators.logs import (
     window_bounds,
 )
 from cobalt.operators.relational import top_k_per_group
-from cobalt.session import join_path, make_dirs, use_utc
+from cobalt.session import is_dir, join_path, make_dirs, use_utc
 from cobalt.streaming.runner import (
     AVAILABLE_NOW,
     StreamRun,
@@ -41,7 +41,7 @@ from cobalt.streaming.runner import (
     split_table,
     update_to_table,
 )
-from cobalt.sources.tables import read_table
+from cobalt.sources.tables import read_table, table_path
 from cobalt.streaming.sources import file_lines
 
 # Watermark delay on arrival time.
@@ -78,8 +78,15 @@ PARSED_SCHEMA = T.StructType(
 
 
 def lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The ``log_lines`` files arriving in ``folder`` as a stream of ``(value, timestamp)``."""
+    """The ``log_lines`` files arriving in ``folder`` as a stream of ``(value, timestamp)``.
+
+    The table is either files named ``log_lines*.parquet`` in ``folder`` or a folder
+    ``log_lines.parquet`` of part files.
+    """
     use_utc(spark)
+    table_dir = table_path(folder, "log_lines")
+    if is_dir(spark, table_dir):
+        return file_lines(spark, table_dir, "*.parquet", max_files_per_trigger=max_files_per_trigger)
     return file_lines(spark, folder, "log_lines*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 

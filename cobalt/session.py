@@ -73,6 +73,14 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` (and its parents) on the file system that serves it."""
     jvm = spark.sparkContext._jvm

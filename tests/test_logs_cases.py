@@ -255,3 +255,10 @@ def test_regex_parse_quarantines_malformed_records(spark, base):
     bad = split_table(spark, run, "quarantine", streams.QUARANTINE_SCHEMA).collect()
     assert sorted(r.idx for r in good) == [0, 1, 2, 3]
     assert [r.log_entry for r in bad] == ["4,c"]
+
+
+def test_lines_from_a_folder_of_part_files(spark, base, scratch):
+    from cobalt.sources.tables import read_table
+
+    read_table(spark, base, "log_lines").repartition(3).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    assert streams.stream_records(spark, scratch).count() == 5
