@@ -1,7 +1,7 @@
 """Run one analysis from the command line.
 
     python -m cobalt trips.route_tips /data/taxi --output /results/route_tips
-    spark-submit --py-files cobalt.zip -m cobalt graph.pagerank /data/taxi --show 20
+    spark-submit --py-files cobalt.zip cobalt/__main__.py graph.pagerank /data/taxi --show 20
 
 The job is ``<module>.<function>`` from ``cobalt.plans`` (``trips``, ``ledger``, ``graph``,
 ``streams``), called with the session and the input folder. The result is written as Parquet to
