@@ -361,6 +361,34 @@ def stream_window_top_hosts(spark: SparkSession, base: str, k: int = TOP_PER_WIN
     return ranked.select("window_start", "window_end", "rank", "hostname", "total_bytes")
 
 
+def stream_window_top_hosts_watermarked(
+    spark: SparkSession, base: str, k: int = TOP_PER_WINDOW, delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """The ``k`` hosts serving the most bytes in each sliding window, with bounded state.
+
+    A watermark on arrival time lets each window's totals leave the state once the window closes;
+    in append mode every closed window arrives whole in one micro-batch, so ranking inside that
+    batch is final. Lines later than the watermark are dropped, and windows still open when the
+    input ends are not reported.
+    """
+    run = StreamRun.new(spark, "stream-window-top-hosts-watermarked")
+    totals = host_bytes_watermarked_query(lines(spark, base), delay)
+    kept = totals.where(F.col("hostname").isNotNull() & F.col("total_bytes").isNotNull())
+    order = [F.col("total_bytes").desc(), F.col("hostname").asc()]
+    columns = ["window_start", "window_end", "rank", "hostname", "total_bytes"]
+    append_split(kept, run, {"top": lambda batch: top_k_per_group(batch, ["window_start"], order, k).select(*columns)})
+    schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampType()),
+            T.StructField("window_end", T.TimestampType()),
+            T.StructField("rank", T.IntegerType()),
+            T.StructField("hostname", T.StringType()),
+            T.StructField("total_bytes", T.LongType()),
+        ]
+    )
+    return split_table(spark, run, "top", schema)
+
+
 def event_time_counts_query(stream: DataFrame) -> DataFrame:
     """Records per whole minute of the request's own time field (digits only)."""
     parsed = parsed_records(stream).withColumn("_t", request_epoch("time")).where(F.col("_t").isNotNull())

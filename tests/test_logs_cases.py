@@ -262,3 +262,25 @@ def test_lines_from_a_folder_of_part_files(spark, base, scratch):
 
     read_table(spark, base, "log_lines").repartition(3).write.parquet(os.path.join(scratch, "log_lines.parquet"))
     assert streams.stream_records(spark, scratch).count() == 5
+
+
+def test_watermarked_leaderboard_ranks_closed_windows(spark, scratch):
+    """With lines in arrival order, each closed window's ranking equals the exact one."""
+    folder = os.path.join(scratch, "ordered")
+    os.makedirs(folder)
+    now = time.time() - 100
+    batches = [
+        [(10, "0,a,10,GET,/x,200,100 1,b,10,GET,/y,200,50"), (20, "2,c,20,GET,/x,200,70")],
+        [(50, "3,a,50,GET,/x,200,5 4,d,50,GET,/x,200,500")],
+        [(200, "5,a,200,GET,/x,200,1")],
+    ]
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"log_lines_{i}.parquet")
+        write_log_file(path, rows)
+        os.utime(path, (now + i, now + i))
+    got = {(int(r.window_start.timestamp()), r.rank): (r.hostname, r.total_bytes)
+           for r in streams.stream_window_top_hosts_watermarked(spark, folder).collect()}
+    exact = {(int(r.window_start.timestamp()), r.rank): (r.hostname, r.total_bytes)
+             for r in streams.stream_window_top_hosts(spark, folder).collect()}
+    closed = {key: value for key, value in exact.items() if key[0] + 60 <= 200 - 3}
+    assert got == closed and {k[0] for k in got} == {-30, 0, 30}

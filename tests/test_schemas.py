@@ -74,6 +74,7 @@ SCHEMAS = [
     (streams.stream_late_records, "arrival_hour timestamp, record_count bigint, late_count bigint, max_delay_seconds double"),
     (streams.stream_distinct_hosts_approx, "window_start timestamp, window_end timestamp, request_count bigint, approx_hosts bigint"),
     (streams.stream_rate_baseline_anomalies, "hostname string, window_start timestamp, request_count bigint, mean_count double, std_count double"),
+    (streams.stream_window_top_hosts_watermarked, "window_start timestamp, window_end timestamp, rank int, hostname string, total_bytes bigint"),
     (streams.stream_window_top_hosts, "window_start timestamp, window_end timestamp, rank int, hostname string, total_bytes bigint"),
     (streams.stream_host_bytes_watermarked, "window_start timestamp, window_end timestamp, hostname string, total_bytes bigint"),
     (streams.stream_line_dedup, "value string, timestamp timestamp"),
