@@ -36,8 +36,9 @@ DROPOFF = "tpep_dropoff_datetime"
 COSTLY_FARE = 50.0
 SHORT_DISTANCE = 1.0
 
-# Validation rules of the clean load: rule name -> condition a valid row satisfies.
+
 def validation_rules() -> dict[str, Column]:
+    """Rules of the clean load: rule name -> condition a valid row satisfies (NULL fails the rule)."""
     return {
         "fare_not_positive": F.col("fare_amount") > 0,
         "distance_negative": F.col("trip_distance") >= 0,
