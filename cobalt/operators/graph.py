@@ -67,17 +67,26 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def degrees(ids: DataFrame, pair_counts: DataFrame, weight: str = "trip_count") -> DataFrame:
-    """In- and out-degree of every vertex from collapsed edges; vertices without edges get 0 and 0."""
-    out_deg = pair_counts.groupBy(F.col("src").alias("id")).agg(F.sum(weight).alias("out_degree"))
-    in_deg = pair_counts.groupBy(F.col("dst").alias("id")).agg(F.sum(weight).alias("in_degree"))
-    return (
-        ids.join(in_deg, "id", "left")
-        .join(out_deg, "id", "left")
-        .select(
-            "id",
-            F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
-            F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-        )
+    """In- and out-degree of every vertex from collapsed edges; vertices without edges get 0 and 0.
+
+    Each pair contributes its weight to its source's out-degree and its target's in-degree in one
+    pass over the pairs (one aggregation), so the edge input is read once.
+    """
+    ends = pair_counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.lit(0).cast("bigint").alias("i"), F.col(weight).cast("bigint").alias("o")),
+                F.struct(F.col("dst").alias("id"), F.col(weight).cast("bigint").alias("i"), F.lit(0).cast("bigint").alias("o")),
+            )
+        ).alias("e")
+    )
+    per_vertex = ends.groupBy(F.col("e.id").alias("id")).agg(
+        F.sum("e.i").alias("in_degree"), F.sum("e.o").alias("out_degree")
+    )
+    return ids.join(per_vertex, "id", "left").select(
+        "id",
+        F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
+        F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
     )
 
 

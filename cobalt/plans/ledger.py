@@ -201,13 +201,17 @@ def daily_series(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.when(is_fee_row, fee())).cast("double").alias("total_transaction_fee"),
         F.count_if(is_fee_row).alias("_fee_rows"),
     )
-    september = daily.where(F.col("_september")).unpivot(
-        ["formatted_date"], ["block_count", "unique_senders_count_number"], "measure", "value"
+    # One aggregate feeds every measure; keeping September's two measures and October's fee total
+    # from a single unpivot keeps the plan one scan of each table.
+    long = daily.unpivot(
+        ["formatted_date", "_september", "_fee_rows"],
+        ["block_count", "unique_senders_count_number", "total_transaction_fee"],
+        "measure",
+        "value",
     )
-    october = daily.where(~F.col("_september") & (F.col("_fee_rows") > 0)).select(
-        "formatted_date", F.lit("total_transaction_fee").alias("measure"), F.col("total_transaction_fee").alias("value")
-    )
-    return september.unionByName(october)
+    is_fee = F.col("measure") == "total_transaction_fee"
+    keep = F.when(F.col("_september"), ~is_fee).otherwise(is_fee & (F.col("_fee_rows") > 0))
+    return long.where(keep).select("formatted_date", "measure", "value")
 
 
 def daily_senders_approx(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
