@@ -164,6 +164,7 @@ def append_split(
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     trigger: dict = AVAILABLE_NOW,
     timeout_s: float | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Append each micro-batch to several tables at once, ``run.out/<name>`` for each output.
 
@@ -186,13 +187,14 @@ def append_split(
         finally:
             cached.unpersist()
 
-    query = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(store)
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(stream.sparkSession, partitions):
+        query = (
+            stream.writeStream.outputMode("append")
+            .option("checkpointLocation", run.checkpoint)
+            .foreachBatch(store)
+            .trigger(**trigger)
+            .start()
+        )
     _finish(query, trigger, timeout_s)
 
 
