@@ -175,24 +175,34 @@ def pagerank(
         )
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        senders = state.where((F.col("delta") > tol) & (F.col("out_w") > 0))
-        if senders.isEmpty():
-            break
-        shares = senders.select(F.col("id").alias("src"), (F.col("delta") / F.col("out_w")).alias("share"))
+
+    def sending(df: DataFrame) -> DataFrame:
+        return df.where((F.col("delta") > tol) & (F.col("out_w") > 0))
+
+    def one_round(df: DataFrame) -> DataFrame:
+        shares = sending(df).select(F.col("id").alias("src"), (F.col("delta") / F.col("out_w")).alias("share"))
         received = (
             shares.join(links, "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("share") * F.col("w")).alias("received"))
         )
         new_delta = F.coalesce((1.0 - reset) * F.col("received"), F.lit(0.0))
-        state = (
-            state.join(received, "id", "left")
-            .select("id", "out_w", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
-            .checkpoint()
+        return df.join(received, "id", "left").select(
+            "id", "out_w", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
         )
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+
+    # Rounds run in blocks of CHECKPOINT_EVERY with one checkpoint and one "anything to send?"
+    # check per block. A round after the last sending one changes no rank (nothing is received,
+    # so every delta becomes 0 and every rank gains 0.0), so finishing a block past that point
+    # leaves the result unchanged.
+    rounds = 0
+    while not sending(state).isEmpty():
+        if rounds >= max_rounds:
+            raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+        for _ in range(CHECKPOINT_EVERY):
+            state = one_round(state)
+        state = state.checkpoint()
+        rounds += CHECKPOINT_EVERY
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
     scale = totals["n"] / totals["s"] if totals["s"] else 0.0
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
