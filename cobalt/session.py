@@ -21,6 +21,7 @@ _VALUE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "
                 "timestamp": 8, "timestamp_ntz": 8}
 _VARIABLE_VALUE_BYTES = 48
 
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC so day and month boundaries do not depend on the machine."""
     if spark.conf.get("spark.sql.session.timeZone", None) != SESSION_TIME_ZONE:
@@ -60,44 +61,43 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return join_path(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path as a Hadoop path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A rough in-memory width of one row of ``df``, from its column types (16 bytes of overhead)."""
-    return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` (and its parents) on the file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    fs, hadoop_path = _file_system(spark, path)
+    fs.mkdirs(hadoop_path)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough in-memory width of one row of ``df``, from its column types (16 bytes of overhead)."""
+    return 16 + sum(_VALUE_BYTES.get(f.dataType.typeName(), _VARIABLE_VALUE_BYTES) for f in df.schema.fields)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small enough to copy to every executor.
 
