@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,17 @@ from cobalt.operators.logs import parsed_records, sliding, window_bounds
 from cobalt.sources.tables import read_table
 
 
-def test_fare_quantiles_within_one_percent_of_rank(spark, sf_mid):
-    approx = {r.Month: r for r in trips.fare_quantiles_approx(spark, sf_mid).collect()}
-    fares = read_table(spark, sf_mid, "yellow_trips").where(F.col("fare_amount").isNotNull())
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_fare_quantiles_within_one_percent_of_rank(spark, tables):
+    approx = {r.Month: r for r in trips.fare_quantiles_approx(spark, tables).collect()}
+    fares = read_table(spark, tables, "yellow_trips").where(F.col("fare_amount").isNotNull())
     month = F.month("tpep_pickup_datetime")
     ranked = fares.select(month.alias("Month"), "fare_amount").withColumn(
         "pos", F.row_number().over(Window.partitionBy("Month").orderBy("fare_amount"))
@@ -31,10 +41,10 @@ def test_fare_quantiles_within_one_percent_of_rank(spark, sf_mid):
             assert min(abs(p - exact_pos) for p in positions) <= 0.01 * n
 
 
-def test_daily_senders_within_five_percent(spark, sf_mid):
-    approx = {r.formatted_date: r for r in ledger.daily_senders_approx(spark, sf_mid).collect()}
-    tx = read_table(spark, sf_mid, "eth_transactions")
-    blocks = read_table(spark, sf_mid, "eth_blocks")
+def test_daily_senders_within_five_percent(spark, tables):
+    approx = {r.formatted_date: r for r in ledger.daily_senders_approx(spark, tables).collect()}
+    tx = read_table(spark, tables, "eth_transactions")
+    blocks = read_table(spark, tables, "eth_blocks")
     exact = (
         tx.join(blocks, tx.block_hash == blocks.hash)
         .groupBy(epoch_day_text(F.col("timestamp")).alias("d"))
