@@ -6,7 +6,9 @@ Three sink styles match the three output modes:
   writes a micro-batch twice and readers never see a half-written one;
 * update: ``foreachBatch`` stores each micro-batch's changed rows under its batch id (rewriting that
   batch id if the batch is replayed), and the current result is the latest row per key;
-* complete: ``foreachBatch`` replaces the table with the whole result after every micro-batch.
+* complete: ``foreachBatch`` replaces the table with the whole result after every micro-batch;
+* several tables from one append stream (``append_split``): each micro-batch is cached once and
+  written to every table under its batch id.
 
 Every query keeps its progress in a checkpoint folder, so it can be stopped and restarted without
 losing or repeating input. Runs on finite input use the ``availableNow`` trigger and end when the
