@@ -157,3 +157,19 @@ def test_salted_top_k_per_group_matches_direct(spark):
     direct = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5).collect())
     salted = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5, salt_buckets=16).collect())
     assert direct == salted and len([r for r in direct if r[0] == "hot"]) == 5
+
+
+def test_enrichment_multiplies_rows_for_repeated_lookup_keys(spark):
+    from cobalt.operators.enrich import zone_roles
+
+    zones = spark.createDataFrame(
+        [(1, "North", "A", "S"), (1, "South", "A2", "S"), (2, "East", "B", "S")],
+        "LocationID int, Borough string, Zone string, service_zone string",
+    )
+    trips_df = spark.createDataFrame([(1, 1), (1, 2), (2, 9)], "PULocationID int, DOLocationID int")
+    rows = sorted((r.Pickup_Borough, r.Dropoff_Borough) for r in zone_roles(trips_df, zones).collect())
+    assert rows == [
+        ("East", None),
+        ("North", "East"), ("North", "North"), ("North", "South"),
+        ("South", "East"), ("South", "North"), ("South", "South"),
+    ]
