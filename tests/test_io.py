@@ -98,3 +98,13 @@ def test_ledger_schema_from_csv_text(spark, scratch, sf_small):
     rows = {(r.table_name, r.column_name): r.data_type for r in ledger.schema(spark, scratch, fmt="csv").collect()}
     assert rows[("eth_blocks", "hash")] == "string" and rows[("eth_blocks", "timestamp")] in ("int", "bigint")
     assert rows[("eth_transactions", "gas_price")] in ("int", "bigint")
+
+
+def test_object_store_settings_reach_the_session(spark):
+    from cobalt.sources.object_store import apply_to_session
+
+    # Endpoint is made up for the test; nothing connects to it.
+    apply_to_session(spark, s3a_options("http://store.invalid:9000", tls=False))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert conf.get("fs.s3a.endpoint") == "http://store.invalid:9000"
+    assert conf.get("fs.s3a.connection.ssl.enabled") == "false"
