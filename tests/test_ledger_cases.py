@@ -140,3 +140,14 @@ def test_range_partitioned_merge_rewrites_only_touched_ranges(spark, base, scrat
     assert before == after
     parts = sorted(n for n in os.listdir(path) if n.startswith(PARTITION_COLUMN))
     assert parts == [f"{PARTITION_COLUMN}=0", f"{PARTITION_COLUMN}=1"]
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, base, scratch):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in ledger.daily_fees(spark, base, out=scratch + "/tz").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    # Block b2 is at 2015-10-01 00:00:00 UTC, which is still 30 September in New York.
+    assert got == [("2015-10-01", 2e19, 1)]
