@@ -148,10 +148,18 @@ def daily_activity_frame(spark: SparkSession, base: str, period: tuple[str, str]
     )
 
 
-def daily_fees_frame(spark: SparkSession, base: str, period: tuple[str, str] = FEE_PERIOD) -> DataFrame:
-    """Per UTC day of the period: exact fee total and count of first-in-block transactions."""
+def daily_fees_frame(
+    spark: SparkSession, base: str, period: tuple[str, str] = FEE_PERIOD, first_only: bool = True
+) -> DataFrame:
+    """Per UTC day of the period: exact fee total and count of the transactions it covers.
+
+    By default only the first transaction of each block (index 0) counts; ``first_only=False``
+    covers every transaction with valid gas figures.
+    """
     blocks = _blocks_in(_blocks(spark, base), period)
-    tx = _transactions(spark, base).where((F.col("transaction_index") == 0) & valid_gas())
+    tx = _transactions(spark, base).where(valid_gas())
+    if first_only:
+        tx = tx.where(F.col("transaction_index") == 0)
     pairs = pair_with_blocks(tx.select("block_hash", "gas", "gas_price"), blocks, ["timestamp"])
     return pairs.groupBy(epoch_day_text(F.col("timestamp")).alias("formatted_date")).agg(
         F.sum(fee()).cast("double").alias("total_transaction_fee"),

@@ -151,3 +151,8 @@ def test_days_are_utc_whatever_the_session_zone(spark, base, scratch):
         spark.conf.set("spark.sql.session.timeZone", old)
     # Block b2 is at 2015-10-01 00:00:00 UTC, which is still 30 September in New York.
     assert got == [("2015-10-01", 2e19, 1)]
+
+
+def test_fees_of_every_transaction(spark, base):
+    got = [tuple(r) for r in ledger.daily_fees_frame(spark, base, first_only=False).collect()]
+    assert got == [("2015-10-01", 2e19 + 10, 2)]
