@@ -91,3 +91,9 @@ def test_distance_maps_and_lookup(spark, base):
     assert got[6] == ({5: 1}, None)
     assert got[4] == ({1: 3, 5: 4}, 3)
     assert got[5] == ({5: 0}, None)
+
+
+def test_search_round_limit_raises(spark, base):
+    ids, pairs = graph._clean_pairs(spark, base)
+    with pytest.raises(RuntimeError):
+        G.hops_to_landmarks(ids, pairs, [1], max_rounds=1)
