@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from cobalt.plans import ledger
 from tables import write_table
 
+# Blocks and transactions made up for the test.
 # hash, miner, size, epoch second (1443657600 is 2015-10-01 00:00:00 UTC)
 BLOCKS = [("b1", "m1", 500, 1443657599), ("b2", "m2", 700, 1443657600), ("b3", "m1", 200, 1443657601), ("b4", "m3", 100, 1443657602)]
 

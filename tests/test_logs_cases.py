@@ -16,6 +16,7 @@ from cobalt.streaming.runner import AVAILABLE_NOW, StreamRun, append_to_files, c
 from cobalt.streaming.sources import file_lines
 from tables import write_log_file
 
+# Log lines made up for the test; the last record is deliberately short.
 LINES = [
     (10, "0,a,1,GET,/x.gif,200,100 1,b,2,GET,/gifts.html,200,50"),
     (40, "2,a,3,GET,/X.GIF,200,7"),
@@ -75,6 +76,7 @@ def test_lenient_32_bit_numbers(spark):
 
 
 def test_typed_records_set_malformed_aside(spark):
+    # Records made up for the test; all but the first two are deliberately malformed.
     entries = [
         "1,h,1719878101,GET,/a,200,10",
         "2,h,1719878101,get,/a,404,-",

@@ -14,6 +14,7 @@ ZONES = [
     {"LocationID": 4, "Borough": "South", "Zone": "D", "service_zone": "Outer Zone"},
 ]
 
+# Trips made up for the test.
 # pickup, pickup zone, drop-off zone, fare, distance, passengers, tip
 TRIPS = [
     ("2023-02-01 00:00:00", 1, 3, 60.0, 0.5, 2.0, 2.01),
