@@ -24,7 +24,7 @@ WINDOW_WORDS = 3
 SYMBOLS = "[^#*$%&|<>]+"
 
 # Ratio and the least spread it is given, so that a group of almost equal texts keeps some room.
-LEAST_SPREAD = {"symbols": 0.02, "repeated_lines": 0.05, "repeated_words": 0.04, "word_length": 0.5}
+LEAST_SPREAD = {"symbols": 0.01, "repeated_lines": 0.05, "repeated_words": 0.04, "word_length": 0.5}
 FENCE_FACTOR = 6.0
 # A group needs this many texts for sketches of its own.
 MIN_GROUP = 200
@@ -87,7 +87,9 @@ def base_failed(m: Column) -> Column:
 
 def _ratios(m: Column) -> dict[str, Column]:
     per = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
-    return {"symbols": per(m.n_symbols, m.word_chars), "repeated_lines": per(m.n_dup_lines, m.n_lines),
+    # One repeated line among a handful says little, so short texts count as ten lines.
+    return {"symbols": per(m.n_symbols, m.word_chars),
+            "repeated_lines": per(m.n_dup_lines, F.greatest(m.n_lines, F.lit(10))),
             "repeated_words": per(m.n_repeat_words, m.n_words), "word_length": per(m.word_chars, m.n_words)}
 
 
