@@ -9,8 +9,8 @@ A passage's first and last lines can share a chunk with lines around it. ``CUTS`
 cut each text several times over, so most such lines fall inside a repeated chunk of another cut. A line
 is only ever removed in favour of an equal one at an earlier place, so one copy of each always stays.
 
-Only passages count: chunks of at least two lines, or of one line with ``MIN_WORDS`` words. Short single
-lines stay, however often they occur.
+Only passages count: chunks of at least two lines, or of one line with ``MIN_CHARS`` characters (about fifty
+words). Short single lines stay, however often they occur.
 
 Defined results: a NULL text stays NULL and an empty one empty; a text made of repeated chunks only becomes
 empty and its row stays; rows equal in id and text are one document and are treated alike; a NULL id
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.llm.tables import col, read_corpus, stored
-from cobalt.llm.words import words
+from cobalt.session import bounded_broadcast
 
 # One line in this many ends a chunk.
 DIVISOR = 2
@@ -32,7 +32,7 @@ CUTS = 3
 # Lines over which the boundary hash rolls.
 ROLLING_LINES = 2
 MIN_LINES = 2
-MIN_WORDS = 50
+MIN_CHARS = 250
 _MARK = "\0"
 
 
@@ -61,7 +61,7 @@ def _chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     chunks = pieces.select("doc", "text_hash", F.substring("piece", F.lit(1), at - 1).cast("int").alias("line"),
                            F.substring("piece", at + 1, F.length("piece")).alias("chunk"))
     chunks = chunks.withColumn("n_lines", F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"), F.lit(""))) + 1)
-    passage = (F.col("n_lines") >= MIN_LINES) | (F.size(words(F.col("chunk"))) >= MIN_WORDS)
+    passage = (F.col("n_lines") >= MIN_LINES) | (F.length("chunk") >= MIN_CHARS)
     return chunks.where(passage & (F.length("chunk") >= F.col("n_lines"))).withColumn("hash", F.xxhash64("chunk"))
 
 
@@ -75,7 +75,10 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Several cuts may yield one span, so a repeat is a second place rather than a second row.
     repeats = _chunks(docs, doc_id, text).groupBy("hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    found = stored(_chunks(docs, doc_id, text).join(repeats, "hash").withColumn("is_first", F.col("first").eqNullSafe(place))
+    repeats = stored(repeats, "repeated-hashes")
+    # Where the repeated hashes are few enough to copy, other chunks go before any text moves.
+    again = _chunks(docs, doc_id, text).join(bounded_broadcast(repeats.select("hash")), "hash", "left_semi")
+    found = stored(again.join(repeats, "hash").withColumn("is_first", F.col("first").eqNullSafe(place))
                    .drop("first"), "repeated-chunks")
     first = found.where("is_first").groupBy("hash").agg(F.any_value("chunk").alias("kept_chunk"))
     later = found.where("not is_first").join(first, "hash").where(F.col("chunk") == F.col("kept_chunk"))
