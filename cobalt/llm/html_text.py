@@ -35,11 +35,11 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "strike strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("nav header footer aside form button menu dialog head".split())
-_FURNITURE# Furniture that stands around an article rather than in it.
-_AROUND = re.compile(r"\b(?:nav\w*|menu|header|footer|comments?|related|breadcrumbs?)\b", re.I)
-_NAMES = re.compile(
+_FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|modal|nav\w*|newsletter|"
     r"notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Furniture that stands around an article rather than in it.
+_AROUND = re.compile(r"\b(?:nav\w*|menu|header|footer|comments?|related|breadcrumbs?)\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WHITE_SPACE = re.compile(r"\s+")
 
