@@ -10,15 +10,13 @@ lost executor costs at most the rounds since the last checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobalt.session import bounded_broadcast, shared_dir
 
-# An iterative algorithm that has not finished after this many rounds raises instead of returning a
-# partial answer.
-MAX_ROUNDS = 10_000
 
 # Rounds between lineage cuts in the iterative algorithms.
 CHECKPOINT_EVERY = 4
@@ -94,7 +92,7 @@ def hops_to_landmarks(
     ids: DataFrame,
     pairs: DataFrame,
     landmarks: Sequence[int],
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Fewest edges on a directed path from each vertex to each landmark: ``(id, landmark, distance)``.
 
@@ -109,7 +107,9 @@ def hops_to_landmarks(
     links = pairs.select("src", "dst").distinct().checkpoint()
     visited = start.checkpoint()
     frontier = visited
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
+        if max_rounds is not None and k > max_rounds:
+            raise RuntimeError(f"search did not finish within {max_rounds} rounds")
         step = (
             frontier.join(links, frontier["id"] == links["dst"])
             .select(F.col("src").alias("id"), "landmark")
@@ -124,7 +124,6 @@ def hops_to_landmarks(
         if k % CHECKPOINT_EVERY == 0:
             visited = visited.checkpoint()
         frontier = step
-    raise RuntimeError(f"search did not finish within {max_rounds} rounds")
 
 
 def distance_maps(ids: DataFrame, hops: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ def pagerank(
     reset: float = 0.17,
     tol: float = 0.01,
     weight: str = "trip_count",
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Delta PageRank to a tolerance: ``(id, pagerank)``, ranks scaled to sum to the vertex count.
 
@@ -197,7 +196,7 @@ def pagerank(
     # leaves the result unchanged.
     rounds = 0
     while not sending(state).isEmpty():
-        if rounds >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
         for _ in range(CHECKPOINT_EVERY):
             state = one_round(state)

@@ -85,6 +85,16 @@ def request_epoch(col: str = "time") -> Column:
     return F.when(t <= MAX_EPOCH_SECOND, t)
 
 
+def request_seconds(col: str = "time") -> Column:
+    """The request's own time field as whole seconds when it is only digits, however many.
+
+    Values beyond 30 digits count as 10^30: all of them lie far after any arrival.
+    """
+    digits = F.regexp_replace(F.col(col), "^0+(?=[0-9])", "")
+    value = F.when(F.length(digits) <= 30, digits.try_cast("decimal(31,0)")).otherwise(F.lit(str(10**30)).cast("decimal(31,0)"))
+    return F.when(F.col(col).rlike(r"^[0-9]+\z"), value)
+
+
 def typed_records(recs: DataFrame) -> DataFrame:
     """Split records into well-formed typed rows and malformed ones, in a ``malformed`` flag.
 

@@ -2,9 +2,9 @@
 
 Each row's partition is computed from the row itself: by default a hash bucket of the key, or any
 expression that never changes for a given key, such as a range of block heights. A merge rewrites
-only the partitions the incoming rows touch: existing rows of those partitions whose key is not
-incoming are kept, incoming rows are added, and the partitions are replaced with a dynamic partition
-overwrite. Merging the same rows again leaves the table unchanged.
+only the partitions that incoming rows go to or in which their keys already stand: existing rows of those
+partitions whose key is not incoming are kept, incoming rows are added, and the partitions are replaced with
+a dynamic partition overwrite. Merging the same rows again leaves the table unchanged.
 
 A partition expression that follows arrival order (a height or date range) means a new export
 touches only its recent partitions; a hash bucket spreads every export over all of them.
@@ -12,14 +12,15 @@ touches only its recent partitions; a hash bucket spreads every export over all
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cobalt.session import shared_dir
+from cobalt.session import path_exists, shared_dir
 
 PARTITION_COLUMN = "merge_partition"
+# Existing rows that are checked for having been partitioned by the same rule.
+_RULE_SAMPLE = 1000
 
 
 def hash_bucket(key: str, buckets: int = 64) -> Column:
@@ -34,15 +35,12 @@ def range_bucket(column: str, width: int) -> Column:
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The rows of a keyed table with its partition column, or None when no table exists at ``path``."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.LongType())]))
-        df = reader.parquet(path)
-        df.schema  # resolves the files now, so a missing table is reported here
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
-    return df
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.LongType())]))
+    return reader.parquet(path)
 
 
 def merge_into(
@@ -72,19 +70,28 @@ def merge_into(
     unique = incoming.distinct() if rows_are_copies else incoming.dropDuplicates([key])
     rows = unique.withColumn(PARTITION_COLUMN, part.cast("bigint"))
     current = read_keyed_table(spark, path, T.StructType(incoming.schema.fields))
+    mode = "dynamic"
     if current is None:
         merged = rows
     else:
-        touched = rows.select(PARTITION_COLUMN).distinct()
-        kept = (
-            current.join(touched, PARTITION_COLUMN, "left_semi")
-            .join(rows.select(key), key, "left_anti")
-        )
+        if not current.limit(_RULE_SAMPLE).where(~part.cast("bigint").eqNullSafe(F.col(PARTITION_COLUMN))).isEmpty():
+            raise ValueError(f"{path} is partitioned by another rule; merge with the one it was written with")
+        rows = rows.checkpoint(eager=True)
+        keys = rows.select(key)
+        # A key may stand in another partition than its new row goes to.
+        held = current.join(keys, key, "left_semi").select(PARTITION_COLUMN)
+        touched = held.union(rows.select(PARTITION_COLUMN)).distinct().checkpoint(eager=True)
+        kept = current.join(touched, PARTITION_COLUMN, "left_semi").join(keys, key, "left_anti")
         merged = kept.unionByName(rows).checkpoint(eager=True)
+        # A dynamic overwrite leaves a partition without new rows as it was. Where moved keys emptied one, the
+        # whole table is written anew.
+        if not touched.join(merged, PARTITION_COLUMN, "left_anti").isEmpty():
+            merged = current.join(keys, key, "left_anti").unionByName(rows).checkpoint(eager=True)
+            mode = "static"
     (
         merged.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )

@@ -7,8 +7,6 @@ clean graph (degrees, hops, PageRank) keep only edges whose two ends are vertex
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from cobalt.functions.text import join_present
 from cobalt.operators import graph as G
 from cobalt.operators.relational import top_k
 from cobalt.session import bounded_broadcast, use_utc
-from cobalt.sources.schemas import GREEN_TRIPS, ZONE_VERTICES
-from cobalt.sources.tables import read_declared, read_table, table_path
+from cobalt.sources.schemas import ZONE_VERTICES
+from cobalt.sources.tables import find_table, read_declared, read_table
 
 # PageRank reset probability and tolerance.
 RESET_PROBABILITY = 0.17
@@ -46,7 +44,7 @@ def read_vertices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def vertices(spark: SparkSession, base: str) -> DataFrame:
     """The vertex table: one row per lookup row, the repeated id included."""
     use_utc(spark)
-    return read_vertices(spark, table_path(base, "taxi_zones"))
+    return read_vertices(spark, *find_table(spark, base, "taxi_zones"))
 
 
 def _trips(spark: SparkSession, base: str) -> DataFrame:
@@ -60,10 +58,8 @@ def edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_count(spark: SparkSession, base: str) -> DataFrame:
-    """Number of trips feeding the graph, read from every trip file matched by a path pattern."""
-    pattern = os.path.join(base, "green_trips*.parquet")
-    trips = read_declared(spark, pattern, GREEN_TRIPS)
-    return trips.agg(F.count(F.lit(1)).alias("edge_count"))
+    """Number of trips feeding the graph, from all files that hold trips."""
+    return _trips(spark, base).agg(F.count(F.lit(1)).alias("edge_count"))
 
 
 def _clean_pairs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

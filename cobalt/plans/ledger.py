@@ -20,7 +20,7 @@ from cobalt.operators.relational import count_by, top_k
 from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
 from cobalt.sources.csv import read_csv_inferred, read_single_csv, schema_listing, write_single_csv
 from cobalt.sources.schemas import ETH_BLOCKS, ETH_TRANSACTIONS
-from cobalt.sources.tables import read_as_stored, read_table, table_path
+from cobalt.sources.tables import find_table, read_table
 
 
 # Reporting periods of the two daily reports (UTC days, both ends included).
@@ -92,22 +92,17 @@ def _blocks_in(blocks: DataFrame, period: tuple[str, str]) -> DataFrame:
 # Schemas, blocks and simple reports
 
 
-def schema(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+def schema(spark: SparkSession, base: str) -> DataFrame:
     """Column names, positions and types of the blocks and transactions tables as read.
 
-    Self-describing files (Parquet) report their stored types; CSV text with a header
-    (``fmt="csv"``, files ``eth_blocks.csv`` and ``eth_transactions.csv``) has its types inferred.
+    Self-describing files (Parquet) report their stored types; where the tables arrive as CSV text with a
+    header, types are inferred.
     """
     use_utc(spark)
     names = ("eth_blocks", "eth_transactions")
-    if fmt == "csv":
-        return schema_of_csv(spark, {name: table_path(base, name, "csv") for name in names})
-    return schema_listing(spark, {name: read_as_stored(spark, base, name, fmt) for name in names})
-
-
-def schema_of_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The same listing for tables that arrive as CSV text with a header, with inferred types."""
-    return schema_listing(spark, {name: read_csv_inferred(spark, path) for name, path in paths.items()})
+    found = {name: find_table(spark, base, name) for name in names}
+    return schema_listing(spark, {name: read_csv_inferred(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+                                  for name, (path, fmt) in found.items()})
 
 
 def top_miners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -267,7 +262,7 @@ def monthly_compare(spark: SparkSession, base: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct transactions whose block hash matches no exported block."""
     tx = _transactions(spark, base).select("hash", "block_hash", "block_number", "block_timestamp")
-    known = _blocks(spark, base).select(F.col("hash").alias("block_hash")).distinct()
+    known = _blocks(spark, base).select(F.col("hash").alias("block_hash"))
     orphans = tx.join(bounded_broadcast(known), "block_hash", "left_anti")
     # Rows sharing a transaction hash are copies, so a whole-row distinct keeps one per hash.
     return orphans.select("hash", "block_hash", "block_number", "block_timestamp").distinct()

@@ -24,6 +24,7 @@ from cobalt.operators.logs import (
     parsed_records,
     records,
     request_epoch,
+    request_seconds,
     sliding,
     typed_records,
     window_bounds,
@@ -41,7 +42,7 @@ from cobalt.streaming.runner import (
     split_table,
     update_to_table,
 )
-from cobalt.sources.tables import read_table, table_path
+from cobalt.sources.tables import table_path
 from cobalt.streaming.sources import file_lines
 
 # Watermark delay on arrival time.
@@ -302,10 +303,7 @@ def stream_host_successes(spark: SparkSession, base: str, trigger: dict = SUCCES
     """Successful GETs per host, complete output every 10-second micro-batch, read after the last."""
     run = StreamRun.new(spark, "stream-host-successes")
     query = host_successes_query(lines(spark, base))
-    # The input is finite: once the stream has read every line present at its start, it stops
-    # instead of waiting another trigger interval to find nothing new.
-    present = read_table(spark, base, "log_lines").count()
-    complete_to_table(query, run, trigger=trigger, expected_rows=present)
+    complete_to_table(query, run, trigger=trigger)
     return complete_table(spark, run, query.schema)
 
 
@@ -404,10 +402,11 @@ def stream_event_time_counts(spark: SparkSession, base: str) -> DataFrame:
 def late_records_query(stream: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per arrival hour: records, records delayed beyond ``late_after`` seconds, and the largest delay.
 
-    The delay is computed in exact microseconds (arrival minus request time) before it is compared.
+    The delay is computed in exact microseconds (arrival minus request time) before it is compared. Every
+    time made of digits counts, also one too far away for a timestamp.
     """
-    parsed = parsed_records(stream).withColumn("_t", request_epoch("time")).where(F.col("_t").isNotNull())
-    delay_us = F.unix_micros(F.col("timestamp")).cast("decimal(38,0)") - F.col("_t").cast("decimal(38,0)") * 1_000_000
+    parsed = parsed_records(stream).withColumn("_t", request_seconds("time")).where(F.col("_t").isNotNull())
+    delay_us = F.unix_micros(F.col("timestamp")).cast("decimal(38,0)") - F.col("_t") * 1_000_000
     hourly = parsed.withColumn("_delay_us", delay_us).groupBy(F.date_trunc("hour", F.col("timestamp")).alias("arrival_hour"))
     return hourly.agg(
         F.count(F.lit(1)).alias("record_count"),

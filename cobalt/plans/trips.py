@@ -186,7 +186,7 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
     return rule_report(_trips(spark, base), validation_rules())
 
 
-def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
+def clean_load_to(trips: DataFrame, out: str, rebalance: bool = True) -> str:
     """Validate trips and write them in one pass under ``out``, replacing an earlier run's output.
 
     ``out`` must be new or hold only an earlier output of this load; any other content makes the
@@ -194,8 +194,8 @@ def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
 
     Valid rows go to ``out/load_status=valid``, partitioned by ``pickup_year`` and ``pickup_month``;
     rows breaking a rule go to ``out/load_status=quarantine`` with the rule names in ``failed_rules``.
-    One scan of the input feeds both folders. With ``rebalance`` the rows are shuffled by the
-    partition columns first (AQE splits hot months), trading a full shuffle for fewer, larger files.
+    One scan of the input feeds both folders. Rows are shuffled by the partition columns first (AQE splits
+    hot months), so few tasks write each month; without ``rebalance`` every task writes its own files.
     Returns the folder of valid rows.
     """
     checked = trips.withColumn("failed_rules", failed_rules(validation_rules())).withColumns(
@@ -213,6 +213,8 @@ def clean_load_to(trips: DataFrame, out: str, rebalance: bool = False) -> str:
         raise FileExistsError(f"{out} holds files this load did not write ({foreign[:3]}); refusing to replace them")
     (
         checked.write.mode("overwrite")
+        # All of an earlier output goes, whatever the session's overwrite mode.
+        .option("partitionOverwriteMode", "static")
         .partitionBy("load_status", "pickup_year", "pickup_month")
         .parquet(out)
     )
@@ -306,7 +308,8 @@ def zone_pair_counts(spark: SparkSession, base: str) -> DataFrame:
     trips = _trips(spark, base)
     return trips.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        sum_exact("fare_amount").cast("double").alias("total_fare"),
-        sum_exact("tip_amount").cast("double").alias("total_tip"),
+        # Amounts are not rounded to the cent before they are added.
+        F.sum(F.col("fare_amount").cast("decimal(28,10)")).cast("double").alias("total_fare"),
+        F.sum(F.col("tip_amount").cast("decimal(28,10)")).cast("double").alias("total_tip"),
         F.avg("trip_distance").alias("avg_distance"),
     )

@@ -140,8 +140,8 @@ ORDER BY trip_count DESC, PULocationID LIMIT 10
 
 ZONE_PAIR_COUNTS = """
 SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trip_count,
-       CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_fare,
-       CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_tip,
+       CAST(sum(CAST(fare_amount AS DECIMAL(28,10))) AS DOUBLE) AS total_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(28,10))) AS DOUBLE) AS total_tip,
        avg(trip_distance) AS avg_distance
 FROM yellow_trips GROUP BY 1, 2
 """

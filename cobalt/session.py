@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path pattern."""
+    fs, hadoop_path = _file_system(spark, pattern)
+    return bool(fs.globStatus(hadoop_path))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     fs, hadoop_path = _file_system(spark, path)
@@ -102,10 +108,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int
     """Mark ``df`` for broadcast only after checking that it is small enough to copy to every executor.
 
     The bound is ``max_rows`` rows, or by default as many rows as fit ``max_bytes`` at the estimated
-    row width. The check reads at most one row more than the bound, so it stays cheap on a large
-    input. Beyond the bound the DataFrame is returned unmarked and the planner shuffles both sides on
+    row width; texts count with their real length. The check reads at most one row more than the bound, so
+    it stays cheap on a large input. Beyond the bound the DataFrame is returned unmarked and the planner shuffles both sides on
     the join keys.
     """
     limit = max_rows if max_rows is not None else max(1, max_bytes // estimated_row_bytes(df))
-    size = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if size <= limit else df
+    texts = [F.coalesce(F.octet_length(df[f.name]), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
+    size = df.select(sum(texts, F.lit(0)).cast("bigint").alias("b")).limit(limit + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("b"), F.lit(0)).alias("b")).first()
+    return F.broadcast(df) if size["n"] <= limit and size["b"] <= max_bytes else df

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cobalt.session import any_match
 from cobalt.sources.schemas import SCHEMAS
 
 
@@ -35,16 +36,20 @@ def read_declared(
     return reader.format(fmt).load(path)
 
 
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the six raw inputs from ``base`` with its declared schema."""
-    return read_declared(spark, table_path(base, name, fmt), SCHEMAS[name], fmt)
+def find_table(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    """Where table ``name`` lies under ``base``, and its format.
 
-
-def read_table_glob(spark: SparkSession, pattern: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read every file matched by a path pattern (such as ``.../green_trips*.parquet``) as table ``name``."""
-    return read_declared(spark, pattern, SCHEMAS[name], fmt)
+    The place is a path pattern: it matches one file or folder ``name.parquet``, or several such as
+    ``name_2023-01.parquet``. CSV files or folders are taken where no Parquet ones match.
+    """
+    for fmt in ("parquet", "csv"):
+        pattern = table_path(base, f"{name}*", fmt)
+        if any_match(spark, pattern):
+            return pattern, fmt
+    return table_path(base, name), "parquet"
 
 
-def read_as_stored(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` with the schema found in its files (self-describing formats)."""
-    return spark.read.format(fmt).load(table_path(base, name, fmt))
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one of the six raw inputs from ``base`` with its declared schema, from all files that hold it."""
+    pattern, fmt = find_table(spark, base, name)
+    return read_declared(spark, pattern, SCHEMAS[name], fmt)

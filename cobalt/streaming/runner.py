@@ -52,11 +52,11 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
 
     A stateful query fixes its partition count when it first starts and keeps it for the life of
     its checkpoint; the query copies the session's settings at start, so the caller's setting is
-    restored right after. The default is one partition per core available to the application.
+    restored right after. The default is the session's own setting.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     old = spark.conf.get(key)
+    n = partitions or int(old)
     spark.conf.set(key, str(n))
     try:
         yield n
@@ -64,20 +64,17 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
         spark.conf.set(key, old)
 
 
-def _finish(query: StreamingQuery, trigger: dict, timeout_s: float | None, expected_rows: int | None = None) -> None:
+def _finish(query: StreamingQuery, trigger: dict, timeout_s: float | None) -> None:
     """Wait for a finite run to drain its input, then stop the query.
 
-    ``availableNow`` runs end by themselves. A live trigger is stopped once the query has read
-    ``expected_rows`` input rows (the size of the input when it started) and its trigger is idle;
-    without that figure, ``processAllAvailable`` waits until a trigger finds no new data.
+    ``availableNow`` runs end by themselves. Under a live trigger the query is stopped once a trigger
+    finds no new data, so everything present was read, whatever number of files and batches it took.
     """
     if trigger.get("availableNow") or trigger.get("once"):
         done = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
         if done is False:
             query.stop()
             raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
-    elif expected_rows is not None:
-        _stop_when_read(query, expected_rows, timeout_s)
     else:
         query.processAllAvailable()
         query.stop()
@@ -86,20 +83,6 @@ def _finish(query: StreamingQuery, trigger: dict, timeout_s: float | None, expec
         raise error
 
 
-def _stop_when_read(query: StreamingQuery, expected_rows: int, timeout_s: float | None, poll_s: float = 0.1) -> None:
-    waited = 0.0
-    while query.isActive:
-        read = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-        if read >= expected_rows and not query.status.get("isTriggerActive"):
-            break
-        if timeout_s is not None and waited >= timeout_s:
-            query.stop()
-            raise TimeoutError(f"stream {query.name or query.id} read {read} of {expected_rows} rows in {timeout_s} s")
-        time.sleep(poll_s)
-        waited += poll_s
-    query.stop()
-
-
 def run_for(query: StreamingQuery, seconds: float) -> None:
     """Let a live query run for a bounded time, then stop it."""
     query.awaitTermination(seconds)
@@ -231,7 +214,6 @@ def complete_to_table(
     trigger: dict = AVAILABLE_NOW,
     timeout_s: float | None = None,
     partitions: int | None = None,
-    expected_rows: int | None = None,
 ) -> None:
     """Replace the table at ``run.out`` with the whole result after every micro-batch (complete mode)."""
     current = join_path(run.out, "current")
@@ -247,7 +229,7 @@ def complete_to_table(
             .trigger(**trigger)
             .start()
         )
-    _finish(query, trigger, timeout_s, expected_rows)
+    _finish(query, trigger, timeout_s)
 
 
 def complete_table(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:

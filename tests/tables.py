@@ -17,9 +17,9 @@ def utc(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def write_table(spark, folder: str, name: str, rows: list[dict]) -> None:
-    """Write ``rows`` (dicts; missing columns are NULL) as ``folder/name.parquet`` with the table's schema."""
-    schema = SCHEMAS[name]
+def write_table(spark, folder: str, name: str, rows: list[dict], table: str | None = None) -> None:
+    """Write ``rows`` (dicts; missing columns are NULL) as ``folder/name.parquet`` with the schema of ``table``."""
+    schema = SCHEMAS[table or name]
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     spark.createDataFrame(full, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 

@@ -95,7 +95,7 @@ def test_ledger_schema_from_csv_text(spark, scratch, sf_small):
     for name in ("eth_blocks", "eth_transactions"):
         out = os.path.join(scratch, f"{name}.csv")
         read_table(spark, sf_small, name).drop("difficulty", "value").write.option("header", "true").csv(out)
-    rows = {(r.table_name, r.column_name): r.data_type for r in ledger.schema(spark, scratch, fmt="csv").collect()}
+    rows = {(r.table_name, r.column_name): r.data_type for r in ledger.schema(spark, scratch).collect()}
     assert rows[("eth_blocks", "hash")] == "string" and rows[("eth_blocks", "timestamp")] in ("int", "bigint")
     assert rows[("eth_transactions", "gas_price")] in ("int", "bigint")
 

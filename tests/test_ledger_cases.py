@@ -120,9 +120,24 @@ def test_merge_replaces_known_keys(spark, base, scratch):
     path = scratch + "/blocks2"
     blocks = read_table(spark, base, "eth_blocks")
     merge_into(spark, blocks, path, "hash", hash_bucket("hash", 4))
-    merge_into(spark, blocks.where("hash = 'b3'").withColumn("size", F.lit(999).cast("bigint")), path, "hash", range_bucket("number", 2))
-    sizes = {r.hash: r.size for r in keyed_rows(spark, path, ETH_BLOCKS).collect()}
-    assert sizes == {"b1": 500, "b2": 700, "b3": 999, "b4": 100}
+    changed = blocks.where("hash = 'b3'").withColumn("size", F.lit(999).cast("bigint"))
+    merge_into(spark, changed, path, "hash", hash_bucket("hash", 4))
+    sizes = sorted((r.hash, r.size) for r in keyed_rows(spark, path, ETH_BLOCKS).collect())
+    assert sizes == [("b1", 500), ("b2", 700), ("b3", 999), ("b4", 100)]
+    with pytest.raises(ValueError, match="another rule"):
+        merge_into(spark, changed, path, "hash", range_bucket("number", 2))
+
+
+def test_merge_moves_a_key_to_another_partition(spark, scratch):
+    from cobalt.operators.merge import keyed_rows, merge_into, range_bucket
+
+    path, rule = scratch + "/moved", range_bucket("number", 10_000)
+    table = lambda *rows: spark.createDataFrame(list(rows), "hash string, number bigint")
+    merge_into(spark, table(("t1", 9_999), ("t2", 30_000)), path, "hash", rule)
+    merge_into(spark, table(("t1", 10_001)), path, "hash", rule)  # leaves its old partition empty
+    merge_into(spark, table(("t3", 10_002), ("t2", 10_003)), path, "hash", rule)
+    got = sorted(tuple(r) for r in keyed_rows(spark, path, table(("t", 1)).schema).collect())
+    assert got == [("t1", 10_001), ("t2", 10_003), ("t3", 10_002)]
 
 
 def test_range_partitioned_merge_rewrites_only_touched_ranges(spark, base, scratch):
