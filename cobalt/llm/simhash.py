@@ -86,7 +86,9 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     if not 0 <= max_bits < GROUPS:
         raise ValueError(f"max_bits must be from 0 to {GROUPS - 1}")
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
-    cells = distinct.select("fp", F.explode(_cells(max_bits)).alias("cell"))
+    # Each fingerprint yields many cells, so even a small table is dealt out first.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = distinct.repartition(tasks, "fp").select("fp", F.explode(_cells(max_bits)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
     members = stored(cells.join(shared, "cell"), "simhash-cells")
     first = stored(members.select("fp", F.explode(F.array("low", "high")).alias("pivot")).where("fp <> pivot")
