@@ -68,16 +68,19 @@ def _chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Chunks to remove: doc, text_hash, line, n_lines.
 
-    Hashes alone find the repeats, counted where the rows are before anything moves. Only chunks with a
-    repeated hash are then carried with their text, to be compared byte by byte with the first one.
+    Hashes alone find the repeats. Only chunks with a repeated hash are then carried with their text, to be
+    compared byte by byte with the first one.
     """
     place = F.struct("doc", "text_hash", "line")
+    hashes = stored(_chunks(docs, doc_id, text).select("doc", "text_hash", "line", "hash"), "chunk-hashes")
     # Several cuts may yield one span, so a repeat is a second place rather than a second row.
-    repeats = _chunks(docs, doc_id, text).groupBy("hash").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    repeats = stored(repeats, "repeated-hashes")
-    # Where the repeated hashes are few enough to copy, other chunks go before any text moves.
-    again = _chunks(docs, doc_id, text).join(bounded_broadcast(repeats.select("hash")), "hash", "left_semi")
+    repeats = stored(hashes.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("first < last").drop("last"), "repeated-hashes")
+    # Only texts that hold such a chunk are cut again.
+    held = hashes.join(repeats, "hash", "left_semi").select(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash")).distinct()
+    held = bounded_broadcast(stored(held, "texts-with-repeats"))
+    suspects = docs.join(held, col(doc_id).eqNullSafe(F.col("__doc")) & (F.xxhash64(col(text)) == F.col("__hash")), "left_semi")
+    again = _chunks(suspects, doc_id, text)
     found = stored(again.join(repeats, "hash").withColumn("is_first", F.col("first").eqNullSafe(place))
                    .drop("first"), "repeated-chunks")
     first = found.where("is_first").groupBy("hash").agg(F.any_value("chunk").alias("kept_chunk"))
