@@ -91,18 +91,20 @@ def degrees(ids: DataFrame, pair_counts: DataFrame, weight: str = "trip_count")
 def hops_to_landmarks(
     ids: DataFrame,
     pairs: DataFrame,
-    landmarks: Sequence[int],
+    landmarks: Sequence[int] | DataFrame,
     max_rounds: int | None = None,
 ) -> DataFrame:
     """Fewest edges on a directed path from each vertex to each landmark: ``(id, landmark, distance)``.
 
     A breadth-first search backwards along edges, one frontier per landmark, all landmarks in the
     same loop. Round k gives distance k to every unvisited source of an edge into the frontier.
-    Pairs without a path give no row; a landmark that is not a vertex gives no rows.
+    Pairs without a path give no row; a landmark that is not a vertex gives no rows. ``landmarks`` are ids,
+    or a DataFrame of distinct ids in a column ``landmark``.
     """
     spark = ids.sparkSession
     shared_dir(spark)
-    marks = spark.createDataFrame([(int(m),) for m in landmarks], "landmark int")
+    marks = landmarks if isinstance(landmarks, DataFrame) else spark.createDataFrame(
+        [(int(m),) for m in landmarks], "landmark int")
     start = ids.join(marks, ids["id"] == marks["landmark"]).select("id", "landmark", F.lit(0).alias("distance"))
     links = pairs.select("src", "dst").distinct().checkpoint()
     visited = start.checkpoint()

@@ -128,6 +128,15 @@ def hops_to_landmarks(spark: SparkSession, base: str, landmarks: tuple[int, ...]
     )
 
 
+def distance_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Hops from every vertex to every vertex it can reach, itself included: ``(id, distances)``.
+
+    One search runs from all vertices at once, so the number of rounds is the longest of all shortest paths.
+    """
+    ids, pairs = _clean_pairs(spark, base)
+    return G.distance_maps(ids, G.hops_to_landmarks(ids, pairs, ids.select(F.col("id").alias("landmark"))))
+
+
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of every vertex (reset 0.17, tolerance 0.01), scaled to sum to the vertex count."""
     ids, pairs = _clean_pairs(spark, base)

@@ -17,7 +17,7 @@ from cobalt.functions.numeric import value_magnitude
 from cobalt.functions.time import epoch_day_text, epoch_month_text, epoch_range
 from cobalt.operators.merge import keyed_rows, merge_into, range_bucket
 from cobalt.operators.relational import count_by, top_k
-from cobalt.session import bounded_broadcast, join_path, run_dir, use_utc
+from cobalt.session import bounded_broadcast, join_path, run_dir, shared_dir, use_utc
 from cobalt.sources.csv import read_csv_inferred, read_single_csv, schema_listing, write_single_csv
 from cobalt.sources.schemas import ETH_BLOCKS, ETH_TRANSACTIONS
 from cobalt.sources.tables import find_table, read_table
@@ -334,6 +334,62 @@ def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
     return per_miner.withColumn("share", F.col("blocks") / day_total)
 
 
+# ---------------------------------------------------------------------------------------------
+# Movements of value
+
+
+def _transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct transactions in exported blocks, with sender and receiver in lower case."""
+    tx = _transactions(spark, base).select(
+        "hash", "block_hash", "block_number", "transaction_index", F.lower("from_address").alias("sender"),
+        F.lower("to_address").alias("receiver"), "value")
+    known = bounded_broadcast(_blocks(spark, base).select(F.col("hash").alias("block_hash")))
+    # Rows sharing a transaction hash are copies, so a whole-row distinct keeps one per hash.
+    return tx.join(known, "block_hash", "left_semi").distinct()
+
+
+def account_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, what it sent and received in total, the difference and the number of transactions.
+
+    Each transaction counts once for its sender and once for its receiver, in one aggregation.
+    """
+    side = lambda name, sent: F.struct(F.col(name).alias("account"), F.lit(sent).alias("sent"))
+    sides = _transfers(spark, base).select("value", F.explode(F.array(side("sender", True), side("receiver", False))).alias("s"))
+    wei = lambda sent: F.coalesce(F.sum(F.when(F.col("s.sent") == sent, F.col("value"))), F.lit(0)).cast("decimal(38,0)")
+    totals = sides.where(F.col("s.account").isNotNull()).groupBy(F.col("s.account").alias("account")).agg(
+        wei(True).alias("sent_wei"), wei(False).alias("received_wei"),
+        F.count_if("s.sent").alias("sent_count"), F.count_if(~F.col("s.sent")).alias("received_count"))
+    net = (F.col("received_wei") - F.col("sent_wei")).cast("decimal(38,0)")
+    return totals.select("account", "sent_wei", "received_wei", net.alias("net_wei"), "sent_count", "received_count")
+
+
+def funds_trace(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+    """Accounts that money of ``source`` can have reached, each with the first transaction that brought it.
+
+    An account passes traced money on only in transactions after the one that brought it. Each round follows
+    the transactions of the accounts that were reached, or reached earlier than known, in the round before.
+    The default source is the account that sent most transactions of value, ties to the smallest address.
+    """
+    shared_dir(spark)
+    moved = _transfers(spark, base).where((F.col("value") > 0) & F.col("sender").isNotNull() & F.col("receiver").isNotNull())
+    moved = moved.select("sender", "receiver", F.struct("block_number", "transaction_index").alias("at")).checkpoint()
+    if source is None:
+        busiest = top_k(count_by(moved, ["sender"]), [F.col("count").desc(), F.col("sender").asc()], 1).first()
+        source = busiest["sender"] if busiest else ""
+    source = source.lower()
+    onward = moved.where((F.col("sender") != source) & (F.col("receiver") != source))
+    earliest = lambda df: df.groupBy(F.col("receiver").alias("account")).agg(F.min("at").alias("since"))
+    reached = earliest(moved.where((F.col("sender") == source) & (F.col("receiver") != source))).checkpoint()
+    changed = reached
+    while not changed.isEmpty():
+        brought = earliest(onward.join(changed, F.col("sender") == F.col("account")).where(F.col("at") > F.col("since")))
+        known = reached.select("account", F.col("since").alias("before"))
+        changed = brought.join(known, "account", "left").where(
+            F.col("before").isNull() | (F.col("since") < F.col("before"))).select("account", "since").checkpoint()
+        reached = reached.unionByName(changed).groupBy("account").agg(F.min("since").alias("since")).checkpoint()
+    return reached.select("account", "since.block_number", "since.transaction_index")
+
+
 # ---------------------------------------------------------------------------------------------
 # Keyed loads
 

@@ -111,3 +111,14 @@ WITH b AS (SELECT DISTINCT ON (hash) hash, miner, timestamp FROM eth_blocks),
      d AS (SELECT {_DAY} AS formatted_date, miner, CAST(count(*) AS BIGINT) AS blocks FROM b GROUP BY 1, 2)
 SELECT formatted_date, miner, blocks, blocks / sum(blocks) OVER (PARTITION BY formatted_date) AS share FROM d
 """
+
+ACCOUNT_FLOWS = """
+WITH t AS (SELECT DISTINCT ON (hash) lower(from_address) AS f, lower(to_address) AS r, value FROM eth_transactions
+           WHERE block_hash IN (SELECT hash FROM eth_blocks)),
+     s AS (SELECT f AS account, value AS sent, 0 AS received, 1 AS ns, 0 AS nr FROM t
+           UNION ALL SELECT r, 0, value, 0, 1 FROM t)
+SELECT account, CAST(sum(sent) AS DECIMAL(38,0)) AS sent_wei, CAST(sum(received) AS DECIMAL(38,0)) AS received_wei,
+       CAST(sum(received) - sum(sent) AS DECIMAL(38,0)) AS net_wei, CAST(sum(ns) AS BIGINT) AS sent_count,
+       CAST(sum(nr) AS BIGINT) AS received_count
+FROM s WHERE account IS NOT NULL GROUP BY account
+"""

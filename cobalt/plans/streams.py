@@ -57,6 +57,9 @@ SUCCESS_TRIGGER = {"processingTime": "10 seconds"}
 # Request-count threshold of a host within one window.
 RATE_LIMIT = 100
 
+# A host that is silent for this long has ended its visit.
+SESSION_PAUSE = "30 minutes"
+
 # Ranks kept per window in the per-window leaderboards.
 TOP_PER_WINDOW = 3
 
@@ -330,6 +333,29 @@ def stream_rate_anomalies(spark: SparkSession, base: str, limit: int = RATE_LIMI
     return _updated(spark, "stream-rate-anomalies", query, ["window_start", "hostname"])
 
 
+def host_sessions_query(stream: DataFrame, pause: str = SESSION_PAUSE) -> DataFrame:
+    """Visits of each host: runs of records in which none comes ``pause`` or more after the one before."""
+    parsed = parsed_records(stream).where(F.col("hostname").isNotNull())
+    # Session windows that merely touch are merged, so they span a microsecond less than the pause.
+    span = f"{pause} -1 microseconds"
+    visits = parsed.groupBy("hostname", F.session_window("timestamp", span).alias("visit")).agg(
+        F.count(F.lit(1)).alias("request_count"))
+    # A session window ends one span after its last record.
+    return visits.select("hostname", F.col("visit.start").alias("session_start"),
+                         (F.col("visit.end") - F.expr(f"interval '{span}'")).alias("session_end"), "request_count")
+
+
+def stream_host_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Every host's visits after the last batch, open ones included.
+
+    The whole result is kept up to date, since a line that comes late can join two visits into one.
+    """
+    run = StreamRun.new(spark, "stream-host-sessions")
+    query = host_sessions_query(lines(spark, base))
+    complete_to_table(query, run)
+    return complete_table(spark, run, query.schema)
+
+
 def status_counts_query(stream: DataFrame) -> DataFrame:
     """Records per response code and sliding window; records without a code are left out."""
     parsed = parsed_records(stream).where(F.col("responsecode").isNotNull())

@@ -121,3 +121,12 @@ WITH c AS (
 SELECT c.hostname, c.window_start, c.request_count, s.mean_count, s.std_count
 FROM c JOIN s USING (hostname) WHERE c.request_count > s.mean_count + 3 * s.std_count
 """
+
+STREAM_HOST_SESSIONS = f"""
+WITH r AS (SELECT hostname, timestamp, lag(timestamp) OVER (PARTITION BY hostname ORDER BY timestamp) AS before
+           FROM ({_FIELDS}) WHERE hostname IS NOT NULL),
+     s AS (SELECT hostname, timestamp, count(*) FILTER (before IS NULL OR timestamp - before >= INTERVAL 30 MINUTE)
+             OVER (PARTITION BY hostname ORDER BY timestamp) AS visit FROM r)
+SELECT hostname, min(timestamp) AS session_start, max(timestamp) AS session_end, CAST(count(*) AS BIGINT) AS request_count
+FROM s GROUP BY hostname, visit
+"""

@@ -24,14 +24,22 @@ from cobalt.operators.relational import (
     top_k_per_group,
 )
 from cobalt.operators.validate import failed_rules, rule_report
-from cobalt.session import bounded_broadcast, child_names, join_path, path_exists, run_dir, use_utc
-from cobalt.sources.schemas import YELLOW_TRIPS
-from cobalt.sources.tables import read_table
+from cobalt.session import bounded_broadcast, child_names, join_path, path_exists, run_dir, shared_dir, use_utc
+from cobalt.sources.csv import CSV_NO_VALUE, CSV_TEXT
+from cobalt.sources.schemas import GREEN_TRIPS, YELLOW_TRIPS
+from cobalt.sources.tables import read_declared, read_table
 
 TRIP_COLUMNS = [f.name for f in YELLOW_TRIPS.fields]
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
+# Fare estimates: pickups from the first day on are learned from, those from the second on are estimated, up to the third.
+FARE_PERIODS = ("2023-01-01", "2023-12-01", "2024-01-01")
+# Cells of similar rides: this many per doubling of distance and of duration.
+CELLS_PER_DOUBLING = 4
+# Trips that a cell needs for an estimate of its own.
+MIN_CELL_TRIPS = 10
+
 # Costly short trips: fare strictly above this many dollars, distance strictly below this many miles.
 COSTLY_FARE = 50.0
 SHORT_DISTANCE = 1.0
@@ -313,3 +321,77 @@ def zone_pair_counts(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("tip_amount").cast("decimal(28,10)")).cast("double").alias("total_tip"),
         F.avg("trip_distance").alias("avg_distance"),
     )
+
+
+def fleet_compare(spark: SparkSession, base: str) -> DataFrame:
+    """Trips and revenue of the yellow and green fleets per pickup month and borough, and the green share.
+
+    Both fleets are counted per month and zone first, so the zone lookup meets one row for each of those.
+    A zone listed several times counts under its smallest borough.
+    """
+    fleet = lambda df, pickup, green: df.select(
+        utc_month_text(F.col(pickup)).alias("pickup_month"), F.col("PULocationID").alias("zone"), F.lit(green).alias("green"), "total_amount")
+    both = fleet(_trips(spark, base), PICKUP, False).unionByName(
+        fleet(read_table(spark, base, "green_trips"), "lpep_pickup_datetime", True))
+    per_zone = both.groupBy("pickup_month", "zone", "green").agg(F.count(F.lit(1)).alias("n"), sum_exact("total_amount").alias("revenue"))
+    boroughs = _zones(spark, base).groupBy(F.col("LocationID").alias("zone")).agg(F.min("Borough").alias("Borough"))
+    placed = per_zone.join(bounded_broadcast(boroughs), "zone", "left")
+    of = lambda green, what: F.coalesce(F.sum(F.when(F.col("green") == green, F.col(what))), F.lit(0))
+    return placed.groupBy("pickup_month", "Borough").agg(
+        of(False, "n").cast("bigint").alias("yellow_count"), of(True, "n").cast("bigint").alias("green_count"),
+        of(False, "revenue").cast("double").alias("yellow_revenue"), of(True, "revenue").cast("double").alias("green_revenue"),
+        (of(True, "n") / F.sum("n")).alias("green_share"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Fare estimates
+
+
+def _ride_cells(trips: DataFrame) -> DataFrame:
+    """Usable trips with the cells of their distance and duration."""
+    micros = F.unix_micros(F.col(DROPOFF)) - F.unix_micros(F.col(PICKUP))
+    usable = trips.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & micros.between(1, 24 * 3600 * 1_000_000))
+    cell = lambda x: F.round(F.log2(x) * CELLS_PER_DOUBLING).cast("int")
+    return usable.withColumns({"_far": cell(F.col("trip_distance")), "_long": cell(micros / 60e6)})
+
+
+def fare_estimates(spark: SparkSession, base: str, periods: tuple[str, str, str] = FARE_PERIODS) -> DataFrame:
+    """Each ride of the last period beside what such rides usually cost in the period before.
+
+    The estimate is the median fare of rides of similar distance and duration, which wrong meters and flat
+    fares hardly move. Where too few such rides are known it is the median at that distance, then that of all
+    rides; 0 when there is nothing to learn from.
+    """
+    shared_dir(spark)
+    first, split, last = map(ts_literal, periods)
+    trips = _trips(spark, base).select(PICKUP, DROPOFF, "trip_distance", "fare_amount")
+    known = _ride_cells(trips.where((F.col(PICKUP) >= first) & (F.col(PICKUP) < split)))
+    # One pass gives the medians of the cells, of each distance and of all rides.
+    usual = known.rollup("_far", "_long").agg(
+        F.percentile_approx("fare_amount", 0.5, 10_000).alias("fare"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"))
+    usual = usual.where((F.col("n") >= MIN_CELL_TRIPS) | (F.col("level") == 3)).checkpoint()
+    overall = usual.where("level = 3").first()
+    alike = bounded_broadcast(usual.where("level = 0").select("_far", "_long", F.col("fare").alias("_alike")))
+    as_far = bounded_broadcast(usual.where("level = 1").select("_far", F.col("fare").alias("_as_far")))
+    new = _ride_cells(trips.where((F.col(PICKUP) >= split) & (F.col(PICKUP) < last)))
+    estimate = F.coalesce("_alike", "_as_far", F.lit(float(overall["fare"] or 0) if overall else 0.0))
+    return new.join(alike, ["_far", "_long"], "left").join(as_far, "_far", "left").select(
+        PICKUP, DROPOFF, "trip_distance", "fare_amount", estimate.alias("expected_fare"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Monthly exports
+
+
+def load_monthly_exports(spark: SparkSession, pattern: str, out: str | None = None) -> DataFrame:
+    """Load the green-trip exports matched by one path pattern, CSV text with a header, into a typed table.
+
+    A value that doesn't fit its column makes the load fail rather than turn into NULL. Texts may hold line
+    breaks, so a file is read by one task; the exports come as one or more files a month. Returns the rows of
+    the Parquet table at ``out``, by default a new folder under the shared work folder.
+    """
+    use_utc(spark)
+    target = out or join_path(run_dir(spark, "green-trips-load"), "trips")
+    exports = read_declared(spark, pattern, GREEN_TRIPS, "csv", **CSV_TEXT, nullValue=CSV_NO_VALUE, multiLine="true", mode="FAILFAST")
+    exports.write.parquet(target)
+    return spark.read.schema(GREEN_TRIPS).parquet(target)

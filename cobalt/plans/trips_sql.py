@@ -145,3 +145,15 @@ SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trip_count,
        avg(trip_distance) AS avg_distance
 FROM yellow_trips GROUP BY 1, 2
 """
+
+FLEET_COMPARE = """
+WITH z AS (SELECT LocationID, min(Borough) AS Borough FROM taxi_zones GROUP BY 1),
+     t AS (SELECT tpep_pickup_datetime AS p, PULocationID AS z, total_amount AS a, 0 AS green FROM yellow_trips
+           UNION ALL SELECT lpep_pickup_datetime, PULocationID, total_amount, 1 FROM green_trips)
+SELECT strftime(p AT TIME ZONE 'UTC', '%Y-%m') AS pickup_month, Borough,
+       CAST(count(*) FILTER (green = 0) AS BIGINT) AS yellow_count, CAST(count(*) FILTER (green = 1) AS BIGINT) AS green_count,
+       CAST(coalesce(sum(CAST(a AS DECIMAL(18,2))) FILTER (green = 0), 0) AS DOUBLE) AS yellow_revenue,
+       CAST(coalesce(sum(CAST(a AS DECIMAL(18,2))) FILTER (green = 1), 0) AS DOUBLE) AS green_revenue,
+       count(*) FILTER (green = 1) / count(*) AS green_share
+FROM t LEFT JOIN z ON t.z = z.LocationID GROUP BY 1, 2
+"""

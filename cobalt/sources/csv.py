@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Options under which CSV text keeps every value: quotes doubled, outer spaces and line breaks kept, times to the
+# microsecond. NULL is written as nothing and the empty text as two quotes.
+CSV_TEXT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Read with this as ``nullValue``, a text that no field holds, the two stay apart.
+CSV_NO_VALUE = "\0(none)"
+
 SCHEMA_LISTING = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
