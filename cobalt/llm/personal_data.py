@@ -19,10 +19,11 @@ from cobalt.llm.words import text_or_empty, total, words
 from cobalt.session import bounded_broadcast
 
 KINDS = ("email", "ip", "card", "phone")
-# Possessive repetition: long runs of digits need no backtracking.
+# Repetition is possessive, and a match starts where a run of its first characters does or where the last match
+# ended: long runs of letters or digits are then read once, not once from each of their characters.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
@@ -123,7 +124,8 @@ def sensitive_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keys = per_doc.select(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"), "terms")
     body = text_or_empty(col(text))
     marked = docs.join(bounded_broadcast(keys), col(doc_id).eqNullSafe(F.col("__doc")) & (F.xxhash64(body) == F.col("__hash")))
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    quoted = F.transform("terms", lambda t: F.regexp_replace(t, r"([^\p{L}])", r"\\$1"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(quoted, "|"), F.lit(r")(?!\p{L})"))
     marked = marked.select("__doc", "__hash", find(body, pattern).alias("term")).dropDuplicates(["__doc", "__hash"])
     return found.join(marked, found.doc.eqNullSafe(marked["__doc"]) & (found.text_hash == marked["__hash"]), "left").select(
         "doc", "text_hash", *KINDS, F.coalesce("term", F.array().cast(f"array<{_SPAN}>")).alias("term"))

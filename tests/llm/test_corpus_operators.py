@@ -143,6 +143,23 @@ def test_identifiers_and_disclosing_terms(spark):
     assert "Zorblatt" not in clean[0] and "[email]" in clean[0] and clean[6] is None
 
 
+def test_identifiers_equal_plain_patterns(spark):
+    # Made-up addresses that touch, overlap or almost match, and long runs without white space.
+    texts = ["a@b.c_d@e.f,g@h i@j.k@l.m", "1.2.3.4.5.6.7.8 x1.2.3.4 999.1.1.1 1.2.3", "a" * 300_000 + " @", "1" * 300_000 + ".1 @b.c"]
+    rows = personal_data.identifiers(documents(spark, texts)).collect()
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    for r in rows[:2]:
+        assert [(s.start, s.end) for s in r.email] == [m.span() for m in re.finditer(email, texts[r.doc])]
+        assert [s.value for s in r.ip] == [m[0] for m in re.finditer(ip, texts[r.doc]) if max(map(int, m[0].split("."))) < 256]
+    assert [(r.email, r.ip) for r in rows[2:]] == [([], []), ([], [])]
+
+
+def test_disclosing_terms_may_hold_any_character(spark):
+    # The name and address are made up.
+    docs = documents(spark, [f"{prose(k, 30)} Zorb(latt*[x wrote from zb@mail.example now" for k in range(4)])
+    assert all([s.value for s in r.term if "(" in s.value] == ["Zorb(latt*[x"] for r in personal_data.sensitive_spans(docs).collect())
+
+
 def test_spot_signature_classes(spark):
     base = prose(8, 900, 5000)
     texts = [base, base + " tail of the wardens", prose(9, 900, 5000), *ODD]
