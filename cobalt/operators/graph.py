@@ -146,6 +146,23 @@ def distance_to(landmark: int, distances: str = "distances") -> Column:
     return F.try_element_at(F.col(distances), F.lit(landmark))
 
 
+def pagerank_round(state: DataFrame, rows: DataFrame, reset: float, tol: float) -> DataFrame:
+    """One round of delta PageRank: ``state`` (id, out_w, rank, delta) after its messages have arrived.
+
+    ``rows`` are the links (src, dst, w) and one row from each vertex to itself without a weight. That row
+    carries the vertex's own state along with the messages, so a round is one join and one aggregation.
+    """
+    sends = (F.col("delta") > tol) & (F.col("out_w") > 0)
+    own = F.col("w").isNull()
+    arrived = state.join(rows, state["id"] == rows["src"]).groupBy("dst").agg(
+        F.max(F.when(own, F.col("out_w"))).alias("out_w"),
+        F.max(F.when(own, F.col("rank"))).alias("rank"),
+        F.sum(F.when(sends, F.col("delta") / F.col("out_w") * F.col("w"))).alias("received"),
+    )
+    delta = F.coalesce((1.0 - reset) * F.col("received"), F.lit(0.0))
+    return arrived.select(F.col("dst").alias("id"), "out_w", (F.col("rank") + delta).alias("rank"), delta.alias("delta"))
+
+
 def pagerank(
     ids: DataFrame,
     pair_counts: DataFrame,
@@ -177,31 +194,18 @@ def pagerank(
         .checkpoint()
     )
 
-    def sending(df: DataFrame) -> DataFrame:
-        return df.where((F.col("delta") > tol) & (F.col("out_w") > 0))
-
-    def one_round(df: DataFrame) -> DataFrame:
-        shares = sending(df).select(F.col("id").alias("src"), (F.col("delta") / F.col("out_w")).alias("share"))
-        received = (
-            shares.join(links, "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("share") * F.col("w")).alias("received"))
-        )
-        new_delta = F.coalesce((1.0 - reset) * F.col("received"), F.lit(0.0))
-        return df.join(received, "id", "left").select(
-            "id", "out_w", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
-        )
+    rows = links.unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("w"))).checkpoint()
 
     # Rounds run in blocks of CHECKPOINT_EVERY with one checkpoint and one "anything to send?"
     # check per block. A round after the last sending one changes no rank (nothing is received,
     # so every delta becomes 0 and every rank gains 0.0), so finishing a block past that point
     # leaves the result unchanged.
     rounds = 0
-    while not sending(state).isEmpty():
+    while not state.where((F.col("delta") > tol) & (F.col("out_w") > 0)).isEmpty():
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
         for _ in range(CHECKPOINT_EVERY):
-            state = one_round(state)
+            state = pagerank_round(state, rows, reset, tol)
         state = state.checkpoint()
         rounds += CHECKPOINT_EVERY
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()

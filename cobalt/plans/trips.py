@@ -38,7 +38,7 @@ FARE_PERIODS = ("2023-01-01", "2023-12-01", "2024-01-01")
 # Cells of similar rides: this many per doubling of distance and of duration.
 CELLS_PER_DOUBLING = 4
 # Trips that a cell needs for an estimate of its own.
-MIN_CELL_TRIPS = 10
+MIN_CELL_TRIPS = 5
 
 # Costly short trips: fare strictly above this many dollars, distance strictly below this many miles.
 COSTLY_FARE = 50.0

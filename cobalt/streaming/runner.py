@@ -196,7 +196,8 @@ def latest_per_key(spark: SparkSession, run: StreamRun, keys: Sequence[str], sch
     """The current result of an update-mode run: for each key, its row from the latest batch.
 
     ``max_by`` is an ordinary aggregate, so the reduction is partial per partition and a key with
-    many updates costs no more than one with few.
+    many updates costs no more than one with few. A batch holds a key once, so all its columns come from one row;
+    taking them one by one keeps fixed-width columns in a hash aggregate, where a struct would need a sort.
     """
     updates = join_path(run.out, "updates")
     columns = schema.fieldNames()
@@ -204,8 +205,7 @@ def latest_per_key(spark: SparkSession, run: StreamRun, keys: Sequence[str], sch
     if not path_exists(spark, updates):
         return spark.createDataFrame([], schema)
     stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(updates)
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+    return stored.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*columns)
 
 
 def complete_to_table(

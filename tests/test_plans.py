@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from cobalt.operators import graph as operators
 from cobalt.plans import graph, ledger, trips
+from cobalt.streaming.runner import StreamRun, latest_per_key
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +74,19 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sf_small, query):
         if "Exchange hashpartitioning" in line and i > 0 and "HashAggregate" in lines[i - 1]:
             below = next((x for x in lines[i + 1:] if "Aggregate" in x or "Scan" in x or "Join" in x), "")
             assert "Aggregate" in below, (line, below)
+
+
+def test_pagerank_round_is_one_join_and_one_aggregate(spark):
+    state = spark.createDataFrame([(1, 1.0, 0.2, 0.2), (2, 0.0, 0.2, 0.2)], "id int, out_w double, rank double, delta double")
+    rows = spark.createDataFrame([(1, 2, 1.0), (1, 1, None), (2, 2, None)], "src int, dst int, w double")
+    step = operators.pagerank_round(state, rows, 0.2, 0.01)
+    plan = step._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Aggregate ") == 1
+    assert {r.id: round(r.rank, 9) for r in step.collect()} == {1: 0.2, 2: 0.36}
+
+
+def test_latest_updates_are_hashed_not_sorted(spark, scratch):
+    updates = spark.createDataFrame([("a", 1, 0), ("a", 3, 2), ("a", 2, 1)], "k string, n long, batch_id long")
+    updates.write.partitionBy("batch_id").parquet(f"{scratch}/updates")
+    latest = latest_per_key(spark, StreamRun(scratch, ""), ["k"], updates.drop("batch_id").schema)
+    assert "SortAggregate" not in plan_text(latest) and [tuple(r) for r in latest.collect()] == [("a", 3)]

@@ -44,6 +44,12 @@ SCHEMAS = [
     (ledger.top_senders, "rank int, from_address string, tx_count bigint"),
     (ledger.miner_fees, "rank int, miner string, total_fee double, tx_count bigint"),
     (ledger.miner_daily_share, "formatted_date string, miner string, blocks bigint, share double"),
+    (trips.fleet_compare, "pickup_month string, Borough string, yellow_count bigint, green_count bigint, yellow_revenue double, green_revenue double, green_share double"),
+    (trips.fare_estimates, "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, fare_amount double, expected_fare double"),
+    (ledger.account_flows, "account string, sent_wei decimal(38,0), received_wei decimal(38,0), net_wei decimal(38,0), sent_count bigint, received_count bigint"),
+    (ledger.funds_trace, "account string, block_number bigint, transaction_index bigint"),
+    (graph.distance_maps, "id int, distances map<int,int>"),
+    (streams.stream_host_sessions, "hostname string, session_start timestamp, session_end timestamp, request_count bigint"),
     (graph.edge_count, "edge_count bigint"),
     (graph.vertices, "id int, Borough string, Zone string, service_zone string"),
     (graph.edges, "src int, dst int"),
