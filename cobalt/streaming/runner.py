@@ -13,7 +13,7 @@ Three sink styles match the three output modes:
 Every query keeps its progress in a checkpoint folder, so it can be stopped and restarted without
 losing or repeating input. Runs on finite input use the ``availableNow`` trigger and end when the
 input is drained; live runs use a processing-time trigger and a bounded run time. Stateful
-queries start with one state partition per available core unless told otherwise.
+queries start with the session's shuffle partitions unless told otherwise.
 """
 
 from __future__ import annotations
