@@ -6,8 +6,10 @@ whatever precedes it. A chunk that occurs more than once stays where it occurs f
 id, then earliest line) and is removed elsewhere, after its bytes were compared with the ones that stay.
 
 A passage's first and last lines can share a chunk with lines around it. ``CUTS`` independent conditions
-cut each text several times over, so most such lines fall inside a repeated chunk of another cut. A line
-is only ever removed in favour of an equal one at an earlier place, so one copy of each always stays.
+cut each text several times over, so most such lines fall inside a repeated chunk of another cut. One more
+cut makes every line of ``MIN_CHARS`` or more a chunk of its own, so that long lines are found whatever stands
+around them. A line is only ever removed in favour of an equal one at an earlier place, so one copy of each
+always stays.
 
 Only passages count: chunks of at least two lines, or of one line with ``MIN_CHARS`` characters (about fifty
 words). Short single lines stay, however often they occur.
@@ -48,6 +50,12 @@ def _marked(cut: int) -> Column:
                                     .otherwise(line)), "\n")
 
 
+def _long_lines() -> Column:
+    """Lines long enough to be passages, each marked as a chunk of its own; the empty string where there is none."""
+    return F.array_join(F.transform("lines", lambda line, i: F.when(F.length(line) >= MIN_CHARS, F.concat(i.cast("string"), F.lit(_MARK), line))),
+                        f"\n{_MARK}")
+
+
 def _chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per chunk and cut that may count as a passage: doc, text_hash, line, n_lines, hash, chunk."""
     step = docs.where(col(text).isNotNull()).select(
@@ -55,7 +63,8 @@ def _chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     step = step.withColumn("h", F.transform("lines", lambda line: F.xxhash64(line)))
     step = step.withColumn("rolled", F.transform(
         "h", lambda h, i: F.xxhash64(h, *[F.get("h", i - k) for k in range(1, ROLLING_LINES)])))
-    marked = step.select("doc", "text_hash", F.explode(F.array(*[_marked(c) for c in range(CUTS)])).alias("marked"))
+    cuts = F.array(*[_marked(c) for c in range(CUTS)], _long_lines())
+    marked = step.select("doc", "text_hash", F.explode(cuts).alias("marked")).where("marked != ''")
     pieces = marked.select("doc", "text_hash", F.explode(F.split("marked", f"\n{_MARK}")).alias("piece"))
     at = F.instr("piece", _MARK)
     chunks = pieces.select("doc", "text_hash", F.substring("piece", F.lit(1), at - 1).cast("int").alias("line"),

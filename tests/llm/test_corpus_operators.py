@@ -53,6 +53,15 @@ def test_repeated_passage_stays_once(spark):
         assert all(line in own for line in (prose(k, 60) + "\n" + prose(k + 50, 60)).split("\n")[:3])
 
 
+def test_repeated_long_lines_between_unrelated_lines(spark):
+    own = lambda k: prose(k, 24)
+    shared = [prose(1000 + k, 60).replace("\n", " ") for k in range(40)]
+    texts = [f"{own(k + 100 * copy)}\n{line}\n{own(k + 100 * copy + 50)}" for copy in (1, 3) for k, line in enumerate(shared)]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(documents(spark, texts)).collect()}
+    for k, line in enumerate(shared):
+        assert rows[k] == texts[k] and rows[k + 40] == texts[k + 40].replace(line + "\n", "")
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = prose(3, 600)
     texts = [*ODD, base, base.replace("the", "The"), base + " tail", *[base.replace(f"rd{k}\n", "\n") for k in range(12)], prose(4, 300)]
