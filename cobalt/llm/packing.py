@@ -15,6 +15,7 @@ often as they occur; a NULL id is packed like any other; an empty table gives no
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -40,12 +41,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def load_encoding(ranks_path: str):
-    """The byte-pair encoding whose token ranks are listed in ``ranks_path``; no special tokens."""
+    """The byte-pair encoding whose token ranks are listed in ``ranks_path``.
+
+    Tokens added to the vocabulary, such as the end-of-text mark, are read from the JSON file of the same name beside it.
+    """
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, doc_id: str = "doc_id",
@@ -62,7 +68,7 @@ def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, doc_i
         for batch in batches:
             rows = []
             for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(body or ""), CLOSING_ID], "<u4")
+                ids = np.array([*encoding.encode(body or "", allowed_special="all"), CLOSING_ID], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
@@ -204,7 +210,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACIT
     """All documents as pieces with their places: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     ``ranks_path`` defaults to the byte-pair ranks in the folder that ``TOKENIZER_DIR`` names; every executor
-    reads them. With ``with_ids`` each piece also carries its token ids.
+    reads them and the JSON file of the same name. With ``with_ids`` each piece also carries its token ids.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     return place(stored(cut_pieces(docs, ranks_path, capacity, doc_id, text, with_ids), "token-pieces"), capacity)

@@ -119,7 +119,7 @@ def test_packing_plan_is_gapless_and_tight(low, n):
 def test_packed_tokens_round_trip(spark):
     from tokenizers import Tokenizer
 
-    texts = [*ODD, prose(1, 3000)]
+    texts = [*ODD, prose(1, 3000), "<|endoftext|>", "the mark <|endoftext|> ends\n<|endoftext|><|endoftext|> a text <|endoftext"]
     packed = packing.pack(documents(spark, texts), with_ids=True)
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = {}
