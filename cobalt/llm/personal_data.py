@@ -2,8 +2,10 @@
 
 Identifiers (e-mail and IP addresses, payment cards, phone numbers) are protected entities. A term written
 next to one of them can reveal it even where the identifier itself is removed. How strongly it does so is
-estimated from the whole corpus: of all texts with the term, the share in which it stands beside that entity.
-Terms above the disclosure threshold are marked too. Copies of one text count once.
+estimated from the whole corpus, in two ways. Of all texts with the term, the share in which it stands beside that
+entity; this finds frequent terms that belong to a frequent entity. And the term's information content: a term that
+few texts use, as a name, singles out the one whose identifier stands in the same sentence, even if both occur only
+once. Terms above either threshold are marked too. Copies of one text count once.
 
 Defined results: NULL and empty texts have no spans; rows equal in id and text get equal results; an empty table
 gives no rows. Positions count code points.
@@ -11,6 +13,8 @@ gives no rows. Positions count code points.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +37,16 @@ _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 CONTEXT_CHARS = 40
 MIN_TERM_CHARS = 4
-# A term discloses an entity when it stands beside it in this many different texts, and in this share of all with the term.
+# A frequent term discloses an entity when it stands beside it in this many different texts, and in this share of all with the term.
 MIN_TEXTS = 3
 MIN_SHARE = 0.5
 
+# A term in an identifier's sentence discloses it with this share of the information that singles out one text.
+MIN_INFORMATION = 0.5
+# Between sentences: white space after a closing mark, unless a number may go on behind it, or an empty line. A single
+# line break ends none, as names often stand in the line above an address.
+SENTENCE_END = r"(?<=[.!?])\s++(?![0-9().-])|(?<=[\u3002\uFF01\uFF1F])|\n[ \t\r]*+\n"
+
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
@@ -96,20 +106,45 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(stripped, lambda w: (F.length(w) >= MIN_TERM_CHARS) & ~w.rlike("[0-9@]")))
 
 
+def _terms_beside(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """Pairs (text_hash, term) of each text and the terms in the sentences of its identifiers or right beside these."""
+    body, hint = text_or_empty(col(text)), "|".join(HINTS.values())
+    sentences = docs.where(body.rlike(hint)).select(F.xxhash64(body).alias("text_hash"), F.explode(F.split(body, SENTENCE_END)).alias("sentence"))
+    sentences = sentences.where(F.col("sentence").rlike(hint)).select(F.struct("text_hash", "sentence").alias("at"), "sentence")
+    held = identifiers(sentences, "at", "sentence").where(F.size("contexts") > 0).select("doc.text_hash", "doc.sentence")
+    beside = found.select("text_hash", F.explode("contexts.beside").alias("sentence"))
+    return held.unionByName(beside).select("text_hash", F.explode(_terms(F.col("sentence"))).alias("term")).distinct()
+
+
+def _texts_with(terms: DataFrame, docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """In how many different ``texts`` each of ``terms`` occurs."""
+    body = text_or_empty(col(text))
+    bodies = docs.select(F.xxhash64(body).alias("text_hash"), body.alias("body"))
+    # Only texts that have copies are compared with each other.
+    copied = found.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_hash")
+    copied = bounded_broadcast(stored(copied, "copied-texts"))
+    once = bodies.join(copied, "text_hash", "left_anti").unionByName(
+        bodies.join(copied, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+    return once.select(F.explode(_terms(F.col("body"))).alias("term")).join(bounded_broadcast(terms), "term", "left_semi").groupBy(
+        "term").agg(F.count(F.lit(1)).alias("texts"))
+
+
 def disclosures(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
-    """Pairs (entity, term) where the term reveals the entity, with ``share``, over the whole corpus.
+    """Pairs (text_hash, term) where the term reveals an identifier in that text, over the whole corpus."""
+    beside = stored(_terms_beside(docs, found, text), "terms-beside")
+    candidates = stored(beside.select("term").distinct(), "candidate-terms")
+    texts = stored(_texts_with(candidates, docs, found, text), "texts-with-terms")
+    n_texts = found.select("text_hash").distinct().count()
+    # The information content is ln(n_texts / texts), and that of a single text ln(n_texts).
+    informative = texts.where(F.log("texts") <= (1 - MIN_INFORMATION) * math.log(max(n_texts, 1)) + 1e-9).select("term")
 
-    Only terms seen beside one entity in several different texts are then counted in all texts.
-    """
     pairs = found.select("text_hash", F.explode("contexts").alias("c")).select(
         "text_hash", "c.entity", F.explode(_terms(F.col("c.beside"))).alias("term"))
-    near = stored(pairs.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("near"))
-                  .where(F.col("near") >= MIN_TEXTS), "disclosure-pairs")
-    candidates = bounded_broadcast(near.select("term").distinct())
-    body = text_or_empty(col(text))
-    uses = docs.select(F.xxhash64(body).alias("text_hash"), F.explode(_terms(body)).alias("term")).join(candidates, "term", "left_semi")
-    texts = uses.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    return near.join(texts, "term").withColumn("share", F.col("near") / F.col("texts")).where(F.col("share") >= MIN_SHARE)
+    near = pairs.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("near")).where(F.col("near") >= MIN_TEXTS)
+    bound = near.join(texts, "term").where(F.col("near") / F.col("texts") >= MIN_SHARE).select("entity", "term")
+    held = found.select("text_hash", F.explode("contexts.entity").alias("entity"))
+    return beside.join(informative, "term").select("text_hash", "term").unionByName(
+        held.join(bound, "entity").select("text_hash", "term")).distinct()
 
 
 def sensitive_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,9 +153,9 @@ def sensitive_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A term is marked wherever it occurs in a text that holds the entity it reveals.
     """
     found = stored(identifiers(docs, doc_id, text), "identifiers")
-    revealing = disclosures(docs, found, text).select("entity", "term")
-    held = found.where(F.size("contexts") > 0).select("doc", "text_hash", F.explode("contexts.entity").alias("entity"))
-    per_doc = stored(held.join(revealing, "entity").groupBy("doc", "text_hash").agg(F.collect_set("term").alias("terms")), "revealed")
+    revealing = disclosures(docs, found, text).groupBy("text_hash").agg(F.sort_array(F.collect_set("term"), asc=False).alias("terms"))
+    held = found.where(F.size("contexts") > 0).select("doc", "text_hash").distinct()
+    per_doc = stored(held.join(revealing, "text_hash"), "revealed")
     keys = per_doc.select(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"), "terms")
     body = text_or_empty(col(text))
     marked = docs.join(bounded_broadcast(keys), col(doc_id).eqNullSafe(F.col("__doc")) & (F.xxhash64(body) == F.col("__hash")))

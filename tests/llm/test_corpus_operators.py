@@ -152,6 +152,17 @@ def test_identifiers_and_disclosing_terms(spark):
     assert "Zorblatt" not in clean[0] and "[email]" in clean[0] and clean[6] is None
 
 
+def test_names_disclose_identifiers_seen_once(spark):
+    # Names and addresses are made up for the test.
+    texts = [f"The plan stands. {prose(k, 40)}" for k in range(60)]
+    texts[3] += " Quillfeather, who kept the books of the harbour for many years and wrote to us with the plan, is at qf@mail.example now."
+    texts[4] += "\n\nYours, Ottoline Brackwater\nob@mail.example"
+    texts[5] += " Farrowby wrote no address with the plan."
+    rows = {r.doc: {s.value for s in r.term} for r in personal_data.sensitive_spans(documents(spark, texts)).collect()}
+    assert "Quillfeather" in rows[3] and {"Ottoline", "Brackwater"} <= rows[4]
+    assert "plan" not in rows[3] and not any(rows[k] for k in rows if k not in (3, 4))
+
+
 def test_identifiers_equal_plain_patterns(spark):
     # Made-up addresses that touch, overlap or almost match, and long runs without white space.
     texts = ["a@b.c_d@e.f,g@h i@j.k@l.m", "1.2.3.4.5.6.7.8 x1.2.3.4 999.1.1.1 1.2.3", "a" * 300_000 + " @", "1" * 300_000 + ".1 @b.c"]
