@@ -23,9 +23,10 @@ from cobalt.llm.tables import col, stored
 from cobalt.llm.words import text_or_empty, words
 from cobalt.session import bounded_broadcast
 
-CANDIDATE = r"[A-Za-z0-9_/+=.-]{16,}"
+# An equals sign only pads the end of a token: in ``name=value`` the value stands alone.
+CANDIDATE = r"[A-Za-z0-9_/+.-]{16,}+={0,2}|(?:[A-Za-z0-9_/+.-]{14}==|[A-Za-z0-9_/+.-]{15}=)(?![A-Za-z0-9_/+=.\"'-])"
 CONTEXT_CHARS = 32
-CREDENTIAL_WORDS = "(?i)(?:token|secret|passw|pwd|credential|auth|api.?key|private.?key|access.?key)"
+CREDENTIAL_WORDS = "(?i)(?:token|secret|passw|pwd|credential|auth|bearer|api.?key|private.?key|access.?key)"
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
 # A word belongs to the dictionary when this many texts use it.
@@ -62,7 +63,7 @@ def describe(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame
         share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]").alias("changes"), share("[0-9]").alias("digits"),
         (F.size(F.array_distinct(F.split(v, ""))) / n).alias("variety"),
         F.least(F.lit(1.0), F.coalesce(F.col("covered"), F.lit(0)) / n).alias("dictionary"), share("[/.]").alias("separators"),
-        F.col("before").rlike("[=:]\\s*[\"']?$").cast("double").alias("assigned"),
+        F.col("before").rlike("(?:[=:]\\s*[\"']?|(?i:bearer|basic)\\s+)$").cast("double").alias("assigned"),
         F.col("before").rlike("[\"']$").cast("double").alias("quoted"),
         F.col("before").rlike(CREDENTIAL_WORDS).cast("double").alias("named"))
 
