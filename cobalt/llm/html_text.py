@@ -3,8 +3,11 @@
 Markup is stripped and each block element becomes one line. Text lengths are summed over a sliding window of
 lines: the sums surge where an article begins and dive where it ends. Elements of page furniture
 are dropped: menus, headers, footers, comments leave a gap of empty lines behind, so the sums always dive
-there; sidebars, notices, adverts and forms, which may stand amid an article, leave none. Every stretch between a surge and a dive is kept; on a page where no stretch
-is dense enough, the one with the most text. Where the page marks its article, only that part is searched.
+there; sidebars, notices, adverts and forms, which may stand amid an article, leave none. Every stretch between
+a surge and a dive is kept; on a page where no stretch is dense enough, the one with the most text.
+
+Text that the page marks as an article weighs more. As teasers and reader posts may be marked so too, the heaviest
+stretch tells whether the main text is the marked or the unmarked one; the other kind must come close to its weight.
 
 Defined results: a NULL or empty page, and a page without text, give the empty string; unclosed and
 stray tags are tolerated; repeated rows give repeated results.
@@ -26,6 +29,10 @@ from cobalt.llm.tables import col, read_corpus
 WINDOW = 3
 # A window with this many characters starts a stretch of main text.
 SURGE_CHARS = 80
+# How much more a character in a marked article weighs.
+ARTICLE_WEIGHT = 2
+# Marked text beside unmarked main text, or the reverse, is kept from this share of the heaviest stretch's weight.
+OTHER_SHARE = 0.5
 
 # One comment, element whose content is no markup, declaration, or tag with its name and attributes.
 _MARKUP = re.compile(
@@ -59,6 +66,11 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             lines.append(text)
             inside.append(article > 0)
 
+    def gap() -> None:
+        flush()
+        lines.extend([""] * WINDOW)
+        inside.extend([False] * WINDOW)
+
     for found in _MARKUP.finditer(page):
         if not furniture:
             parts.append(page[at:found.start()])
@@ -79,13 +91,15 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             marks = name in ("article", "main") and not furniture
             open_tags.append((name, starts, marks))
             if starts and not furniture and not article and _AROUND.search(f"{name} {names}"):
-                flush()
-                lines.extend([""] * WINDOW)
-                inside.extend([False] * WINDOW)
+                gap()
+            if marks and not article:
+                gap()
             furniture, article = furniture + starts, article + marks
         elif any(t[0] == name for t in open_tags):
             while open_tags:
                 closed, started, marked = open_tags.pop()
+                if marked and article == 1:
+                    gap()
                 furniture, article = furniture - started, article - marked
                 if closed == name:
                     break
@@ -98,8 +112,6 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
     lines, inside = page_lines(page or "")
-    if any(inside):
-        lines = [line if here else "" for line, here in zip(lines, inside)]
     sums, window = [], 0
     for i, line in enumerate(lines):
         window += len(line) - (len(lines[i - WINDOW]) if i >= WINDOW else 0)
@@ -112,8 +124,13 @@ def main_text(page: str | None) -> str:
         elif not chars and first is not None:
             stretches.append((max(sums[first:i]), first, i))
             first = None
-    dense = [s for s in stretches if s[0] >= SURGE_CHARS or any(inside)] or sorted(
-        stretches, key=lambda s: -sum(map(len, lines[s[1]:s[2]])))[:1]
+    if not stretches:
+        return ""
+    marked = [any(inside[start:end]) for _, start, end in stretches]
+    weights = [sum(map(len, lines[start:end])) * (ARTICLE_WEIGHT if m else 1) for (_, start, end), m in zip(stretches, marked)]
+    top = weights.index(max(weights))
+    dense = [s for s, m, weight in zip(stretches, marked, weights) if s[0] >= SURGE_CHARS and (
+        m == marked[top] or weight >= OTHER_SHARE * weights[top])] or [stretches[top]]
     return "\n".join(line for _, start, end in dense for line in lines[start:end] if line)
 
 

@@ -139,6 +139,13 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "a < b")] == ["", "", "", "a < b"]
 
 
+def test_main_text_outside_marked_teasers():
+    paragraphs = ["A long sentence of the main text goes on for a while. " * 4] * 4
+    teaser = "<article><h3>Other news</h3><p>" + "A teaser says a little about something else. " * 2 + "</p></article>"
+    page = f"<body>{teaser}<div>" + "".join(f"<p>{p}</p>" for p in paragraphs) + f"</div>{teaser * 3}</body>"
+    assert html_text.main_text(page) == "\n".join(p.strip() for p in paragraphs)
+
+
 def test_identifiers_and_disclosing_terms(spark):
     # Addresses, numbers and names are made up for the test.
     texts = [f"{prose(k, 30)} Zorblatt wrote from zb@mail.example now" for k in range(4)] + [
