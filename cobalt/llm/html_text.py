@@ -6,6 +6,10 @@ are dropped: menus, headers, footers, comments leave a gap of empty lines behind
 there; sidebars, notices, adverts and forms, which may stand amid an article, leave none. Every stretch between
 a surge and a dive is kept; on a page where no stretch is dense enough, the one with the most text.
 
+An element is also furniture for its class, id or role, unless all dense text of the page stands in it. Names with
+other uses, as ``related`` or ``header``, count only where the element looks like furniture: much of it is links, or it
+has neither a dense line nor a main heading. Headings are never judged by name, nor sections by id, which often repeats a heading.
+
 Text that the page marks as an article weighs more. As teasers and reader posts may be marked so too, the heaviest
 stretch tells whether the main text is the marked or the unmarked one; the other kind must come close to its weight.
 
@@ -45,9 +49,15 @@ _FURNITURE = frozenset("nav header footer aside form button menu dialog head".sp
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|modal|nav\w*|newsletter|"
     r"notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names that main text has as well.
+_AMBIGUOUS_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:banner|header|menu|notice|related|share|sharing|social|widget)(?=$|[\s_-])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An element with this share of its text in links looks like furniture.
+LINK_SHARE = 0.3
 # Furniture that stands around an article rather than in it.
 _AROUND = re.compile(r"\b(?:nav\w*|menu|header|footer|comments?|related|breadcrumbs?)\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_CLASSES = re.compile(_NAMES.pattern.replace("class|id|role", "class|role"), re.I)
 _WHITE_SPACE = re.compile(r"\s+")
 
 
@@ -56,8 +66,10 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
     lines: list[str] = []
     inside: list[bool] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, starts furniture, starts the article
-    furniture = article = at = 0
+    open_tags: list[tuple[str, bool, bool, tuple | None]] = []  # name, starts furniture, starts the article, judged by name
+    judged: list[tuple[int, int, bool, bool, bool]] = []  # first line, line after the last, name is certain, looks like furniture, leaves a gap
+    furniture = article = at = linked = headings = 0
+    in_link = False
 
     def flush() -> None:
         text = _WHITE_SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -71,11 +83,19 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         lines.extend([""] * WINDOW)
         inside.extend([False] * WINDOW)
 
+    def judge(first: int, certain: bool, around: bool, links: int, heads: int) -> None:
+        own = lines[first:]
+        looks = linked - links >= LINK_SHARE * sum(map(len, own)) or headings == heads and max(map(len, own), default=0) < SURGE_CHARS
+        judged.append((first, len(lines), certain, looks, around))
+
     for found in _MARKUP.finditer(page):
         if not furniture:
             parts.append(page[at:found.start()])
+            linked += in_link * len(parts[-1].strip())
         at = found.end()
         name = (found[3] or "").lower()
+        if name == "a":
+            in_link = not found[2]
         if not name or name in _INLINE and not _FURNITURE_NAMES.search(" ".join(map("".join, _NAMES.findall(found[4])))) and not (
                 found[2] and any(t[0] == name for t in open_tags)):
             continue
@@ -84,20 +104,26 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if name in _VOID:
             continue
         if not found[2]:
-            names = " ".join(map("".join, _NAMES.findall(found[4])))
+            headings += name in ("h1", "h2") and not furniture
+            names = "" if name in _HEADINGS else " ".join(map("".join, (_CLASSES if name == "section" else _NAMES).findall(found[4])))
+            by_name = name not in ("html", "body", "main", "article") and bool(_FURNITURE_NAMES.search(names))
             # A header inside the article holds its headline.
-            starts = (name in _FURNITURE and not (name == "header" and article)
-                      or name not in ("html", "body", "main", "article") and bool(_FURNITURE_NAMES.search(names)))
+            starts = name in _FURNITURE and not (name == "header" and article) or by_name and name in _INLINE
             marks = name in ("article", "main") and not furniture
-            open_tags.append((name, starts, marks))
-            if starts and not furniture and not article and _AROUND.search(f"{name} {names}"):
+            around = not article and bool(_AROUND.search(f"{name} {names}"))
+            certain = bool(_FURNITURE_NAMES.search(_AMBIGUOUS_NAMES.sub("", names)))
+            open_tags.append((name, starts, marks, (len(lines), certain, around, linked, headings) if by_name and not starts and not furniture else None))
+            if starts and not furniture and around:
                 gap()
             if marks and not article:
                 gap()
             furniture, article = furniture + starts, article + marks
         elif any(t[0] == name for t in open_tags):
             while open_tags:
-                closed, started, marked = open_tags.pop()
+                closed, started, marked, named = open_tags.pop()
+                if named:
+                    flush()
+                    judge(*named)
                 if marked and article == 1:
                     gap()
                 furniture, article = furniture - started, article - marked
@@ -106,6 +132,18 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
     if not furniture:
         parts.append(page[at:])
     flush()
+    for *_, named in reversed(open_tags):
+        if named:
+            judge(*named)
+    dense = [i for i, line in enumerate(lines) if len(line) >= SURGE_CHARS]
+    # From the last to the first, so that places before a dropped element stay valid; one inside another goes with it.
+    dropped = [e for e in judged if (e[2] or e[3]) and (not dense or not e[0] <= dense[0] <= dense[-1] < e[1])]
+    outermost = []
+    for first, end, *_, around in sorted(dropped, key=lambda e: (e[0], -e[1])):
+        if not outermost or first >= outermost[-1][1]:
+            outermost.append((first, end, around))
+    for first, end, around in reversed(outermost):
+        lines[first:end], inside[first:end] = [""] * WINDOW * around, [False] * WINDOW * around
     return lines, inside
 
 

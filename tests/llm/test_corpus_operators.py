@@ -146,6 +146,14 @@ def test_main_text_outside_marked_teasers():
     assert html_text.main_text(page) == "\n".join(p.strip() for p in paragraphs)
 
 
+def test_main_text_under_names_of_furniture():
+    long = "A sentence of the text goes on for a while. " * 4
+    page = (f'<body><div class="has-sidebar"><article><div class="article-header"><h1>Head</h1></div><p>{long}</p>'
+            f'<section id="related-work"><h2 id="social-impact">Impact</h2><p>{long}</p></section><div class="notice"><p>{long}</p></div>'
+            '<div class="related"><a href="x">Other news of the day</a></div><div class="share">Share</div></article></div></body>')
+    assert html_text.main_text(page) == "\n".join(["Head", long.strip(), "Impact", long.strip(), long.strip()])
+
+
 def test_identifiers_and_disclosing_terms(spark):
     # Addresses, numbers and names are made up for the test.
     texts = [f"{prose(k, 30)} Zorblatt wrote from zb@mail.example now" for k in range(4)] + [
