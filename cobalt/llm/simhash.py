@@ -60,20 +60,28 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 GROUPS = 8
 
 
+def _pair_counts(bits: Column) -> Column:
+    """Bit counts of the 32 two-bit segments of a 64-bit number, two bits each."""
+    upper, each = F.shiftrightunsigned(bits, 1), F.lit(0x5555555555555555)
+    one, two = bits.bitwiseXOR(upper).bitwiseAND(each), bits.bitwiseAND(upper).bitwiseAND(each)
+    return one.bitwiseOR(F.shiftleft(two, 1))
+
+
 def _cells(max_bits: int) -> Column:
     """Grid cells of a fingerprint's bit counts, as an array of hashes.
 
     A fingerprint becomes the vector of bit counts of its 32 two-bit segments. The Manhattan distance of two
     such vectors is at most the number of differing bits, so fingerprints within ``max_bits`` differ in at
-    most ``max_bits`` of the ``GROUPS`` groups of segments and share the cell of the others.
+    most ``max_bits`` of the ``GROUPS`` groups of segments and share the cell of the others. Groups without a differing
+    bit are also equal in the counts of the segments that start one bit later. A cell holds these too, so that
+    unrelated fingerprints hardly ever meet.
     """
-    upper, each = F.shiftrightunsigned("fp", 1), F.lit(0x5555555555555555)
-    one, two = F.col("fp").bitwiseXOR(upper).bitwiseAND(each), F.col("fp").bitwiseAND(upper).bitwiseAND(each)
-    counts = one.bitwiseOR(F.shiftleft(two, 1))
     width = 64 // GROUPS
+    later = sum(((1 << width - 2) - 1) << width * g for g in range(GROUPS))
+    counts = _pair_counts(F.col("fp")), _pair_counts(F.shiftrightunsigned("fp", 1).bitwiseAND(F.lit(later)))
     masks = [sum(((1 << width) - 1) << (width * g) for g in chosen) for chosen in combinations(range(GROUPS), GROUPS - max_bits)]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return F.array(*[F.xxhash64(F.lit(k), counts.bitwiseAND(F.lit(signed(m)))) for k, m in enumerate(masks)])
+    return F.array(*[F.xxhash64(F.lit(k), *[c.bitwiseAND(F.lit(signed(m))) for c in counts]) for k, m in enumerate(masks)])
 
 
 def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
