@@ -54,6 +54,25 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+class Tokenizer:
+    """Token ids of whole texts by a :func:`load_encoding`; texts that it refuses go to the slower reference encoder.
+
+    The fast encoder gives up on unbroken runs of about a million spaces or line breaks.
+    """
+
+    def __init__(self, ranks_path: str):
+        self.fast, self.vocabulary, self.slow = load_encoding(ranks_path), os.path.splitext(ranks_path)[0] + ".json", None
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            import tokenizers
+
+            self.slow = self.slow or tokenizers.Tokenizer.from_file(self.vocabulary)
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, doc_id: str = "doc_id",
                text: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenised pieces: doc_id, piece, start, length, ids_crc32, and the token ``ids`` on request.
@@ -64,11 +83,11 @@ def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, doc_i
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_path)
+        tokenizer = Tokenizer(ranks_path)
         for batch in batches:
             rows = []
             for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(body or "", allowed_special="all"), CLOSING_ID], "<u4")
+                ids = np.array([*tokenizer.ids(body or ""), CLOSING_ID], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

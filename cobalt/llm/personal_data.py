@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobalt.llm.spans import SPAN, find, in_blocks, let, part
 from cobalt.llm.tables import col, read_corpus, stored
 from cobalt.llm.words import text_or_empty, total, words
 from cobalt.session import bounded_broadcast
@@ -28,11 +29,12 @@ KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    # Whole runs of the wanted length only; texts full of other numbers then have no match.
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Texts without this can't hold the kind.
-HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 CONTEXT_CHARS = 40
@@ -47,23 +49,6 @@ MIN_INFORMATION = 0.5
 # line break ends none, as names often stand in the line above an address.
 SENTENCE_END = r"(?<=[.!?])\s++(?![0-9().-])|(?<=[\u3002\uFF01\uFF1F])|\n[ \t\r]*+\n"
 
-_SPAN = "struct<start:int,end:int,value:string>"
-
-
-def find(text: Column, pattern: Column | str) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, end, value), end exclusive."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    # What lies between matches gives their positions.
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"))
-    step = lambda acc, p: F.struct(
-        (acc.at + F.length(p.gap) + F.coalesce(F.length(p.hit), F.lit(0))).alias("at"),
-        F.when(p.hit.isNull(), acc.spans).otherwise(F.array_append(acc.spans, F.struct(
-            (acc.at + F.length(p.gap)).alias("start"), (acc.at + F.length(p.gap) + F.length(p.hit)).alias("end"),
-            p.hit.alias("value")))).cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(pairs, start, step, lambda acc: acc.spans)
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -89,14 +74,15 @@ def _valid(kind: str) -> Column:
 
 def identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc, text_hash, the spans of each kind, and ``contexts`` of (entity, beside)."""
-    body, none = text_or_empty(col(text)), F.array().cast(f"array<{_SPAN}>")
+    body, none = text_or_empty(col(text)), F.array().cast(f"array<{SPAN}>")
     found = docs.select(col(doc_id).alias("doc"), F.xxhash64(body).alias("text_hash"), body.alias("body"), *[
         F.when(body.rlike(HINTS[k]), find(body, PATTERNS[k])).otherwise(none).alias(k) for k in KINDS])
     found = found.select("doc", "text_hash", "body", *[_valid(k).alias(k) for k in KINDS])
-    beside = lambda s: F.concat_ws(" ", F.substring(F.col("body"), F.greatest(s.start - CONTEXT_CHARS, F.lit(0)) + 1,
-                                                    F.least(s.start, F.lit(CONTEXT_CHARS))),
-                                   F.substring(F.col("body"), s.end + 1, F.lit(CONTEXT_CHARS)))
-    contexts = F.transform(F.concat(*KINDS), lambda s: F.struct(F.xxhash64(s.value).alias("entity"), beside(s).alias("beside")))
+    before = lambda blocks, s: part(blocks, F.greatest(s.start - CONTEXT_CHARS, F.lit(0)), F.least(s.start, F.lit(CONTEXT_CHARS)))
+    beside = lambda blocks, s: F.concat_ws(" ", before(blocks, s), part(blocks, s.end, F.lit(CONTEXT_CHARS)))
+    every = F.concat(*KINDS)
+    contexts = F.when(F.size(every) > 0, let(in_blocks(F.col("body")), lambda blocks: F.transform(every, lambda s: F.struct(
+        F.xxhash64(s.value).alias("entity"), beside(blocks, s).alias("beside"))))).otherwise(F.array().cast("array<struct<entity:bigint,beside:string>>"))
     return found.select("doc", "text_hash", *KINDS, contexts.alias("contexts"))
 
 
@@ -163,7 +149,7 @@ def sensitive_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(quoted, "|"), F.lit(r")(?!\p{L})"))
     marked = marked.select("__doc", "__hash", find(body, pattern).alias("term")).dropDuplicates(["__doc", "__hash"])
     return found.join(marked, found.doc.eqNullSafe(marked["__doc"]) & (found.text_hash == marked["__hash"]), "left").select(
-        "doc", "text_hash", *KINDS, F.coalesce("term", F.array().cast(f"array<{_SPAN}>")).alias("term"))
+        "doc", "text_hash", *KINDS, F.coalesce("term", F.array().cast(f"array<{SPAN}>")).alias("term"))
 
 
 def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

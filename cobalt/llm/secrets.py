@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobalt.llm.personal_data import find
+from cobalt.llm.spans import find, in_blocks, let, part
 from cobalt.llm.tables import col, stored
 from cobalt.llm.words import text_or_empty, words
 from cobalt.session import bounded_broadcast
@@ -40,8 +40,9 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     """One row per candidate: doc, start, end, value, and the text ``before`` it."""
     body = text_or_empty(col(text))
     spans = docs.where(body.rlike(CANDIDATE)).select(col(doc_id).alias("doc"), body.alias("body"), find(body, CANDIDATE).alias("spans"))
-    before = lambda s: F.substring(F.col("body"), F.greatest(s.start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s.start, F.lit(CONTEXT_CHARS)))
-    cut = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), before(s).alias("before")))
+    before = lambda blocks, s: part(blocks, F.greatest(s.start - CONTEXT_CHARS, F.lit(0)), F.least(s.start, F.lit(CONTEXT_CHARS)))
+    cut = let(in_blocks(F.col("body")), lambda blocks: F.transform("spans", lambda s: F.struct(
+        s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), before(blocks, s).alias("before"))))
     return spans.select("doc", F.explode(cut).alias("f")).select("doc", "f.*")
 
 
