@@ -7,7 +7,8 @@ similarity of their sets, which the set sizes bound from above: texts whose size
 compared.
 
 Defined results: a text without any signature is represented by one for its whole sequence of words, so equal texts
-always have equal fingerprints; NULL reads as the empty text; repeated rows stay repeated.
+always have equal fingerprints; NULL reads as the empty text; repeated rows stay repeated, and rows without an id have
+results like any other; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobalt.llm.components import components
+from cobalt.llm.components import classes_in_cells
 from cobalt.llm.tables import col, stored
-from cobalt.llm.words import words
+from cobalt.llm.words import text_or_empty, words
 
 # Frequent function words of English, German, French and Spanish.
 ANCHORS = (
@@ -41,9 +42,9 @@ def with_signatures(docs: DataFrame, text: str = "text", into: str = "signatures
     chain = lambda k: [F.get("__w", F.get("__at", k + j)) for j in range(1, CHAIN)]
     found = F.transform("__at", lambda i, k: F.when(
         (i > 0) & (i - F.coalesce(F.get("__at", k - 1), F.lit(-1)) > 1) & (k + CHAIN <= F.size("__at")),
-        F.hash(F.get("__w", i - 1), F.get("__w", i), *chain(k))))
+        F.xxhash64(F.get("__w", i - 1), F.get("__w", i), *chain(k))))
     step = step.select(*keep, "__w", F.array_distinct(F.filter(found, lambda h: h.isNotNull())).alias("__s"))
-    whole = F.array(F.hash(F.array_join("__w", " ")))
+    whole = F.array(F.xxhash64(F.array_join("__w", " ")))
     return step.select(*keep, F.sort_array(F.when(F.size("__s") > 0, F.col("__s")).otherwise(whole)).alias(into))
 
 
@@ -55,19 +56,17 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def as_text(signatures: Column) -> Column:
-    """A fingerprint as text: eight hexadecimal digits for each signature."""
-    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """A fingerprint as text: sixteen hexadecimal digits for each signature."""
+    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s), 16, "0")), "")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs``: doc_id and class_id, the smallest id reachable over links of ``similarity``.
+def _classes(marked: DataFrame, similarity: float) -> DataFrame:
+    """For a stored table of (doc_id, s, node), ``node`` being a hash of the set ``s``: the ``class_id`` of every node.
 
     Equal sets are collapsed first. Sets are then partitioned by size, each partition spanning the sizes that can
     still reach the similarity, and a set meets only its own partition and the next. There two sets are compared
     if they share one of their rarest signatures: more than ``1 - similarity`` of a set can't be missing.
     """
-    marked = stored(with_signatures(docs, text, "__s").select(col(doc_id).alias("doc_id"), F.col("__s").alias("s"))
-                    .withColumn("node", F.xxhash64("s")), "spot-signatures")
     sets = stored(marked.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.any_value("s").alias("s")), "spot-sets")
     how_common = sets.select("node", F.explode("s").alias("sig")).join(
         sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sig", "left")
@@ -75,14 +74,37 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ordered = how_common.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "sig"))).alias("o"))
     prefix = F.slice("o", F.lit(1), F.size("o") - F.ceil(F.size("o") * similarity).cast("int") + 1)
     part = F.floor(F.log(F.size("o").cast("double")) / F.log(F.lit(1 / similarity))).cast("int")
-    keyed = stored(ordered.select("node", part.alias("part"), F.explode(F.filter(prefix, lambda x: x.n > 1)).alias("x"))
-                   .select("node", "part", "x.sig"), "spot-prefixes")
-    other = keyed.select("sig", F.col("node").alias("node_b"), F.explode(F.array("part", F.col("part") - 1)).alias("part"))
-    pairs = keyed.join(other, ["sig", "part"]).where("node <> node_b").select(
-        F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+    keyed = ordered.select("node", part.alias("part"), F.explode(F.filter(prefix, lambda x: x.n > 1)).alias("x"))
+    cells = keyed.select("node", "x.sig", F.explode(F.array("part", F.col("part") - 1)).alias("part"))
     left, right = (sets.select(F.col("node").alias(n), F.col("s").alias(f"s_{n}")) for n in ("a", "b"))
-    links = pairs.join(left, "a").join(right, "b").where(likeness(F.col("s_a"), F.col("s_b"), similarity) >= similarity)
-    linked = components(links.select("a", "b")).withColumnRenamed("node", "linked")
+    alike = lambda pairs: pairs.join(left, "a").join(right, "b").where(likeness(F.col("s_a"), F.col("s_b"), similarity) >= similarity)
+    linked = classes_in_cells(cells.select("node", F.xxhash64("sig", "part").alias("cell")), alike).withColumnRenamed("node", "linked")
     rooted = sets.join(linked, F.col("node") == F.col("linked"), "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
-    return marked.join(rooted.join(named, "root").select("node", "class_id"), "node").select("doc_id", "class_id")
+    return rooted.join(named, "root").select("node", "class_id")
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs``: doc_id and class_id, the smallest id reachable over links of ``similarity``."""
+    marked = stored(with_signatures(docs, text, "__s").select(col(doc_id).alias("doc_id"), F.col("__s").alias("s"))
+                    .withColumn("node", F.xxhash64("s")), "spot-signatures")
+    return marked.join(_classes(marked, similarity), "node").select("doc_id", "class_id")
+
+
+def compare_versions(versions: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """How alike the fingerprint of each text is to those of an edited version and of another document.
+
+    ``versions`` has doc_id, text, edited_text and next_id, the id of the other document. The result has one row for each of its rows:
+    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (0 to 1) and class_id, the
+    smallest id among the near copies of the text. Where several rows have the id ``next_id``, the text with the smallest
+    hash counts; where none has, ``near_next`` is NULL.
+    """
+    edited = text_or_empty(F.col("edited_text"))
+    rows = versions.select("doc_id", "next_id", text_or_empty(F.col("text")).alias("text"), edited.alias("edited_text"))
+    rows = with_signatures(with_signatures(rows, "text", "s"), "edited_text", "edited")
+    rows = stored(rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+                              F.xxhash64("text").alias("text_hash"), "s", "edited", F.xxhash64("s").alias("node")), "spot-versions")
+    others = rows.groupBy(F.col("doc_id").alias("other_id")).agg(F.min(F.struct("text_hash", "s")).alias("other"))
+    compared = rows.join(others, F.col("next_id").eqNullSafe(F.col("other_id")), "left").join(_classes(rows, similarity), "node")
+    return compared.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("s")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
+                           likeness(F.col("s"), F.col("edited")).alias("near_edited"), likeness(F.col("s"), F.col("other.s")).alias("near_next"), "class_id")
