@@ -1,34 +1 @@
 """Column helpers built only from Spark's built-in expressions, so they stay inside whole-stage codegen."""
-
-from cobalt.functions.numeric import (
-    cents,
-    int32_lenient,
-    ratio_half_up,
-    sum_exact,
-    value_magnitude,
-)
-from cobalt.functions.text import join_present, split_keep_empty
-from cobalt.functions.time import (
-    epoch_day_text,
-    epoch_month_text,
-    epoch_range,
-    ts_literal,
-    utc_day_text,
-    utc_month_text,
-)
-
-__all__ = [
-    "cents",
-    "epoch_day_text",
-    "epoch_month_text",
-    "epoch_range",
-    "int32_lenient",
-    "join_present",
-    "ratio_half_up",
-    "split_keep_empty",
-    "sum_exact",
-    "ts_literal",
-    "utc_day_text",
-    "utc_month_text",
-    "value_magnitude",
-]

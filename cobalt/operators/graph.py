@@ -128,6 +128,31 @@ def hops_to_landmarks(
         frontier = step
 
 
+def shortest_routes(links: DataFrame) -> DataFrame:
+    """Shortest directed path between any two different vertices: ``(src, dst, length, path)``.
+
+    ``links`` has one row ``(src, dst, length)`` per linked pair, with whole, non-negative lengths. Each round extends the routes
+    that the round before found or shortened by one link, and ends when none gets shorter. Only the last stop before the end is
+    compared; paths are put together once per improved route. The result has a row per pair, so it suits graphs
+    whose vertices are few however many trips they have.
+    """
+    shared_dir(links.sparkSession)
+    links = links.checkpoint()
+    onward = bounded_broadcast(links.select(F.col("src").alias("stop"), F.col("dst").alias("end"), F.col("length").alias("more")))
+    known = links.select("src", "dst", "length", F.array("src", "dst").alias("path")).checkpoint()
+    changed = known
+    while not changed.isEmpty():
+        longer = changed.join(onward, F.col("dst") == F.col("stop")).where("src <> end")
+        best = longer.groupBy("src", "end").agg(F.min(F.struct((F.col("length") + F.col("more")).alias("length"), "stop")).alias("best"))
+        before = known.select("src", F.col("dst").alias("end"), F.col("length").alias("old"))
+        better = best.join(before, ["src", "end"], "left").where(F.col("old").isNull() | (F.col("best.length") < F.col("old")))
+        start = changed.select("src", F.col("dst").alias("stop"), "path")
+        changed = better.select("src", "end", "best.length", "best.stop").join(start, ["src", "stop"]).select(
+            "src", F.col("end").alias("dst"), "length", F.array_append("path", F.col("end")).alias("path")).checkpoint()
+        known = known.join(changed.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(changed).checkpoint()
+    return known
+
+
 def distance_maps(ids: DataFrame, hops: DataFrame) -> DataFrame:
     """Hop counts as one map per vertex, ``(id, distances)`` with ``{landmark: distance}``.
 

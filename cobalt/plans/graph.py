@@ -137,6 +137,28 @@ def distance_maps(spark: SparkSession, base: str) -> DataFrame:
     return G.distance_maps(ids, G.hops_to_landmarks(ids, pairs, ids.select(F.col("id").alias("landmark"))))
 
 
+def landmark_distances(spark: SparkSession, base: str, landmarks: tuple[int, ...] = LANDMARKS) -> DataFrame:
+    """One row per vertex with a column ``hops_to_<landmark>`` for each landmark, looked up in the distance maps; NULL if unreachable."""
+    maps = distance_maps(spark, base)
+    return maps.select("id", *[G.distance_to(m).alias(f"hops_to_{m}") for m in landmarks])
+
+
+def quickest_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The quickest way between any two zones: src, dst, seconds and the zones on the way.
+
+    A direct ride takes the median duration of the usable trips between two zones: those that end after they begin, within a day.
+    """
+    micros = F.unix_micros("lpep_dropoff_datetime") - F.unix_micros("lpep_pickup_datetime")
+    ids = bounded_broadcast(G.vertex_ids(vertices(spark, base)))
+    rides = _trips(spark, base).select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"), micros.alias("micros"))
+    usable = rides.where((F.col("micros") > 0) & (F.col("micros") <= 24 * 3600 * 1_000_000))
+    for end in ("src", "dst"):
+        usable = usable.join(ids.select(F.col("id").alias(end)), end, "left_semi")
+    # Twice the median is a whole number, so lengths add up exactly.
+    lengths = usable.where("src <> dst").groupBy("src", "dst").agg((F.median("micros") * 2).cast("bigint").alias("length"))
+    return G.shortest_routes(lengths).select("src", "dst", (F.col("length") / 2_000_000).alias("seconds"), "path")
+
+
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of every vertex (reset 0.17, tolerance 0.01), scaled to sum to the vertex count."""
     ids, pairs = _clean_pairs(spark, base)

@@ -31,6 +31,12 @@ FEE_PERIOD = ("2015-10-01", "2015-10-31")
 # changes, and new exports land in the newest ranges, so a merge rewrites only those.
 HEIGHT_RANGE = 10_000
 
+# Blocks within which one task puts an account's payments in order.
+ORIGIN_BLOCKS = 1_000
+
+# Summaries of senders keep up to 2 to this power of them, for an error of about 0.4%.
+SKETCH_SIZE = 16
+
 # Gas-price bands are this many wei wide (10 gwei).
 GAS_BAND_WEI = 10_000_000_000
 
@@ -338,11 +344,11 @@ def miner_daily_share(spark: SparkSession, base: str) -> DataFrame:
 # Movements of value
 
 
-def _transfers(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct transactions in exported blocks, with sender and receiver in lower case."""
+def _transfers(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Distinct transactions in exported blocks, with sender and receiver in lower case and the columns ``more``."""
     tx = _transactions(spark, base).select(
         "hash", "block_hash", "block_number", "transaction_index", F.lower("from_address").alias("sender"),
-        F.lower("to_address").alias("receiver"), "value")
+        F.lower("to_address").alias("receiver"), "value", *more)
     known = bounded_broadcast(_blocks(spark, base).select(F.col("hash").alias("block_hash")))
     # Rows sharing a transaction hash are copies, so a whole-row distinct keeps one per hash.
     return tx.join(known, "block_hash", "left_semi").distinct()
@@ -390,6 +396,82 @@ def funds_trace(spark: SparkSession, base: str, source: str | None = None) -> Da
     return reached.select("account", "since.block_number", "since.transaction_index")
 
 
+def _payments(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Transfers of value between two known accounts."""
+    return _transfers(spark, base, *more).where((F.col("value") > 0) & F.col("sender").isNotNull() & F.col("receiver").isNotNull())
+
+
+def payment_origins(spark: SparkSession, base: str, blocks_together: int = ORIGIN_BLOCKS) -> DataFrame:
+    """Beside each payment the latest one that its sender had received before, and the seconds between the two.
+
+    Each payment is an event of its sender and one of its receiver. Putting an account's events in order shows what it received
+    last. Accounts are split into ranges of ``blocks_together`` blocks, so that a busy exchange is shared among tasks; what
+    was received last before a range enters it as its first event.
+    """
+    paid = _payments(spark, base, "block_timestamp")
+    # Ascending order of these puts the latest payment first, and of several at one place the smallest hash.
+    received = F.struct((-F.col("block_number")).alias("b"), (-F.col("transaction_index")).alias("i"), "hash", "value", "block_timestamp")
+    event = lambda account, got: F.struct(F.col(account).alias("account"), F.when(F.lit(got), received).alias("got"))
+    events = paid.select("hash", "value", "block_number", "transaction_index", "block_timestamp", F.explode(F.array(
+        event("sender", False), event("receiver", True))).alias("e")).select("*", "e.account", "e.got").drop("e")
+    events = events.withColumn("span", F.floor(F.col("block_number") / blocks_together)).withColumn("step", F.when(F.col("got").isNull(), 1).otherwise(2))
+    spans = events.groupBy("account", "span").agg(F.min("got").alias("got"))
+    before = F.last("got", ignorenulls=True).over(Window.partitionBy("account").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.select("account", "span", before.alias("got")).where("got is not null").withColumn("step", F.lit(0))
+    # At one place payments are sent before others arrive, as those are no earlier.
+    order = [F.col("step") > 0, "block_number", "transaction_index", "step", F.desc("hash")]
+    last = F.last("got", ignorenulls=True).over(Window.partitionBy("account", "span").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    traced = events.unionByName(opening, allowMissingColumns=True).withColumn("previous", last).where("step = 1")
+    return traced.select("hash", F.col("account").alias("sender"), "value", F.col("previous.hash").alias("previous_hash"),
+                         F.col("previous.value").alias("previous_value"), (F.col("block_timestamp") - F.col("previous.block_timestamp")).alias("rest_seconds"))
+
+
+def sender_summaries(spark: SparkSession, base: str, path: str) -> None:
+    """Write one summary of the active senders per month to ``path``: month, senders (a theta sketch).
+
+    Summaries can be merged and intersected, so later questions need no second look at the transactions.
+    """
+    active = pair_with_blocks(_transactions(spark, base).select("block_hash", "from_address"), _blocks(spark, base), ["timestamp"])
+    active.where(F.col("from_address").isNotNull()).groupBy(epoch_month_text(F.col("timestamp")).alias("month")).agg(
+        F.theta_sketch_agg(F.lower("from_address"), SKETCH_SIZE).alias("senders")).write.parquet(path)
+
+
+def sender_retention(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """For each pair of months, how many senders the earlier one had and how many of them were active in the later one.
+
+    Estimates from monthly summaries, within about one percent. There are as many summaries as months.
+    """
+    path = path or join_path(run_dir(spark, "ledger-senders"), "months")
+    sender_summaries(spark, base, path)
+    months = spark.read.schema("month string, senders binary").parquet(path)
+    later = bounded_broadcast(months.select(F.col("month").alias("later_month"), F.col("senders").alias("later")), max_rows=10_000)
+    both = months.join(later, F.col("month") < F.col("later_month"))
+    return both.select("month", "later_month", F.theta_sketch_estimate("senders").alias("senders"),
+                       F.theta_sketch_estimate(F.theta_intersection("senders", "later")).alias("returning_senders"))
+
+
+def account_clustering(spark: SparkSession, base: str) -> DataFrame:
+    """Partners of each account, how many pairs of them are partners themselves, and that number's share of all pairs.
+
+    Every link points from the end with fewer partners to the one with more. A triangle then has one corner with two links
+    going out, and no account has many of those, not even an exchange that trades with everybody.
+    """
+    shared_dir(spark)
+    pairs = _payments(spark, base).where("sender <> receiver").select(F.least("sender", "receiver").alias("a"), F.greatest("sender", "receiver").alias("b")).distinct().checkpoint()
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("account")).groupBy("account").agg(F.count(F.lit(1)).alias("partner_count")).checkpoint()
+    rank = lambda end: partners.select(F.col("account").alias(end), F.struct("partner_count", "account").alias(f"{end}_rank"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    links = ranked.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high")).select(
+        F.col("low.account").alias("low"), F.col("high.account").alias("high"), F.col("high.partner_count").alias("n")).checkpoint()
+    other = links.select("low", F.col("high").alias("top"), F.col("n").alias("top_n"))
+    corners = links.join(other, "low").where(F.struct("n", "high") < F.struct("top_n", "top")).select("low", F.col("high").alias("middle"), "top")
+    closed = corners.join(links.select(F.col("low").alias("middle"), F.col("high").alias("top")), ["middle", "top"])
+    triangles = closed.select(F.explode(F.array("low", "middle", "top")).alias("account")).groupBy("account").agg(F.count(F.lit(1)).alias("found"))
+    n, found = F.col("partner_count"), F.coalesce("found", F.lit(0))
+    return partners.join(triangles, "account", "left").select("account", n, found.cast("bigint").alias("triangle_count"),
+                                                              F.when(n > 1, found / (n * (n - 1) / 2)).alias("clustering"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Keyed loads
 

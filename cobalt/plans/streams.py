@@ -13,7 +13,10 @@ drop what arrives too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +33,7 @@ from cobalt.operators.logs import (
     window_bounds,
 )
 from cobalt.operators.relational import top_k_per_group
-from cobalt.session import is_dir, join_path, make_dirs, use_utc
+from cobalt.session import is_dir, join_path, make_dirs, shared_dir, use_utc
 from cobalt.streaming.runner import (
     AVAILABLE_NOW,
     StreamRun,
@@ -57,6 +60,18 @@ SUCCESS_TRIGGER = {"processingTime": "10 seconds"}
 # Request-count threshold of a host within one window.
 RATE_LIMIT = 100
 
+# Failed requests in a row that make the next success suspicious.
+MIN_FAILURES = 3
+
+# Minutes of a host's records that one task puts in order.
+ORDERED_MINUTES = 10
+
+# A page counts as leading to an error that comes within this many seconds.
+ERROR_WITHIN_SECONDS = 60
+
+# Paths through the site are reported from this many visits, and from this share of all visits.
+MIN_PATH_VISITS, MIN_PATH_SHARE = 10, 0.001
+
 # A host that is silent for this long has ended its visit.
 SESSION_PAUSE = "30 minutes"
 
@@ -485,3 +500,108 @@ def stream_rate_baseline_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Host minutes far above the host's usual per-minute rate, from the stream's final minute counts."""
     counts = _updated(spark, "stream-host-minutes", host_minute_counts_query(lines(spark, base)), ["hostname", "window_start"])
     return rate_baseline_anomalies(counts)
+
+
+# ---------------------------------------------------------------------------------------------
+# Orders of requests. The stream lands typed records; what is asked about their order is answered from the landed
+# table, so that lines that come late still count.
+
+PATH_SCHEMA = "path string, page_count int, visit_count bigint"
+# The search needs some bound; no visit is as long.
+MAX_PATH_PAGES = 2**31 - 1
+RECORD_FIELDS = ["idx", "hostname", "request_time", "method", "url", "responsecode", "bytes"]
+
+
+def failure_bursts(typed: DataFrame, min_failures: int = MIN_FAILURES, pause_minutes: int = 30, minutes_together: int = ORDERED_MINUTES) -> DataFrame:
+    """Successful requests right after ``min_failures`` or more failed ones of the same host.
+
+    A success or a pause ends a run of failures. Each host's records are put in order within spans of a few minutes, so that a busy
+    host is shared among tasks. Only the first and last run of a span can belong to a longer one; these few are then joined up
+    over the spans.
+    """
+    pause = pause_minutes * 60
+    distinct = typed.select(*RECORD_FIELDS).distinct()
+    step = distinct.select("hostname", "idx", F.unix_seconds("request_time").alias("t"), (F.col("responsecode") < 400).alias("ok"))
+    step = step.withColumn("span", F.floor(F.col("t") / (60 * minutes_together)))
+    order = Window.partitionBy("hostname", "span").orderBy("t", "idx", "ok")
+    begins = F.lag("ok").over(order) | (F.col("t") - F.lag("t").over(order) >= pause)
+    step = step.withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int")).withColumn("run", F.sum("begins").over(order))
+    success = F.when(F.col("ok"), F.struct("t", "idx"))
+    runs = step.groupBy("hostname", "span", "run").agg(
+        F.count_if(~F.col("ok")).alias("failures"), F.min(F.when(~F.col("ok"), F.col("t"))).alias("first"), F.max(success).alias("success"),
+        F.min("t").alias("start"), F.max("t").alias("end"))
+    last_run = F.max("run").over(Window.partitionBy("hostname", "span"))
+    runs = runs.withColumn("edge", (F.col("run") == 0) | (F.col("run") == last_run))
+    edges = Window.partitionBy("hostname").orderBy("span", "run")
+    apart = F.lag("success").over(edges).isNotNull() | (F.col("start") - F.lag("end").over(edges) >= pause) | (F.col("run") > 0)
+    chained = runs.where("edge").withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("chain", F.sum("begins").over(edges))
+    joined = chained.groupBy("hostname", "chain").agg(F.sum("failures").alias("failures"), F.min("first").alias("first"), F.max("success").alias("success"))
+    columns = ["hostname", "failures", "first", "success"]
+    found = joined.select(*columns).unionByName(runs.where("not edge").select(*columns)).where(F.col("success").isNotNull() & (F.col("failures") >= min_failures))
+    return found.select("hostname", F.timestamp_seconds("first").alias("first_failure"), F.timestamp_seconds("success.t").alias("success_time"),
+                        F.col("success.idx").alias("success_idx"), F.col("failures").alias("failure_count"))
+
+
+def stream_failure_bursts(spark: SparkSession, base: str, min_failures: int = MIN_FAILURES) -> DataFrame:
+    """Hosts whose requests failed several times in a row and then succeeded, as when a password is guessed."""
+    return failure_bursts(stream_regex_parse(spark, base), min_failures)
+
+
+def pages_before_errors(typed: DataFrame, within: int = ERROR_WITHIN_SECONDS) -> DataFrame:
+    """Per url, how many requests there were and how many of them the same host followed by an error within ``within`` seconds.
+
+    The first and last error in each stretch of ``within`` seconds are enough to tell: a request is followed by the last error of
+    its own stretch or by the first of the next. So no request is ever paired with single errors.
+    """
+    step = typed.select("hostname", "url", F.unix_seconds("request_time").alias("t"), (F.col("responsecode") >= 400).alias("failed"))
+    step = step.withColumn("stretch", F.floor(F.col("t") / within))
+    errors = step.where("failed").groupBy("hostname", "stretch").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    own = errors.select("hostname", "stretch", "last", F.lit(None).cast("bigint").alias("first"))
+    following = errors.select("hostname", (F.col("stretch") - 1).alias("stretch"), F.lit(None).cast("bigint").alias("last"), "first")
+    near = own.unionByName(following).groupBy("hostname", "stretch").agg(F.max("last").alias("last"), F.max("first").alias("next"))
+    # Requests of one url and second count together, so a busy host is reduced before the join.
+    requests = step.groupBy("hostname", "stretch", "url", "t").agg(F.count(F.lit(1)).alias("n"))
+    followed = F.coalesce(F.col("last") > F.col("t"), F.lit(False)) | F.coalesce(F.col("next") - F.col("t") <= within, F.lit(False))
+    per_url = requests.join(near, ["hostname", "stretch"], "left").groupBy("url").agg(
+        F.sum("n").alias("request_count"), F.coalesce(F.sum(F.when(followed, F.col("n"))), F.lit(0)).alias("followed_count"))
+    return per_url.withColumn("followed_share", F.col("followed_count") / F.col("request_count"))
+
+
+def stream_pages_before_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Pages after which visitors soon run into an error, with how often that happens."""
+    return pages_before_errors(stream_regex_parse(spark, base))
+
+
+def page_visits(typed: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Pages that each visit viewed, in order: one row ``(pages)`` per visit, an array of urls.
+
+    Visits hold successful requests for pages; a pause ends them. A visit is one row, so it has to fit a task.
+    """
+    page = (F.col("method") == "GET") & (F.col("responsecode") == 200) & (F.col("url").endswith(".html") | F.col("url").endswith("/"))
+    views = typed.select(*RECORD_FIELDS).where(page).distinct().select("hostname", "idx", "url", F.unix_seconds("request_time").alias("t"))
+    order = Window.partitionBy("hostname").orderBy("t", "idx", "url")
+    begins = F.coalesce(F.col("t") - F.lag("t").over(order) >= 60 * pause_minutes, F.lit(True)).cast("int")
+    visits = views.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(order))
+    viewed = visits.groupBy("hostname", "visit").agg(F.sort_array(F.collect_list(F.struct("t", "idx", "url"))).alias("views"))
+    return viewed.select(F.col("views.url").alias("pages"))
+
+
+def shared_paths(visits: DataFrame, min_visits: int = MIN_PATH_VISITS, min_share: float = MIN_PATH_SHARE) -> DataFrame:
+    """Sequences of two or more pages that enough visits contain, with or without others in between."""
+    spark = visits.sparkSession
+    n = visits.count()
+    least = max(min_visits, math.ceil(round(min_share * n, 6)))
+    if n < least:
+        return spark.createDataFrame([], PATH_SCHEMA)
+    # Half a visit less than the threshold, so that rounding can't raise it.
+    search = PrefixSpan(minSupport=(least - 0.5) / n, maxPatternLength=MAX_PATH_PAGES, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(visits.select(F.transform("pages", lambda p: F.array(p)).alias("sequence")))
+    pages = F.flatten("sequence")
+    return found.where(F.size("sequence") > 1).select(F.array_join(pages, " ").alias("path"), F.size(pages).alias("page_count"), F.col("freq").alias("visit_count"))
+
+
+def stream_shared_paths(spark: SparkSession, base: str) -> DataFrame:
+    """The ways through the site that many visits share."""
+    visits = page_visits(stream_regex_parse(spark, base))
+    shared_dir(spark)
+    return shared_paths(visits.checkpoint())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobalt.functions.numeric import sum_exact
@@ -40,6 +40,12 @@ CELLS_PER_DOUBLING = 4
 # Trips that a cell needs for an estimate of its own.
 MIN_CELL_TRIPS = 5
 
+# Demand forecast: pickups of the first period are learned from, hours from its end to the last day are forecast.
+DEMAND_PERIODS = ("2023-01-01", "2023-12-01", "2024-01-01")
+
+# Trips that last longer than this are meter faults and occupy no cab.
+LONGEST_TRIP_SECONDS = 24 * 3600
+
 # Costly short trips: fare strictly above this many dollars, distance strictly below this many miles.
 COSTLY_FARE = 50.0
 SHORT_DISTANCE = 1.0
@@ -395,3 +401,51 @@ def load_monthly_exports(spark: SparkSession, pattern: str, out: str | None = No
     exports = read_declared(spark, pattern, GREEN_TRIPS, "csv", **CSV_TEXT, nullValue=CSV_NO_VALUE, multiLine="true", mode="FAILFAST")
     exports.write.parquet(target)
     return spark.read.schema(GREEN_TRIPS).parquet(target)
+
+
+def peak_underway(spark: SparkSession, base: str) -> DataFrame:
+    """The most trips under way at once per pickup zone and UTC day, and the first instant at which it is reached.
+
+    A trip is cut at midnight into one part per day, so days are counted independently of each other and a busy zone is
+    shared among tasks. Begins and ends at the same instant are netted before anything is put in order: the running count of a
+    zone's day sees each instant once, however many trips there are.
+    """
+    trips = _trips(spark, base).select("PULocationID", F.unix_micros(PICKUP).alias("start"), F.unix_micros(DROPOFF).alias("end"))
+    usable = trips.where((F.col("end") > F.col("start")) & (F.col("end") - F.col("start") <= LONGEST_TRIP_SECONDS * 1_000_000))
+    micros = 86_400_000_000
+    number = lambda instant: F.expr(f"({instant} - pmod({instant}, {micros})) div {micros}")
+    days = usable.withColumn("last", F.col("end") - 1).select("*", F.explode(F.sequence(number("start"), number("last"))).alias("n"))
+    midnight = F.col("n") * micros
+    step = lambda at, change: F.struct(at.alias("at"), F.lit(change).alias("change"))
+    begins, ends = step(F.greatest("start", midnight), 1), step(F.least("end", midnight + micros), -1)
+    steps = days.select("PULocationID", "n", F.explode(F.array(begins, ends)).alias("s")).groupBy("PULocationID", "n", "s.at").agg(F.sum("s.change").alias("change"))
+    order = Window.partitionBy("PULocationID", "n").orderBy("at")
+    running = steps.withColumn("underway", F.sum("change").over(order))
+    peak = running.groupBy("PULocationID", "n").agg(F.max(F.struct("underway", (-F.col("at")).alias("before"))).alias("peak"))
+    return peak.select("PULocationID", F.date_from_unix_date(F.col("n").cast("int")).alias("day"), F.col("peak.underway").alias("peak_trips"),
+                       F.timestamp_micros(-F.col("peak.before")).alias("peak_start"))
+
+
+def demand_forecast(spark: SparkSession, base: str, periods: tuple[str, str, str] = DEMAND_PERIODS) -> DataFrame:
+    """Expected and actual pickups per zone and UTC hour of the forecast period.
+
+    The expectation is the zone's usual number of pickups in that hour of the week: its trips of the learning period in such
+    hours, divided by how many such hours there were. Zones without a trip in the learning period are left out.
+    """
+    first, split, end = (ts_literal(day) for day in periods)
+    hour = F.date_trunc("hour", PICKUP)
+    hourly = _trips(spark, base).where(F.col(PICKUP) >= first).where(F.col(PICKUP) < end).groupBy("PULocationID", hour.alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    # Both periods from one scan: counts per zone and hour are few, whatever the number of trips.
+    hour_of_week = lambda at: F.pmod(F.floor(F.unix_seconds(at) / 3600), F.lit(168)).cast("int")
+    hours = lambda a, b: F.sequence(a, b - F.expr("interval 1 hour"), F.expr("interval 1 hour"))
+    calendar = spark.range(1).select(F.explode(hours(first, split)).alias("at")).groupBy(hour_of_week(F.col("at")).alias("week_hour")).agg(
+        F.count(F.lit(1)).alias("hours"))
+    learned = hourly.where(F.col("pickup_hour") < split)
+    usual = learned.groupBy("PULocationID", hour_of_week(F.col("pickup_hour")).alias("week_hour")).agg(F.sum("trips").alias("usual"))
+    wanted = learned.select("PULocationID").distinct().select("PULocationID", F.explode(hours(split, end)).alias("pickup_hour"))
+    wanted = wanted.withColumn("week_hour", hour_of_week(F.col("pickup_hour"))).join(F.broadcast(calendar), "week_hour", "left")
+    came = hourly.where(F.col("pickup_hour") >= split)
+    joined = wanted.join(usual, ["PULocationID", "week_hour"], "left").join(came, ["PULocationID", "pickup_hour"], "left")
+    expected = F.coalesce(F.col("usual") / F.col("hours"), F.lit(0.0))
+    return joined.select("PULocationID", "pickup_hour", expected.alias("expected_trips"), F.coalesce("trips", F.lit(0)).cast("bigint").alias("actual_trips"))

@@ -37,12 +37,6 @@ def test_declared_schema_reads_a_folder_and_a_pattern(spark, scratch):
     assert read_declared(spark, folder + "/part*.parquet", TAXI_ZONES).count() == 3
 
 
-def test_edge_count_reads_every_matching_file(spark, sf_small):
-    from cobalt.sources.tables import read_table
-
-    assert graph.edge_count(spark, sf_small).first().edge_count == read_table(spark, sf_small, "green_trips").count()
-
-
 def test_ledger_schema_lists_types(spark, sf_small):
     rows = ledger.schema(spark, sf_small).collect()
     assert len([r for r in rows if r.table_name == "eth_blocks"]) == 9

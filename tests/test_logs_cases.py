@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import time
 from datetime import datetime, timezone
 
@@ -172,12 +174,27 @@ def test_stream_equals_batch_on_real_lines(spark, sf_small):
     assert streamed == {(r.window_start, r.window_end): r["count"] for r in batch.collect()}
 
 
-def test_console_sink_prints_untruncated(spark, base):
-    from cobalt.streaming.runner import to_console
-
-    query = to_console(streams.records_query(streams.lines(spark, base)), num_rows=100, trigger=AVAILABLE_NOW)
-    query.awaitTermination(120)
-    assert not query.isActive and query.exception() is None
+CONSOLE_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from cobalt.plans import streams
+from cobalt.streaming.runner import to_console
+
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "1")
+         .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+query = to_console(streams.records_query(streams.lines(spark, sys.argv[1])), num_rows=100, trigger={"availableNow": True})
+query.awaitTermination(120)
+"""
+
+
+def test_console_sink_prints_long_records_whole(scratch):
+    # More rows than Spark's usual twenty, and a record far longer than its usual column.
+    long = "7,h,5,GET,/" + "x" * 500 + ",200,3"
+    write_log_file(os.path.join(scratch, "log_lines.parquet"), [(k, f"{k},h,5,GET,/p{k},200,3") for k in range(40)] + [(60, long)])
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # A session of its own, as only a new process shows what the sink prints.
+    ran = subprocess.run([sys.executable, "-c", CONSOLE_JOB, scratch], cwd=root, capture_output=True, text=True, timeout=300)
+    assert long in ran.stdout and "39,h,5,GET,/p39,200,3" in ran.stdout and "1970-01-01 00:01:00" in ran.stdout, ran.stderr[-2000:]
 
 
 def test_split_keeps_empty_records_and_breaks_urls_at_spaces(spark, scratch):

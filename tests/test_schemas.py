@@ -50,6 +50,16 @@ SCHEMAS = [
     (ledger.funds_trace, "account string, block_number bigint, transaction_index bigint"),
     (graph.distance_maps, "id int, distances map<int,int>"),
     (streams.stream_host_sessions, "hostname string, session_start timestamp, session_end timestamp, request_count bigint"),
+    (trips.peak_underway, "PULocationID int, day date, peak_trips bigint, peak_start timestamp"),
+    (trips.demand_forecast, "PULocationID int, pickup_hour timestamp, expected_trips double, actual_trips bigint"),
+    (ledger.payment_origins, "hash string, sender string, value decimal(38,0), previous_hash string, previous_value decimal(38,0), rest_seconds bigint"),
+    (ledger.sender_retention, "month string, later_month string, senders bigint, returning_senders bigint"),
+    (ledger.account_clustering, "account string, partner_count bigint, triangle_count bigint, clustering double"),
+    (graph.quickest_routes, "src int, dst int, seconds double, path array<int>"),
+    (graph.landmark_distances, "id int, hops_to_1 int, hops_to_82 int, hops_to_161 int"),
+    (streams.stream_failure_bursts, "hostname string, first_failure timestamp, success_time timestamp, success_idx bigint, failure_count bigint"),
+    (streams.stream_pages_before_errors, "url string, request_count bigint, followed_count bigint, followed_share double"),
+    (streams.stream_shared_paths, "path string, page_count int, visit_count bigint"),
     (graph.edge_count, "edge_count bigint"),
     (graph.vertices, "id int, Borough string, Zone string, service_zone string"),
     (graph.edges, "src int, dst int"),
