@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobalt.llm.tables import stored
@@ -38,10 +38,11 @@ def components(links: DataFrame) -> DataFrame:
         state = found
 
 
-def classes_in_cells(cells: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of nodes that share a cell, for rows ``(node, cell)``; nodes without a link have no row.
+def classes_in_cells(cells: DataFrame, linked: Callable[[DataFrame], DataFrame], may: Callable[[Column, Column], Column]) -> DataFrame:
+    """Components of nodes that share a cell, for rows ``(node, cell, about)``; nodes without a link have no row.
 
-    ``linked`` keeps the true links among pairs ``(a, b)``. Members of a cell are first compared with two of them only,
+    ``linked`` keeps the true links among pairs ``(a, b)``. ``may`` tells from what two rows of a cell say ``about`` their
+    nodes whether these can be linked at all. Members of a cell are first compared with two of them only,
     which joins most of a large group of near copies. All others are then compared within cells that still
     hold several components, and only across components, so no group yields all its pairs.
     """
@@ -51,9 +52,9 @@ def classes_in_cells(cells: DataFrame, linked: Callable[[DataFrame], DataFrame])
     pivots = members.select("node", F.explode(F.array("low", "high")).alias("pivot")).where("node <> pivot").select(*pair("node", "pivot"))
     first = stored(linked(pivots.distinct()).select("a", "b"), "links-to-pivots")
     known = components(first).withColumnRenamed("node", "known")
-    rooted = members.join(known, F.col("node") == F.col("known"), "left").select("cell", "node", F.coalesce("root", "node").alias("root"))
+    rooted = members.join(known, F.col("node") == F.col("known"), "left").select("cell", "node", "about", F.coalesce("root", "node").alias("root"))
     mixed = rooted.groupBy("cell").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("cell")
     rooted = stored(rooted.join(mixed, "cell", "left_semi"), "mixed-cells")
-    other = rooted.select("cell", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    across = rooted.join(other, "cell").where("root < other_root").select(*pair("node", "other")).distinct()
+    other = rooted.select("cell", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("about").alias("other_about"))
+    across = rooted.join(other, "cell").where((F.col("root") < F.col("other_root")) & may(F.col("about"), F.col("other_about"))).select(*pair("node", "other")).distinct()
     return components(first.unionByName(linked(across).select("a", "b")))

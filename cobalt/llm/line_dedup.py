@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.llm.tables import col, read_corpus, stored
-from cobalt.session import bounded_broadcast
+from cobalt.session import DEFAULT_BROADCAST_BYTES
 
 # One line in this many ends a chunk.
 DIVISOR = 2
@@ -74,8 +74,9 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      .where("first < last").drop("last"), "repeated-hashes")
     found = hashes.join(repeats, "hash").select("doc", "text_hash", F.struct(
         "line", "n_lines", "hash", F.col("first").eqNullSafe(place).alias("is_first")).alias("chunk"))
-    held = bounded_broadcast(stored(found.groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash")).agg(
-        F.collect_set("chunk").alias("__chunks")), "repeats-by-text"))
+    held = stored(found.groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash")).agg(F.collect_set("chunk").alias("__chunks")), "repeats-by-text")
+    # Sent to all tasks only while small, each chunk taking some 48 bytes.
+    held = F.broadcast(held) if (held.agg(F.sum(F.size("__chunks") + 1)).first()[0] or 0) * 48 <= DEFAULT_BROADCAST_BYTES else held
     texts = docs.select(col(doc_id).alias("doc"), col(text).alias("text")).join(
         held, F.col("doc").eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__hash")))
     pieces = texts.select("doc", F.col("__hash").alias("text_hash"), F.split("text", "\n").alias("lines"), "__chunks").select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.llm.components import components
+from cobalt.llm.spans import let
 from cobalt.llm.tables import col, free_name, read_corpus, stored
 
 SHINGLE_WORDS = 4
@@ -78,10 +79,12 @@ def _cells(max_bits: int) -> Column:
     """
     width = 64 // GROUPS
     later = sum(((1 << width - 2) - 1) << width * g for g in range(GROUPS))
-    counts = _pair_counts(F.col("fp")), _pair_counts(F.shiftrightunsigned("fp", 1).bitwiseAND(F.lit(later)))
+    counts = F.struct(_pair_counts(F.col("fp")).alias("own"), _pair_counts(F.shiftrightunsigned("fp", 1).bitwiseAND(F.lit(later))).alias("later"))
     masks = [sum(((1 << width) - 1) << (width * g) for g in chosen) for chosen in combinations(range(GROUPS), GROUPS - max_bits)]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return F.array(*[F.xxhash64(F.lit(k), *[c.bitwiseAND(F.lit(signed(m))) for c in counts]) for k, m in enumerate(masks)])
+    # One expression for all masks keeps the plan small.
+    each = F.array(*[F.lit(signed(m)) for m in masks])
+    return let(counts, lambda c: F.transform(each, lambda m, k: F.xxhash64(k, c.own.bitwiseAND(m), c.later.bitwiseAND(m))))
 
 
 def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -60,6 +60,12 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s), 16, "0")), "")
 
 
+def _parities(signatures: Column) -> Column:
+    """Whether an odd number of signatures falls into each of 64 classes, as the bits of a number."""
+    one = lambda s: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(s, F.lit(64)).cast("int"))
+    return F.aggregate(signatures, F.lit(0).cast("bigint"), lambda bits, s: bits.bitwiseXOR(one(s)))
+
+
 def _classes(marked: DataFrame, similarity: float) -> DataFrame:
     """For a stored table of (doc_id, s, node), ``node`` being a hash of the set ``s``: the ``class_id`` of every node.
 
@@ -68,17 +74,30 @@ def _classes(marked: DataFrame, similarity: float) -> DataFrame:
     if they share one of their rarest signatures: more than ``1 - similarity`` of a set can't be missing.
     """
     sets = stored(marked.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.any_value("s").alias("s")), "spot-sets")
-    how_common = sets.select("node", F.explode("s").alias("sig")).join(
-        sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sig", "left")
-    # Signatures found in one set only sort first; they can't be shared but count towards the prefix.
-    ordered = how_common.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "sig"))).alias("o"))
-    prefix = F.slice("o", F.lit(1), F.size("o") - F.ceil(F.size("o") * similarity).cast("int") + 1)
-    part = F.floor(F.log(F.size("o").cast("double")) / F.log(F.lit(1 / similarity))).cast("int")
-    keyed = ordered.select("node", part.alias("part"), F.explode(F.filter(prefix, lambda x: x.n > 1)).alias("x"))
-    cells = keyed.select("node", "x.sig", F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    shared = sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    size = F.size("s")
+    # Fewer signatures than this can't be alike enough without being equal.
+    found = sets.where(size > similarity / (1 - similarity) - 1 - 1e-9).select("node", size.alias("size"), _parities(F.col("s")).alias("parities"), F.explode("s").alias("sig")).join(shared, "sig")
+    ordered = found.groupBy("node", "size", "parities").agg(F.sort_array(F.collect_list(F.struct("n", "sig"))).alias("o"))
+    # Signatures found in one set only come first; they can't be shared but count towards the prefix.
+    single = F.col("size") - F.size("o")
+    length = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1
+    part = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1 / similarity))).cast("int")
+    prefix = F.slice("o", F.lit(1), F.greatest(length - single, F.lit(0)))
+    about = lambda x, i: F.struct(F.col("size"), F.col("parities"), F.col("part"), x.sig.alias("sig"), i.alias("before"), (F.size("o") - i).alias("left"), F.col("prefix.sig").alias("prefix"))
+    keyed = ordered.select("node", "size", "parities", "o", part.alias("part"), prefix.alias("prefix"))
+    keyed = keyed.select("node", "part", F.explode(F.transform("prefix", about)).alias("about"))
+    cells = keyed.select("node", F.explode(F.array("part", F.col("part") - 1)).alias("cell"), "about").select(
+        "node", F.xxhash64("about.sig", "cell").alias("cell"), F.col("about").withField("own", F.col("about.part") == F.col("cell")).alias("about"))
+    # Sets in the same order share at most what comes before a common signature in both, and what is left from there in both;
+    # signatures found in one set only don't count. They differ in at least as many as their parities do.
+    # Two sets with several common signatures meet at the first.
+    differ = lambda a, b: F.bit_count(a.parities.bitwiseXOR(b.parities))
+    may = lambda a, b: (a.own | b.own) & (differ(a, b) <= (1 - similarity) / (1 + similarity) * (a.size + b.size) + 1e-6) & (F.least(a.before, b.before) + F.least(a.left, b.left) >= similarity / (1 + similarity) * (a.size + b.size) - 1e-6) & (
+        F.get(F.array_intersect(a.prefix, b.prefix), F.lit(0)) == a.sig)
     left, right = (sets.select(F.col("node").alias(n), F.col("s").alias(f"s_{n}")) for n in ("a", "b"))
     alike = lambda pairs: pairs.join(left, "a").join(right, "b").where(likeness(F.col("s_a"), F.col("s_b"), similarity) >= similarity)
-    linked = classes_in_cells(cells.select("node", F.xxhash64("sig", "part").alias("cell")), alike).withColumnRenamed("node", "linked")
+    linked = classes_in_cells(cells, alike, may).withColumnRenamed("node", "linked")
     rooted = sets.join(linked, F.col("node") == F.col("linked"), "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
     return rooted.join(named, "root").select("node", "class_id")
