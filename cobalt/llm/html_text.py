@@ -4,11 +4,13 @@ Markup is stripped and each block element becomes one line. Text lengths are sum
 lines: the sums surge where an article begins and dive where it ends. Elements of page furniture
 are dropped: menus, headers, footers, comments leave a gap of empty lines behind, so the sums always dive
 there; sidebars, notices, adverts and forms, which may stand amid an article, leave none. Every stretch between
-a surge and a dive is kept; on a page where no stretch is dense enough, the one with the most text.
+a surge and a dive is kept; on a page where no stretch is dense enough, the one with the most text. Menus and imprints can
+also touch the text, in elements without any name. So a stretch begins at its first long line, with what leads up to it, and ends
+at its last, with what follows, but no further than the next short line that is a link or no sentence.
 
 An element is also furniture for its class, id or role, unless all dense text of the page stands in it. Names with
 other uses, as ``related`` or ``header``, count only where the element looks like furniture: much of it is links, or it
-has neither a dense line nor a main heading. Headings are never judged by name, nor sections by id, which often repeats a heading.
+has neither a dense line nor a main heading. Elements within a line, as links and emphasis, are never furniture. Headings are never judged by name, nor sections by id, which often repeats a heading.
 
 Text that the page marks as an article weighs more. As teasers and reader posts may be marked so too, the heaviest
 stretch tells whether the main text is the marked or the unmarked one; the other kind must come close to its weight.
@@ -52,6 +54,9 @@ _FURNITURE_NAMES = re.compile(
 # Names that main text has as well.
 _AMBIGUOUS_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:banner|header|menu|notice|related|share|sharing|social|widget)(?=$|[\s_-])", re.I)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A line with this share of its text in links is an entry of a menu.
+ENTRY_LINK_SHARE = 0.8
+_SENTENCE_ENDS = frozenset(".!?:;,\u2026\u3002\uff01\uff1f\"'\u201d\u2019\u00bb)")
 # An element with this share of its text in links looks like furniture.
 LINK_SHARE = 0.3
 # Furniture that stands around an article rather than in it.
@@ -61,27 +66,36 @@ _CLASSES = re.compile(_NAMES.pattern.replace("class|id|role", "class|role"), re.
 _WHITE_SPACE = re.compile(r"\s+")
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """One entry per block of text, empty ones for gaps, and whether each lies in the marked article."""
+def page_lines(page: str) -> tuple[list[str], list[bool], list[bool]]:
+    """One entry per block of text, empty ones for gaps; whether each lies in the marked article; whether each looks like an entry of a menu.
+
+    Such an entry is short, no heading, and a link or no sentence.
+    """
     lines: list[str] = []
     inside: list[bool] = []
+    entries: list[bool] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool, tuple | None]] = []  # name, starts furniture, starts the article, judged by name
     judged: list[tuple[int, int, bool, bool, bool]] = []  # first line, line after the last, name is certain, looks like furniture, leaves a gap
-    furniture = article = at = linked = headings = 0
+    furniture = article = at = linked = headings = linked_before = 0
     in_link = False
 
-    def flush() -> None:
+    def flush(heading: bool = False) -> None:
+        nonlocal linked_before
         text = _WHITE_SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
             lines.append(text)
             inside.append(article > 0)
+            links = linked - linked_before >= len(text) * ENTRY_LINK_SHARE
+            entries.append(len(text) < SURGE_CHARS and not heading and not article and (links or text[-1] not in _SENTENCE_ENDS))
+        linked_before = linked
 
     def gap() -> None:
         flush()
         lines.extend([""] * WINDOW)
         inside.extend([False] * WINDOW)
+        entries.extend([False] * WINDOW)
 
     def judge(first: int, certain: bool, around: bool, links: int, heads: int) -> None:
         own = lines[first:]
@@ -96,11 +110,9 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         name = (found[3] or "").lower()
         if name == "a":
             in_link = not found[2]
-        if not name or name in _INLINE and not _FURNITURE_NAMES.search(" ".join(map("".join, _NAMES.findall(found[4])))) and not (
-                found[2] and any(t[0] == name for t in open_tags)):
+        if not name or name in _INLINE:
             continue
-        if name not in _INLINE:
-            flush()
+        flush(bool(found[2]) and name in _HEADINGS)
         if name in _VOID:
             continue
         if not found[2]:
@@ -108,7 +120,7 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             names = "" if name in _HEADINGS else " ".join(map("".join, (_CLASSES if name == "section" else _NAMES).findall(found[4])))
             by_name = name not in ("html", "body", "main", "article") and bool(_FURNITURE_NAMES.search(names))
             # A header inside the article holds its headline.
-            starts = name in _FURNITURE and not (name == "header" and article) or by_name and name in _INLINE
+            starts = name in _FURNITURE and not (name == "header" and article)
             marks = name in ("article", "main") and not furniture
             around = not article and bool(_AROUND.search(f"{name} {names}"))
             certain = bool(_FURNITURE_NAMES.search(_AMBIGUOUS_NAMES.sub("", names)))
@@ -143,13 +155,26 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if not outermost or first >= outermost[-1][1]:
             outermost.append((first, end, around))
     for first, end, around in reversed(outermost):
-        lines[first:end], inside[first:end] = [""] * WINDOW * around, [False] * WINDOW * around
-    return lines, inside
+        lines[first:end], inside[first:end], entries[first:end] = [""] * WINDOW * around, [False] * WINDOW * around, [False] * WINDOW * around
+    return lines, inside, entries
+
+
+def _surge_and_dive(lines: list[str], entries: list[bool], start: int, end: int) -> tuple[int, int]:
+    """Where the text of a stretch begins and ends: entries of menus and imprints before its surge and after its dive are left out."""
+    long = [i for i in range(start, end) if len(lines[i]) >= SURGE_CHARS]
+    if not long:
+        return start, end
+    first, last = long[0], long[-1]
+    while first > start and not entries[first - 1]:
+        first -= 1
+    while last + 1 < end and not entries[last + 1]:
+        last += 1
+    return first, last + 1
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
-    lines, inside = page_lines(page or "")
+    lines, inside, entries = page_lines(page or "")
     sums, window = [], 0
     for i, line in enumerate(lines):
         window += len(line) - (len(lines[i - WINDOW]) if i >= WINDOW else 0)
@@ -169,7 +194,7 @@ def main_text(page: str | None) -> str:
     top = weights.index(max(weights))
     dense = [s for s, m, weight in zip(stretches, marked, weights) if s[0] >= SURGE_CHARS and (
         m == marked[top] or weight >= OTHER_SHARE * weights[top])] or [stretches[top]]
-    return "\n".join(line for _, start, end in dense for line in lines[start:end] if line)
+    return "\n".join(line for _, start, end in dense for line in lines[slice(*_surge_and_dive(lines, entries, start, end))] if line)
 
 
 def extract(page: Column) -> Column:
