@@ -73,12 +73,12 @@ def _classes(marked: DataFrame, similarity: float) -> DataFrame:
     still reach the similarity, and a set meets only its own partition and the next. There two sets are compared
     if they share one of their rarest signatures: more than ``1 - similarity`` of a set can't be missing.
     """
-    sets = stored(marked.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.any_value("s").alias("s")), "spot-sets")
+    sets = stored(marked.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.any_value("s").alias("s")).select(
+        "*", F.size("s").alias("size"), _parities(F.col("s")).alias("parities")), "spot-sets")
     shared = sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    size = F.size("s")
     # Fewer signatures than this can't be alike enough without being equal.
-    found = sets.where(size > similarity / (1 - similarity) - 1 - 1e-9).select("node", size.alias("size"), _parities(F.col("s")).alias("parities"), F.explode("s").alias("sig")).join(shared, "sig")
-    ordered = found.groupBy("node", "size", "parities").agg(F.sort_array(F.collect_list(F.struct("n", "sig"))).alias("o"))
+    found = sets.where(F.col("size") > similarity / (1 - similarity) - 1 - 1e-9).select("node", F.explode("s").alias("sig")).join(shared, "sig")
+    ordered = found.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "sig"))).alias("o")).join(sets.select("node", "size", "parities"), "node")
     # Signatures found in one set only come first; they can't be shared but count towards the prefix.
     single = F.col("size") - F.size("o")
     length = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1
