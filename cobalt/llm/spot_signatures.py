@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cobalt.llm.components import classes_in_cells
 from cobalt.llm.tables import col, stored
 from cobalt.llm.words import text_or_empty, words
+from cobalt.session import bounded_broadcast
 
 # Frequent function words of English, German, French and Spanish.
 ANCHORS = (
@@ -124,6 +125,8 @@ def compare_versions(versions: DataFrame, similarity: float = SIMILARITY) -> Dat
     rows = stored(rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
                               F.xxhash64("text").alias("text_hash"), "s", "edited", F.xxhash64("s").alias("node")), "spot-versions")
     others = rows.groupBy(F.col("doc_id").alias("other_id")).agg(F.min(F.struct("text_hash", "s")).alias("other"))
-    compared = rows.join(others, F.col("next_id").eqNullSafe(F.col("other_id")), "left").join(_classes(rows, similarity), "node")
+    # A small table of classes spares the fingerprints another shuffle.
+    classes = bounded_broadcast(stored(_classes(rows, similarity), "spot-classes"))
+    compared = rows.join(others, F.col("next_id").eqNullSafe(F.col("other_id")), "left").join(classes, "node")
     return compared.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("s")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
                            likeness(F.col("s"), F.col("edited")).alias("near_edited"), likeness(F.col("s"), F.col("other.s")).alias("near_next"), "class_id")

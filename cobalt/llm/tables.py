@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.session import join_path, run_dir
 from cobalt.sources.tables import table_path
 
+# Whether Spark deletes the shuffle files of a query as soon as it ends, rather than when its driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` (``documents``, ``pages``, ``labels``) under ``folder``, with its stored schema."""
     return spark.read.parquet(table_path(folder, name))
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of queries that end inside; the session's own setting comes back afterwards."""
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES) if before is None else spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
     This cuts the lineage and computes ``df`` once, however often the result is read. The files are on
-    storage that every executor reaches, so a lost executor costs no recomputation of ``df``.
+    storage that every executor reaches, so a lost executor costs no recomputation of ``df``,
+    and what was shuffled for it is deleted at once.
     """
     path = join_path(run_dir(df.sparkSession, name), "table")
-    df.write.parquet(path)
+    with _shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
