@@ -91,6 +91,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`run_dir` named and the same run filled."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hadoop_path = _file_system(spark, path)
