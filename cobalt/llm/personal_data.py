@@ -38,7 +38,6 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){15}",
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 CONTEXT_CHARS = 40
-MIN_TERM_CHARS = 4
 # A frequent term discloses an entity when it stands beside it in this many different texts, and in this share of all with the term.
 MIN_TEXTS = 3
 MIN_SHARE = 0.5
@@ -87,9 +86,9 @@ def identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def _terms(text: Column) -> Column:
-    """Distinct terms of a text: words of some length without digits, stripped of punctuation."""
+    """Distinct terms of a text: words without digits, stripped of punctuation, however short."""
     stripped = F.transform(words(text), lambda w: F.regexp_replace(w, r"^\P{L}+|\P{L}+$", ""))
-    return F.array_distinct(F.filter(stripped, lambda w: (F.length(w) >= MIN_TERM_CHARS) & ~w.rlike("[0-9@]")))
+    return F.array_distinct(F.filter(stripped, lambda w: (w != "") & ~w.rlike("[0-9@]")))
 
 
 def _terms_beside(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:

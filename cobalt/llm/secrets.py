@@ -1,8 +1,11 @@
-"""Secrets in texts: long tokens found by pattern, and a random forest that removes the false ones.
+"""Secrets in texts: tokens found by pattern, and a random forest that removes the false ones.
+
+Long tokens are candidates wherever they stand, shorter ones where they are assigned to the name of a credential.
 
 Keys and passwords look like many harmless tokens: numbers, identifiers, paths, long words. A forest trained on
 labelled findings tells them apart by length, changes between letters and digits, variety of characters, how much
-of the token consists of words that the corpus uses, path separators, and the words beside it.
+of the token consists of words that the corpus uses, path separators, and the words beside it, which also tell
+digests of files and commits from keys.
 
 Everything runs on DataFrames and Spark's own forest. At most ``MAX_LABELLED`` findings train it.
 
@@ -24,16 +27,24 @@ from cobalt.llm.words import text_or_empty, words
 from cobalt.session import bounded_broadcast
 
 # An equals sign only pads the end of a token: in ``name=value`` the value stands alone.
-CANDIDATE = r"[A-Za-z0-9_/+.-]{16,}+={0,2}|(?:[A-Za-z0-9_/+.-]{14}==|[A-Za-z0-9_/+.-]{15}=)(?![A-Za-z0-9_/+=.\"'-])"
+_LONG = r"[A-Za-z0-9_/+.-]{16,}+={0,2}|(?:[A-Za-z0-9_/+.-]{14}==|[A-Za-z0-9_/+.-]{15}=)(?![A-Za-z0-9_/+=.\"'-])"
+# A value of any length after a credential's name. The first look back is the cheapest and fails at most places.
+_SIGN = r"[=:]\s{0,2}[\"']?"
+_NAMED = (rf"(?<=[=:\s\"'])(?<={_SIGN})(?<=(?i:token|secret|passw|passphrase|pwd|credential|api.?key|private.?key|access.?key)[A-Za-z0-9_-]{{0,12}}[\"']?\s{{0,2}}{_SIGN})"
+          r"[^\s\"'<>,;=:][^\s\"'<>,;]{2,}[^\s\"'<>,;.)}\]]")
+CANDIDATE = f"{_LONG}|{_NAMED}"
 CONTEXT_CHARS = 32
 CREDENTIAL_WORDS = "(?i)(?:token|secret|passw|pwd|credential|auth|bearer|api.?key|private.?key|access.?key)"
+# Right before a digest.
+DIGEST_WORDS = (r"(?i)(?<![a-z])(?:commit|revision|checksum|digest|hash|md5|sha(?:-?(?:1|256|384|512))?|etag|integrity|fingerprint)"
+                r"[\"']?\s*(?:[=:]|is|was|of)?\s*[\"']?$")
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 6
 # A word belongs to the dictionary when this many texts use it.
 MIN_TEXTS = 5
 _PART = "[A-Za-z]{4,}"
 
-FEATURES = ["length", "changes", "digits", "variety", "dictionary", "separators", "assigned", "quoted", "named"]
+FEATURES = ["length", "changes", "digits", "variety", "dictionary", "separators", "assigned", "quoted", "named", "digest"]
 
 
 def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,7 +77,8 @@ def describe(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame
         F.least(F.lit(1.0), F.coalesce(F.col("covered"), F.lit(0)) / n).alias("dictionary"), share("[/.]").alias("separators"),
         F.col("before").rlike("(?:[=:]\\s*[\"']?|(?i:bearer|basic)\\s+)$").cast("double").alias("assigned"),
         F.col("before").rlike("[\"']$").cast("double").alias("quoted"),
-        F.col("before").rlike(CREDENTIAL_WORDS).cast("double").alias("named"))
+        F.col("before").rlike(CREDENTIAL_WORDS).cast("double").alias("named"),
+        F.col("before").rlike(DIGEST_WORDS).cast("double").alias("digest"))
 
 
 def train(labelled: DataFrame, label: str = "label", max_labelled: int = MAX_LABELLED):
@@ -91,3 +103,20 @@ def score(described: DataFrame, model) -> DataFrame:
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="__features").transform(described)
     keep = [c for c in described.columns if c not in FEATURES]
     return model.transform(vectors.select(*keep, "__features")).select(*keep, vector_to_array("probability")[1].alias("probability"))
+
+
+def find_secrets(docs: DataFrame, examples: DataFrame, evidence: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Secrets in ``docs``: doc_id, start, end (code points) and probability, one half at least.
+
+    The forest learns from two kinds of findings: those in ``examples`` (text, label), which have the 0/1 label of their text, and
+    those in ``docs``, labelled by ``evidence``, a condition on a described finding.
+    """
+    own = findings(docs, doc_id, text)
+    known = findings(examples, "label", "text").withColumn("known", F.col("doc").cast("int"))
+    # Ids keep their type.
+    known = known.withColumn("doc", F.lit(None).cast(own.schema["doc"].dataType))
+    found = stored(own.withColumn("known", F.lit(None).cast("int")).unionByName(known), "findings")
+    described = stored(describe(found, docs, text), "described-findings")
+    labelled = described.withColumn("label", F.coalesce("known", evidence.cast("int")))
+    scored = score(described.where("known IS NULL"), train(labelled))
+    return scored.where("probability >= 0.5").select(F.col("doc").alias("doc_id"), "start", "end", "probability")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobalt.llm.components import classes_in_cells
-from cobalt.llm.tables import col, stored
+from cobalt.llm.tables import col, settled, stored
 from cobalt.llm.words import text_or_empty, words
 from cobalt.session import bounded_broadcast
 
@@ -76,7 +76,7 @@ def _classes(marked: DataFrame, similarity: float) -> DataFrame:
     """
     sets = stored(marked.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.any_value("s").alias("s")).select(
         "*", F.size("s").alias("size"), _parities(F.col("s")).alias("parities")), "spot-sets")
-    shared = sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(sets.select(F.explode("s").alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-signatures")
     # Fewer signatures than this can't be alike enough without being equal.
     found = sets.where(F.col("size") > similarity / (1 - similarity) - 1 - 1e-9).select("node", F.explode("s").alias("sig")).join(shared, "sig")
     ordered = found.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "sig"))).alias("o")).join(sets.select("node", "size", "parities"), "node")
@@ -87,7 +87,8 @@ def _classes(marked: DataFrame, similarity: float) -> DataFrame:
     prefix = F.slice("o", F.lit(1), F.greatest(length - single, F.lit(0)))
     about = lambda x, i: F.struct(F.col("size"), F.col("parities"), F.col("part"), x.sig.alias("sig"), i.alias("before"), (F.size("o") - i).alias("left"), F.col("prefix.sig").alias("prefix"))
     keyed = ordered.select("node", "size", "parities", "o", part.alias("part"), prefix.alias("prefix"))
-    keyed = keyed.select("node", "part", F.explode(F.transform("prefix", about)).alias("about"))
+    keyed = stored(keyed.select("node", "part", F.transform("prefix", about).alias("abouts")), "signature-prefixes").select(
+        "node", "part", F.explode("abouts").alias("about"))
     cells = keyed.select("node", F.explode(F.array("part", F.col("part") - 1)).alias("cell"), "about").select(
         "node", F.xxhash64("about.sig", "cell").alias("cell"), F.col("about").withField("own", F.col("about.part") == F.col("cell")).alias("about"))
     # Sets in the same order share at most what comes before a common signature in both, and what is left from there in both;
@@ -126,7 +127,7 @@ def compare_versions(versions: DataFrame, similarity: float = SIMILARITY) -> Dat
                               F.xxhash64("text").alias("text_hash"), "s", "edited", F.xxhash64("s").alias("node")), "spot-versions")
     others = rows.groupBy(F.col("doc_id").alias("other_id")).agg(F.min(F.struct("text_hash", "s")).alias("other"))
     # A small table of classes spares the fingerprints another shuffle.
-    classes = bounded_broadcast(stored(_classes(rows, similarity), "spot-classes"))
+    classes = bounded_broadcast(settled(rows.sparkSession, lambda: _classes(rows, similarity), "spot-classes"))
     compared = rows.join(others, F.col("next_id").eqNullSafe(F.col("other_id")), "left").join(classes, "node")
     return compared.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("s")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
                            likeness(F.col("s"), F.col("edited")).alias("near_edited"), likeness(F.col("s"), F.col("other.s")).alias("near_next"), "class_id")

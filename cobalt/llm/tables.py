@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobalt.session import join_path, run_dir
+from cobalt.session import join_path, remove_run_dir, run_dir
 from cobalt.sources.tables import table_path
 
 # Whether Spark deletes the shuffle files of a query as soon as it ends, rather than when its driver next collects garbage.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders of the tables stored since the innermost call of ``settled`` began.
+_inner: ContextVar[list[str] | None] = ContextVar("inner", default=None)
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,12 +41,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     storage that every executor reaches, so a lost executor costs no recomputation of ``df``,
     and what was shuffled for it is deleted at once.
     """
-    path = join_path(run_dir(df.sparkSession, name), "table")
+    folder = run_dir(df.sparkSession, name)
+    path = join_path(folder, "table")
+    if _inner.get() is not None:
+        _inner.get().append(folder)
     with _shuffles_freed(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``stored(build(), name)``, after which the tables that ``build`` stored on its way are deleted."""
+    inner: list[str] = []
+    outer = _inner.set(inner)
+    try:
+        df = build()
+    finally:
+        _inner.reset(outer)
+    result = stored(df, name)
+    for folder in inner:
+        remove_run_dir(spark, folder)
+    return result
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, or ``base`` with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
