@@ -5,22 +5,28 @@ three marginals meets its target. The ratio of raked to present tokens weights t
 one scale turns weights into probabilities that keep the wanted share of all tokens. Documents are then drawn
 by a hash of their id and text, so a rerun draws the same ones.
 
+Topics come from a column of the caller's, or are learned: a topic is named by a word whose uses cluster in few texts
+of its language more than chance would have it (residual inverse document frequency), so targets can be set by name.
+
 Cells are counted where the rows are, so a source with a third of all documents costs no more than others.
 
 Defined results: NULL in a dimension is a value of its own; a text without words has no tokens and is drawn
-like the others of its cell; rows equal in id and text are drawn together; an empty table gives no rows.
+like the others of its cell; rows equal in id and text are drawn together; an empty table gives no rows. Targets that
+can't all be met, or not within ``MAX_STEPS``, give the last fit, a warning, and the share of tokens it is off.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import warnings
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobalt.llm.tables import col, free_name, read_corpus, stored
-from cobalt.llm.words import words
+from cobalt.llm.words import text_or_empty, words
 from cobalt.session import bounded_broadcast
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -36,31 +42,55 @@ _SEED = 17
 _NONE = "(none)"
 
 
-def describe(docs: DataFrame, text: str = "text", source: str = "source", lang: str = "lang", into: str = "mix") -> DataFrame:
+def _named(column: Column) -> Column:
+    return F.coalesce(column.cast("string"), F.lit(_NONE))
+
+
+def _terms(text: Column) -> Column:
+    """The runs of at least ``TOPIC_WORD_LENGTH`` letters in a text, lower-cased."""
+    return F.filter(F.split(F.lower(text_or_empty(text)), r"[^\p{L}]+"), lambda w: F.length(w) >= TOPIC_WORD_LENGTH)
+
+
+def topic_words(docs: DataFrame, text: str = "text", lang: str = "lang", topics: int = TOPICS) -> list[str]:
+    """At most ``topics`` words that name what texts are about, from counts over all of ``docs``.
+
+    A word spread by chance over the texts of its language is in a share of ``1 - exp(-uses / texts)`` of them. Words of
+    a topic are in fewer, as their uses cluster. The bits between both shares, times the texts that hold the word, rank it.
+    """
+    terms = docs.select(_named(col(lang)).alias("lang"), F.sort_array(_terms(col(text))).alias("terms"))
+    uses = terms.select("lang", F.inline(F.transform("terms", lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (w != F.get("terms", i - 1))).alias("first")))))
+    counts = uses.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("uses"), F.count_if("first").alias("texts"))
+    sizes = docs.groupBy(_named(col(lang)).alias("lang")).agg(F.count(F.lit(1)).alias("all"))
+    bits = F.log2(F.col("all") / F.col("texts")) + F.log2(1 - F.exp(-F.col("uses") / F.col("all")))
+    ranked = counts.join(bounded_broadcast(sizes), "lang").groupBy("word").agg(F.sum(F.col("texts") * bits).alias("score"))
+    return [r.word for r in ranked.where("score > 0").orderBy(F.round("score", 6).desc(), "word").limit(topics).collect()]
+
+
+def describe(docs: DataFrame, text: str = "text", source: str = "source", lang: str = "lang", into: str = "mix",
+             topic: str | None = None, topics: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with a struct of tokens (words of the whole text), source, lang and topic.
 
-    The topic is a stratum: the text's most frequent word of ``TOPIC_WORD_LENGTH`` letters or more, hashed to
-    one of ``TOPICS``, so texts about the same thing share it. Texts without such a word have topic -1.
+    The topic is the value of column ``topic``, if given. Otherwise it is the word among ``topics`` (by default
+    those of :func:`topic_words`) that the text uses most, of several the last in order; texts without any have "(none)".
     """
     keep = [col(c) for c in docs.columns]
-    step = docs.select(*keep, words(col(text)).alias("__w"))
-    step = step.select(*keep, F.size("__w").cast("bigint").alias("__n"), F.sort_array(F.transform(
-        F.filter("__w", lambda w: F.length(w) >= TOPIC_WORD_LENGTH), lambda w: F.xxhash64(F.lower(w)))).alias("__h"))
-    # Positions where a new word begins among the sorted hashes; the longest run is the most frequent word.
-    step = step.select(*keep, "__n", "__h", F.filter(F.transform("__h", lambda h, i: F.when(
-        (i == 0) | (h != F.get("__h", i - 1)), i)), lambda i: i.isNotNull()).alias("__at"))
-    runs = F.transform("__at", lambda i, k: F.struct(
-        (F.coalesce(F.get("__at", k + 1), F.size("__h")) - i).alias("n"), F.get("__h", i).alias("h")))
-    topic = F.coalesce(F.pmod(F.array_max(runs).h, F.lit(TOPICS)), F.lit(-1))
-    name = lambda c: F.coalesce(col(c).cast("string"), F.lit(_NONE))
-    return step.select(*keep, F.struct(F.col("__n").alias("tokens"), name(source).alias("source"), name(lang).alias("lang"),
-                                       topic.cast("string").alias("topic")).alias(into))
+    if topic is None:
+        named = list(topic_words(docs, text, lang) if topics is None else topics)
+        step = docs.select(*keep, F.filter(_terms(col(text)), lambda w: w.isin(named)).alias("__t"))
+        most = F.array_max(F.transform(F.array_distinct("__t"), lambda w: F.struct(
+            F.size(F.filter("__t", lambda v: v == w)).alias("n"), w.alias("word")))).word
+    else:
+        step, most = docs, col(topic)
+    return step.select(*keep, F.struct(F.size(words(col(text))).cast("bigint").alias("tokens"), _named(col(source)).alias("source"),
+                                       _named(col(lang)).alias("lang"), _named(most).alias("topic")).alias(into))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
     """``cells`` (the dimensions and ``tokens``) with ``raked`` tokens that meet the target of every dimension.
 
     A target is either shares by value, scaled to the values present, or an exponent of the present shares.
+    ``off_target`` is the largest share of all tokens by which a dimension still misses its target.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     goals = {}
@@ -82,10 +112,13 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -
         current = stored(current, "mix-raked")
         # The last dimension fits exactly after each step; the others tell how far the fit still is.
         off = [current.groupBy(d).agg(F.sum("raked").alias("s")).join(goal, d).agg(
-            F.sum(F.abs(F.col("s") - F.col("goal")))).first()[0] or 0.0 for d, goal in list(goals.items())[:-1]]
-        if max(off, default=0.0) <= TOLERANCE * total:
+            F.sum(F.abs(F.col("s") - F.col("goal"))).alias("off")) for d, goal in list(goals.items())[:-1]]
+        missed = (reduce(DataFrame.unionAll, off).agg(F.max("off")).first()[0] or 0.0) / (total or 1) if off else 0.0
+        if missed <= TOLERANCE:
             break
-    return current
+    else:
+        warnings.warn(f"the mix still misses its targets by {missed:.1%} of the tokens after {MAX_STEPS} steps", stacklevel=2)
+    return current.withColumn("off_target", F.lit(missed))
 
 
 def probabilities(raked: DataFrame, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
@@ -110,22 +143,23 @@ def probabilities(raked: DataFrame, keep_tokens: float = KEEP_TOKENS) -> DataFra
 
 def draw(described: DataFrame, key: list[Column], targets: Mapping[str, Mapping[str, float] | float] = EXPONENTS,
          keep_tokens: float = KEEP_TOKENS, mix: str = "mix") -> DataFrame:
-    """``described`` (a stored table) with a struct ``<mix>_drawn`` of weight, probability and sampled."""
+    """``described`` (a stored table) with a struct ``<mix>_drawn`` of weight, probability, off_target and sampled."""
     m = col(mix)
     cells = stored(described.groupBy(*[m[d].alias(d) for d in DIMENSIONS]).agg(F.sum(m.tokens).alias("tokens")), "mix-cells")
     chances = stored(probabilities(rake(cells, targets), keep_tokens), "mix-chances").select(
-        *[F.col(d).alias(f"__{d}") for d in DIMENSIONS], F.col("weight").alias("__weight"), F.col("probability").alias("__p"))
+        *[F.col(d).alias(f"__{d}") for d in DIMENSIONS], F.col("weight").alias("__weight"), F.col("probability").alias("__p"), F.col("off_target").alias("__off"))
     joined = described.join(bounded_broadcast(chances), [m[d] == F.col(f"__{d}") for d in DIMENSIONS])
     chance = F.pmod(F.xxhash64(F.lit(_SEED), *key), F.lit(1 << 53)) / float(1 << 53)
     return joined.select(*[col(c) for c in described.columns], F.struct(
-        F.col("__weight").alias("weight"), F.col("__p").alias("probability"), (chance < F.col("__p")).alias("sampled")).alias(f"{mix}_drawn"))
+        F.col("__weight").alias("weight"), F.col("__p").alias("probability"), F.col("__off").alias("off_target"),
+        (chance < F.col("__p")).alias("sampled")).alias(f"{mix}_drawn"))
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = EXPONENTS,
-                   keep_tokens: float = KEEP_TOKENS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The drawn rows of ``docs``, with unchanged columns."""
+                   keep_tokens: float = KEEP_TOKENS, doc_id: str = "doc_id", text: str = "text", topic: str | None = None) -> DataFrame:
+    """The drawn rows of ``docs``, with unchanged columns; ``topic`` names a column of topics, else they are learned."""
     mix = free_name(docs, "__mix")
-    drawn = draw(stored(describe(docs, text, into=mix), "mix-described"), [col(doc_id), col(text)], targets, keep_tokens, mix)
+    drawn = draw(stored(describe(docs, text, into=mix, topic=topic), "mix-described"), [col(doc_id), col(text)], targets, keep_tokens, mix)
     return drawn.where(col(f"{mix}_drawn").sampled).select(*[col(c) for c in docs.columns])
 
 
