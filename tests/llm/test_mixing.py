@@ -68,5 +68,5 @@ def test_targets_that_cannot_be_met_are_reported(spark, monkeypatch):
     cells = spark.createDataFrame([("a", "x", 50), ("b", "y", 50)], "source string, lang string, tokens long")
     with pytest.warns(UserWarning, match="misses its targets"):
         raked = mixing.rake(cells, {"source": {"a": 0.9, "b": 0.1}, "lang": {"x": 0.5, "y": 0.5}})
-    assert {r.off_target for r in raked.collect()} == {pytest.approx(0.8)}
-    assert {r.off_target for r in mixing.rake(cells, {"source": 1.0, "lang": 1.0}).collect()} == {pytest.approx(0.0)}
+    assert [r.off_target for r in raked.collect()] == pytest.approx([0.8, 0.8])
+    assert [r.off_target for r in mixing.rake(cells, {"source": 1.0, "lang": 1.0}).collect()] == pytest.approx([0.0, 0.0])
