@@ -22,7 +22,7 @@ import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobalt.llm.tables import col, free_name, read_corpus, stored
@@ -38,6 +38,9 @@ TOPICS = 16
 TOPIC_WORD_LENGTH = 6
 MAX_STEPS = 30
 TOLERANCE = 0.005
+# Up to so many cells are raked in one task, which spares a shuffle for each dimension and step.
+CELLS_PER_TASK = 200_000
+STEPS_PER_TABLE = 5
 _SEED = 17
 _NONE = "(none)"
 
@@ -92,8 +95,9 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -
     A target is either shares by value, scaled to the values present, or an exponent of the present shares.
     ``off_target`` is the largest share of all tokens by which a dimension still misses its target.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    goals = {}
+    total, n_cells = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count(F.lit(1))).first()
+    together = lambda df: df.coalesce(1) if n_cells <= CELLS_PER_TASK else df
+    cells, goals = together(cells), {}
     for d, target in targets.items():
         present = cells.groupBy(d).agg(F.sum("tokens").alias("t"))
         if isinstance(target, Mapping):
@@ -104,21 +108,27 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -
         norm = present.agg(F.sum("g")).first()[0] or 1.0
         goals[d] = stored(present.select(d, (F.col("g") * F.lit(total / norm)).alias("goal")), "mix-goals")
     current = cells.withColumn("raked", F.col("tokens").cast("double"))
-    for _ in range(MAX_STEPS):
-        for d, goal in goals.items():
-            factor = current.groupBy(d).agg(F.sum("raked").alias("s")).join(goal, d).select(
-                d, F.coalesce(F.try_divide("goal", "s"), F.lit(0.0)).alias("f"))
-            current = current.join(factor, d).select(*cells.columns, (F.col("raked") * F.col("f")).alias("raked"))
-        current = stored(current, "mix-raked")
+    for d, goal in goals.items():
+        current = current.join(goal.withColumnRenamed("goal", f"__goal_{d}"), d)
+    # Sums beside each cell need no shuffle in one task, so several steps fit into one plan.
+    few = n_cells <= CELLS_PER_TASK
+    per_table = STEPS_PER_TABLE if few else 1
+    for _ in range(0, MAX_STEPS, per_table):
+        for d in [*goals] * per_table:
+            summed = current.withColumn("__s", F.sum("raked").over(Window.partitionBy(d))) if few else current.join(
+                current.groupBy(d).agg(F.sum("raked").alias("__s")), d)
+            factor = F.coalesce(F.try_divide(F.col(f"__goal_{d}"), F.col("__s")), F.lit(0.0))
+            current = summed.withColumn("raked", F.col("raked") * factor).drop("__s")
+        current = together(stored(current, "mix-raked"))
         # The last dimension fits exactly after each step; the others tell how far the fit still is.
-        off = [current.groupBy(d).agg(F.sum("raked").alias("s")).join(goal, d).agg(
-            F.sum(F.abs(F.col("s") - F.col("goal"))).alias("off")) for d, goal in list(goals.items())[:-1]]
+        off = [current.groupBy(d).agg(F.abs(F.sum("raked") - F.first(f"__goal_{d}")).alias("off")).agg(F.sum("off").alias("off"))
+               for d in [*goals][:-1]]
         missed = (reduce(DataFrame.unionAll, off).agg(F.max("off")).first()[0] or 0.0) / (total or 1) if off else 0.0
         if missed <= TOLERANCE:
             break
     else:
         warnings.warn(f"the mix still misses its targets by {missed:.1%} of the tokens after {MAX_STEPS} steps", stacklevel=2)
-    return current.withColumn("off_target", F.lit(missed))
+    return current.select(*cells.columns, "raked", F.lit(missed).alias("off_target"))
 
 
 def probabilities(raked: DataFrame, keep_tokens: float = KEEP_TOKENS) -> DataFrame:

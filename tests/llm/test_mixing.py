@@ -63,6 +63,19 @@ def test_probabilities_keep_the_wanted_share(spark):
     assert rows["d"].probability == 0.4
 
 
+def test_many_cells_are_raked_like_few(spark, monkeypatch):
+    cells = spark.createDataFrame([(f"s{i}", f"l{j}", 1 + (7 * i + 3 * j) % 11) for i in range(5) for j in range(4)], "source string, lang string, tokens long")
+    targets = {"source": 0.5, "lang": {"l0": 0.4, "l1": 0.3, "l2": 0.2, "l3": 0.1}}
+    for name, value in {"MAX_STEPS": 2, "STEPS_PER_TABLE": 2, "TOLERANCE": -1.0}.items():
+        monkeypatch.setattr(mixing, name, value)
+    results = []
+    for bound in (20, 19):
+        monkeypatch.setattr(mixing, "CELLS_PER_TASK", bound)
+        with pytest.warns(UserWarning, match="misses its targets"):
+            results.append({(r.source, r.lang): r.raked for r in mixing.rake(cells, targets).collect()})
+    assert len(results[0]) == 20 and results[0] == pytest.approx(results[1])
+
+
 def test_targets_that_cannot_be_met_are_reported(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_STEPS", 2)
     cells = spark.createDataFrame([("a", "x", 50), ("b", "y", 50)], "source string, lang string, tokens long")
