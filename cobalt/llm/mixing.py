@@ -5,8 +5,9 @@ three marginals meets its target. The ratio of raked to present tokens weights t
 one scale turns weights into probabilities that keep the wanted share of all tokens. Documents are then drawn
 by a hash of their id and text, so a rerun draws the same ones.
 
-Topics come from a column of the caller's, or are learned: a topic is named by a word whose uses cluster in few texts
-of its language more than chance would have it (residual inverse document frequency), so targets can be set by name.
+Topics come from a column of the caller's, from words that name them, or are strata by each text's most frequent long
+word. ``topic_words`` learns such names: words whose uses cluster in few texts of their language more than chance would
+have it (residual inverse document frequency). It costs several times what the mixing does, so it runs on request only.
 
 Cells are counted where the rows are, so a source with a third of all documents costs no more than others.
 
@@ -34,6 +35,7 @@ DIMENSIONS = ("source", "lang", "topic")
 EXPONENTS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 KEEP_TOKENS = 0.8
 TOPICS = 16
+STRATA = 16
 # Shorter words say little about a topic.
 TOPIC_WORD_LENGTH = 6
 MAX_STEPS = 30
@@ -74,18 +76,28 @@ def describe(docs: DataFrame, text: str = "text", source: str = "source", lang:
              topic: str | None = None, topics: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with a struct of tokens (words of the whole text), source, lang and topic.
 
-    The topic is the value of column ``topic``, if given. Otherwise it is the word among ``topics`` (by default
-    those of :func:`topic_words`) that the text uses most, of several the last in order; texts without any have "(none)".
+    The topic is the value of column ``topic``, if given, or else the word among ``topics`` (see :func:`topic_words`) that
+    the text uses most, of several the last in order; texts without any have "(none)". With neither, it is a stratum: the
+    text's most frequent long word, hashed to one of ``STRATA``, or -1 for texts without one.
     """
     keep = [col(c) for c in docs.columns]
-    if topic is None:
-        named = list(topic_words(docs, text, lang) if topics is None else topics)
-        step = docs.select(*keep, F.filter(_terms(col(text)), lambda w: w.isin(named)).alias("__t"))
+    step = docs.select(*keep, words(col(text)).alias("__w"))
+    if topic is not None:
+        most = col(topic)
+    elif topics is not None:
+        step = step.select(*keep, "__w", F.filter(_terms(col(text)), lambda w: w.isin(list(topics))).alias("__t"))
         most = F.array_max(F.transform(F.array_distinct("__t"), lambda w: F.struct(
             F.size(F.filter("__t", lambda v: v == w)).alias("n"), w.alias("word")))).word
     else:
-        step, most = docs, col(topic)
-    return step.select(*keep, F.struct(F.size(words(col(text))).cast("bigint").alias("tokens"), _named(col(source)).alias("source"),
+        step = step.select(*keep, "__w", F.sort_array(F.transform(
+            F.filter("__w", lambda w: F.length(w) >= TOPIC_WORD_LENGTH), lambda w: F.xxhash64(F.lower(w)))).alias("__h"))
+        # Positions where a new word begins among the sorted hashes; the longest run is the most frequent word.
+        step = step.select(*keep, "__w", "__h", F.filter(F.transform("__h", lambda h, i: F.when(
+            (i == 0) | (h != F.get("__h", i - 1)), i)), lambda i: i.isNotNull()).alias("__at"))
+        runs = F.transform("__at", lambda i, k: F.struct(
+            (F.coalesce(F.get("__at", k + 1), F.size("__h")) - i).alias("n"), F.get("__h", i).alias("h")))
+        most = F.coalesce(F.pmod(F.array_max(runs).h, F.lit(STRATA)), F.lit(-1))
+    return step.select(*keep, F.struct(F.size("__w").cast("bigint").alias("tokens"), _named(col(source)).alias("source"),
                                        _named(col(lang)).alias("lang"), _named(most).alias("topic")).alias(into))
 
 
@@ -166,11 +178,13 @@ def draw(described: DataFrame, key: list[Column], targets: Mapping[str, Mapping[
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = EXPONENTS,
-                   keep_tokens: float = KEEP_TOKENS, doc_id: str = "doc_id", text: str = "text", topic: str | None = None) -> DataFrame:
-    """The drawn rows of ``docs``, with unchanged columns; ``topic`` names a column of topics, else they are learned."""
+                   keep_tokens: float = KEEP_TOKENS, doc_id: str = "doc_id", text: str = "text",
+                   topic: str | None = None, topics: Sequence[str] | None = None) -> DataFrame:
+    """The drawn rows of ``docs``, with unchanged columns; ``topic`` and ``topics`` as in :func:`describe`."""
     mix = free_name(docs, "__mix")
-    drawn = draw(stored(describe(docs, text, into=mix, topic=topic), "mix-described"), [col(doc_id), col(text)], targets, keep_tokens, mix)
-    return drawn.where(col(f"{mix}_drawn").sampled).select(*[col(c) for c in docs.columns])
+    described = stored(describe(docs, text, into=mix, topic=topic, topics=topics), "mix-described")
+    return draw(described, [col(doc_id), col(text)], targets, keep_tokens, mix).where(
+        col(f"{mix}_drawn").sampled).select(*[col(c) for c in docs.columns])
 
 
 def document_sample(spark: SparkSession, folder: str) -> DataFrame:
