@@ -101,7 +101,9 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = distinct.repartition(tasks, "fp").select("fp", F.explode(_cells(max_bits)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    members = stored(cells.join(shared, "cell"), "simhash-cells")
+    # Spark takes cells to be about as small as the fingerprints or the compressed files they come from, and would
+    # broadcast them from its driver; so they are joined by sorting, here and below.
+    members = stored(cells.hint("merge").join(shared, "cell"), "simhash-cells")
     first = stored(members.select("fp", F.explode(F.array("low", "high")).alias("pivot")).where("fp <> pivot")
                    .where(near("fp", "pivot")).select(F.col("fp").alias("a"), F.col("pivot").alias("b")).distinct(), "simhash-links")
     known = components(first)
@@ -110,7 +112,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     mixed = labelled.groupBy("cell").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("cell")
     labelled = stored(labelled.join(mixed, "cell", "left_semi"), "simhash-mixed-cells")
     other = labelled.select("cell", F.col("fp").alias("fp_b"), F.col("root").alias("root_b"))
-    across = labelled.join(other, "cell").where(F.col("root") < F.col("root_b")).where(near("fp", "fp_b"))
+    across = labelled.hint("merge").join(other, "cell").where(F.col("root") < F.col("root_b")).where(near("fp", "fp_b"))
     return components(first.unionByName(across.select(F.col("fp").alias("a"), F.col("fp_b").alias("b"))))
 
 
