@@ -426,14 +426,17 @@ def payment_origins(spark: SparkSession, base: str, blocks_together: int = ORIGI
                          F.col("previous.value").alias("previous_value"), (F.col("block_timestamp") - F.col("previous.block_timestamp")).alias("rest_seconds"))
 
 
-def sender_summaries(spark: SparkSession, base: str, path: str) -> None:
-    """Write one summary of the active senders per month to ``path``: month, senders (a theta sketch).
+def sender_summaries(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """One summary of the active senders per month, written to ``path`` and read back: month, senders (a theta sketch).
 
-    Summaries can be merged and intersected, so later questions need no second look at the transactions.
+    Summaries can be merged and intersected, so later questions need no second look at the transactions. Without
+    ``path`` they go to a new folder under the shared work folder.
     """
+    path = path or join_path(run_dir(spark, "ledger-senders"), "months")
     active = pair_with_blocks(_transactions(spark, base).select("block_hash", "from_address"), _blocks(spark, base), ["timestamp"])
     active.where(F.col("from_address").isNotNull()).groupBy(epoch_month_text(F.col("timestamp")).alias("month")).agg(
         F.theta_sketch_agg(F.lower("from_address"), SKETCH_SIZE).alias("senders")).write.parquet(path)
+    return spark.read.schema("month string, senders binary").parquet(path)
 
 
 def sender_retention(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -441,9 +444,7 @@ def sender_retention(spark: SparkSession, base: str, path: str | None = None) ->
 
     Estimates from monthly summaries, within about one percent. There are as many summaries as months.
     """
-    path = path or join_path(run_dir(spark, "ledger-senders"), "months")
-    sender_summaries(spark, base, path)
-    months = spark.read.schema("month string, senders binary").parquet(path)
+    months = sender_summaries(spark, base, path)
     later = bounded_broadcast(months.select(F.col("month").alias("later_month"), F.col("senders").alias("later")), max_rows=10_000)
     both = months.join(later, F.col("month") < F.col("later_month"))
     return both.select("month", "later_month", F.theta_sketch_estimate("senders").alias("senders"),
