@@ -107,10 +107,10 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     first = stored(members.select("fp", F.explode(F.array("low", "high")).alias("pivot")).where("fp <> pivot")
                    .where(near("fp", "pivot")).select(F.col("fp").alias("a"), F.col("pivot").alias("b")).distinct(), "simhash-links")
     known = components(first)
-    labelled = members.select("cell", "fp").join(known, F.col("fp") == F.col("node"), "left").select(
+    labelled = members.select("cell", "fp").hint("merge").join(known, F.col("fp") == F.col("node"), "left").select(
         "cell", "fp", F.coalesce("root", "fp").alias("root"))
     mixed = labelled.groupBy("cell").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("cell")
-    labelled = stored(labelled.join(mixed, "cell", "left_semi"), "simhash-mixed-cells")
+    labelled = stored(labelled.hint("merge").join(mixed, "cell", "left_semi"), "simhash-mixed-cells")
     other = labelled.select("cell", F.col("fp").alias("fp_b"), F.col("root").alias("root_b"))
     across = labelled.hint("merge").join(other, "cell").where(F.col("root") < F.col("root_b")).where(near("fp", "fp_b"))
     return components(first.unionByName(across.select(F.col("fp").alias("a"), F.col("fp_b").alias("b"))))
@@ -128,9 +128,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     marked = stored(docs.select(col(doc_id).alias("doc_id"), fingerprints(col(text), shingle_words).alias("fp")), "simhash")
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "simhash-distinct")
     linked = link_fingerprints(distinct.select("fp"), max_bits)
-    rooted = distinct.join(linked, F.col("fp") == F.col("node"), "left").select("fp", "least_id", F.coalesce("root", "fp").alias("root"))
+    # These tables have a row per document or fingerprint. Their files are small enough for Spark to broadcast them, which
+    # would gather all documents in its driver; so they are joined by sorting too.
+    rooted = distinct.hint("merge").join(linked, F.col("fp") == F.col("node"), "left").select(
+        "fp", "least_id", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return marked.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    classes = rooted.hint("merge").join(named, "root").select("fp", "component_id")
+    return marked.hint("merge").join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
